@@ -96,7 +96,8 @@ def number_by_pickup_time(trips: DataFrame, columns: list[str] | None = None,
     minute's offset, and ``row_number`` inside each minute adds the local
     position.  Every minute is numbered by one task, in parallel; rows with
     equal times take consecutive positions in any order.  Rows with a null
-    time come last.
+    time come last.  Rows with equal times are ordered by the remaining
+    columns (nulls first), so the numbering is the same on every run.
     """
     cols = columns or trips.columns
     bucket = F.date_trunc("minute", F.col(ts))
@@ -107,7 +108,8 @@ def number_by_pickup_time(trips: DataFrame, columns: list[str] | None = None,
     offsets = per_bucket.select(
         F.col("_bucket").alias("_ob"),
         F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    in_bucket = Window.partitionBy("_bucket").orderBy(F.col(ts))
+    in_bucket = Window.partitionBy("_bucket").orderBy(
+        F.col(ts), *[F.col(c).asc_nulls_first() for c in cols if c != ts])
     numbered = (rows.join(offsets, rows["_bucket"].eqNullSafe(offsets["_ob"]))
                 .select(*cols, (F.col("_offset") + F.row_number().over(in_bucket)).alias(name)))
     return numbered.select(name, *cols).orderBy(name)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators import cleaning, features, reports, zones
+from fareline.operators import cleaning, features, model, reports, zones
 from fareline.schemas import ML_COLUMNS, OUTSIDE_CITY_ZONE, UNKNOWN_ZONE, YELLOW_TRIP_COLUMNS
 from fareline.session import scratch_path, table_path, use_utc
 from fareline.sources.tables import write_table
@@ -208,3 +208,101 @@ def build_tip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     table = store_tip_features(spark, data_dir, scratch_path(spark, "tip_features"))
     return table.select(*ML_COLUMNS)
 
+
+
+# Model --------------------------------------------------------------------
+
+SPLIT_KEY = (ROW_ID, "PULocation", "DOLocation")
+
+
+def _model_table(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    return store_tip_features(spark, data_dir, f"{base}/tip_features")
+
+
+def tip_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model table's rows, each tagged 'train' or 'test' (about 80/20, seed 64)."""
+    use_utc(spark)
+    table = _model_table(spark, data_dir, scratch_path(spark, "tip_split"))
+    return model.train_test_split(table, SPLIT_KEY).select(*ML_COLUMNS, "split")
+
+
+def tip_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roles and vector positions of the model table's columns."""
+    use_utc(spark)
+    table = _model_table(spark, data_dir, scratch_path(spark, "tip_feature_columns"))
+    return model.feature_roles(table)
+
+
+def tip_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency rank of each zone label in the model's categorical columns."""
+    use_utc(spark)
+    table = _model_table(spark, data_dir, scratch_path(spark, "tip_category_index"))
+    categorical, _ = model.feature_columns(table.schema)
+    return model.category_index(table, categorical)
+
+
+def tip_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and dense feature vector of every model-table row."""
+    use_utc(spark)
+    table = _model_table(spark, data_dir, scratch_path(spark, "tip_feature_vectors"))
+    return model.feature_vectors(table)
+
+
+def _fit_all(spark: SparkSession, data_dir: str, job: str):
+    use_utc(spark)
+    base = scratch_path(spark, job)
+    table = _model_table(spark, data_dir, base)
+    fitted = model.fit(table)
+    fitted.write().overwrite().save(f"{base}/model")
+    return table, fitted
+
+
+def fit_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on every model-table row, save the model, report the in-sample fit."""
+    table, fitted = _fit_all(spark, data_dir, "fit_tip_model")
+    metrics = model.fit_metrics(fitted.transform(table))
+    return metrics.select("n_rows", F.lit(model.n_features(fitted)).cast("int").alias("n_features"),
+                          "rmse", "r2")
+
+
+def predict_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model-table row scored by the model fitted on all rows."""
+    table, fitted = _fit_all(spark, data_dir, "predict_tips")
+    return fitted.transform(table).select(*ML_COLUMNS, "prediction")
+
+
+def tip_model_residuals_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean residual and RMSE per pickup label of the all-rows model."""
+    return model.residuals_by(predict_tips(spark, data_dir), "PULocation")
+
+
+def run_training(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    """Split, fit on training rows, save the model, score the held-out rows.
+
+    Returns every model-table row with its split and prediction; also writes
+    the held-out metrics next to the model.
+    """
+    use_utc(spark)
+    table = _model_table(spark, data_dir, base)
+    tagged = model.train_test_split(table, SPLIT_KEY)
+    fitted = model.fit(tagged.where(F.col("split") == "train").drop("split"))
+    fitted.write().overwrite().save(f"{base}/model")
+    scored = model.score_held_out(fitted, tagged, ML_COLUMNS)
+    write_table(scored, f"{base}/scored")
+    stored = spark.read.parquet(f"{base}/scored")
+    write_table(model.held_out_metrics(stored), f"{base}/metrics")
+    return stored
+
+
+def train_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model job: held-out predictions for the test rows."""
+    use_utc(spark)
+    return run_training(spark, data_dir, scratch_path(spark, "train_tip_model"))
+
+
+def tip_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out RMSE and R² of the model job, with split sizes and scored count."""
+    use_utc(spark)
+    base = scratch_path(spark, "tip_model_metrics")
+    run_training(spark, data_dir, base)
+    return spark.read.parquet(f"{base}/metrics")
