@@ -98,8 +98,12 @@ def window_counts(events: DataFrame, duration: str = WINDOW_DURATION,
 
 
 def label_window_counts(counts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Attach zone labels after counting; unlisted or null zones vanish."""
-    dim = broadcast_bounded(labels)
+    """Attach zone labels after counting; unlisted or null zones vanish.
+
+    Labels are joined as distinct (location_id, location) pairs: an id listed
+    with two labels gives two rows, an id listed twice with the same label one.
+    """
+    dim = broadcast_bounded(labels.select("location_id", "location").distinct())
     return (counts.join(dim, "location_id")
             .select(F.col("window.start").alias("window_start"),
                     F.col("window.end").alias("window_end"),

@@ -310,11 +310,15 @@ windows AS (
   FROM events, range(0, 5) AS r(k)
   WHERE event_time IS NOT NULL
 ),
+per_zone AS (
+  SELECT window_start, location_id, event_type, count(*) AS event_count
+  FROM windows GROUP BY ALL
+),
 counts AS (
   SELECT w.window_start, w.window_start + INTERVAL 5 MINUTE AS window_end, w.location_id,
-         w.event_type, l.location, count(*) AS event_count
-  FROM windows w JOIN labels l ON w.location_id = l.location_id
-  GROUP BY ALL
+         w.event_type, l.location, w.event_count
+  FROM per_zone w JOIN (SELECT DISTINCT location_id, location FROM labels) l
+    ON w.location_id = l.location_id
 )"""
 
 RIDE_EVENT_WINDOW_COUNTS_SQL = _with(_LABELS, _DAY, _EVENTS, _DAY_WINDOWS) + "SELECT * FROM counts"
@@ -427,12 +431,16 @@ windows AS (
   FROM decoded, range(0, {n}) AS r(k)
   WHERE event_time IS NOT NULL
 ),
+per_zone AS (
+  SELECT window_start, location_id, event_type, count(*) AS event_count
+  FROM windows GROUP BY ALL
+),
 counts AS (
   SELECT w.window_start, w.window_start + INTERVAL {size_minutes} MINUTE AS window_end,
-         w.location_id, w.event_type, l.location, count(*) AS event_count
-  FROM windows w JOIN labels l ON w.location_id = l.location_id, watermark m
+         w.location_id, w.event_type, l.location, w.event_count
+  FROM per_zone w JOIN (SELECT DISTINCT location_id, location FROM labels) l
+    ON w.location_id = l.location_id, watermark m
   WHERE w.window_start + INTERVAL {size_minutes} MINUTE <= m.w
-  GROUP BY ALL
 )"""
 
 
