@@ -63,9 +63,13 @@ def with_replay_slices(events: DataFrame, cutoff: int = REPLAY_CUTOFF_SECONDS,
     return events.withColumn("slice", replay_slice("event_time", cutoff, width))
 
 
-def encode_events(events: DataFrame) -> DataFrame:
-    """Keyed JSON messages: key = zone id text, value = the event as JSON."""
+def encode_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keyed JSON messages: key = zone id text, value = the event as JSON.
+
+    ``keep`` names extra columns to carry along (for example the replay slice).
+    """
     return events.select(
+        *keep,
         F.col("location_id").cast("string").alias("key"),
         event_json("event_type", "event_time", "location_id", "uuid").alias("value"),
         *EVENT_COLUMNS)

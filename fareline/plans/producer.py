@@ -68,8 +68,8 @@ def publish_events(spark: SparkSession, data_dir: str, topic: str, staging: str,
     data.  Returns the staged messages with their slice.
     """
     use_utc(spark)
-    messages = ev.encode_events(ev.with_replay_slices(day_events(spark, data_dir, day), cutoff, width)
-                                .select("slice", *ev.EVENT_COLUMNS))
+    messages = ev.encode_events(ev.with_replay_slices(day_events(spark, data_dir, day), cutoff, width),
+                                keep=("slice",))
     staged = messages.select("slice", "key", "value", "uuid", "event_type", "event_time",
                              "location_id")
     write_table(staged, staging, partition_by=["slice"])
