@@ -19,8 +19,7 @@ from fareline.schemas import (
     REPLAY_CUTOFF_SECONDS, REPLAY_DAY, REPLAY_SLICE_SECONDS, WINDOW_DURATION, WINDOW_SLIDE,
 )
 from fareline.session import scratch_path, table_path, use_utc
-from fareline.sources.tables import write_table
-from fareline.sources.topic import publish
+from fareline.sources.topic import publish_in_order, topic_records
 from fareline.sources.trips import read_rideshare_trips
 from fareline.sources.zones import read_zone_lookup
 
@@ -60,24 +59,27 @@ def encode_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_events(spark: SparkSession, data_dir: str, topic: str, staging: str,
                    day: dt.date = REPLAY_DAY, cutoff: int = REPLAY_CUTOFF_SECONDS,
                    width: int = REPLAY_SLICE_SECONDS) -> DataFrame:
-    """Stage the day's messages by slice, then send the slices in order.
+    """Stage the day's messages by slice in one job, then send the slices in order.
 
     ``topic`` is a Kafka location (``kafka://servers/topic``) or a folder used
-    as a file topic.  The number of slices follows from the parameters (the
-    backfill plus one per ``width`` seconds after ``cutoff``), not from the
-    data.  Returns the staged messages with their slice.
+    as a file topic.  The slices sent are the backfill plus one per ``width``
+    seconds after ``cutoff`` (a count fixed by the parameters, not the data).
+    Returns the messages as sent, with their slice.
     """
     use_utc(spark)
-    messages = ev.encode_events(ev.with_replay_slices(day_events(spark, data_dir, day), cutoff, width),
-                                keep=("slice",))
-    staged = messages.select("slice", "key", "value", "uuid", "event_type", "event_time",
-                             "location_id")
-    write_table(staged, staging, partition_by=["slice"])
+    events = ev.with_replay_slices(day_events(spark, data_dir, day), cutoff, width)
+    messages = ev.encode_events(events, keep=("slice",))
+    staged = topic_records(messages, topic).withColumn("_slice", F.col("slice"))
+    # Range-partition by (slice, time): each half-minute slice lands in one or
+    # two files, while the large backfill slice is still split across tasks.
+    (staged.repartitionByRange("_slice", "event_time")
+     .write.mode("overwrite").partitionBy("_slice").parquet(staging))
     n_slices = 1 + -(-(24 * 3600 - cutoff) // width)
-    stored = spark.read.parquet(staging)
-    for s in range(n_slices):
-        publish(stored.where(F.col("slice") == s).select("key", "value"), topic)
-    return stored.select("slice", "key", "value", "uuid", "event_type", "event_time", "location_id")
+    publish_in_order(spark, staging, "slice", range(n_slices), topic)
+    sent = spark.read.parquet(staging if topic.startswith("kafka://") else topic)
+    return sent.select("slice", F.col("key").cast("string").alias("key"),
+                       F.col("value").cast("string").alias("value"),
+                       "uuid", "event_type", "event_time", "location_id")
 
 
 def publish_day_events(spark: SparkSession, data_dir: str) -> DataFrame:

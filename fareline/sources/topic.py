@@ -10,6 +10,7 @@ gives the same at-least-once replay semantics for tests and backfills.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,26 +68,65 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(location)
 
 
-def publish(messages: DataFrame, location: str, sent_at: dt.datetime | None = None) -> None:
-    """Send keyed messages (string ``key`` and ``value`` columns) to the topic.
+def topic_records(messages: DataFrame, location: str, partitions: int = 8,
+                  sent_at: dt.datetime | None = None) -> DataFrame:
+    """Turn keyed messages (text ``key``, ``value``) into Kafka-shaped records.
 
-    For a file topic the records get the Kafka columns: the topic name (the
-    folder name), a partition chosen from the key, and the send time.  File
-    topics have no broker to assign offsets, so ``offset`` is left null.
+    ``key`` and ``value`` become bytes; the record columns are added.
+
+    The topic name is the folder name, the partition is chosen from the key,
+    the timestamp is the send time.  File topics have no broker to assign
+    offsets, so ``offset`` is left null.  Other columns are kept.
     """
-    if _is_kafka(location):
-        servers, topic = _kafka_parts(location)
-        (messages.select("key", "value").write.format("kafka")
-         .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
-        return
     name = location.rstrip("/").rsplit("/", 1)[-1]
     stamp = F.lit(sent_at).cast("timestamp") if sent_at else F.current_timestamp()
-    records = messages.select(
+    rest = [c for c in messages.columns if c not in ("key", "value")]
+    return messages.select(
+        *rest,
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(name).alias("topic"),
-        F.pmod(F.hash("key"), F.lit(8)).cast("int").alias("partition"),
+        F.pmod(F.hash("key"), F.lit(partitions)).cast("int").alias("partition"),
         F.lit(None).cast("long").alias("offset"),
         stamp.alias("timestamp"),
         F.lit(0).alias("timestampType"))
-    records.write.mode("append").parquet(location)
+
+
+def publish_in_order(spark: SparkSession, staged_path: str, slice_col: str, slices: range,
+                     location: str) -> None:
+    """Send staged slices to the topic one after another, in ``slices`` order.
+
+    ``staged_path`` holds messages partitioned by ``_<slice_col>``.  For Kafka
+    each slice is one batch write that finishes before the next starts.  For a
+    file topic each slice's files are renamed into the topic folder (an
+    atomic step per file on HDFS and object-store committers) and stamped with
+    increasing modification times, so a file-stream consumer sees the slices
+    in order and every message exactly once.
+    """
+    if _is_kafka(location):
+        servers, topic = _kafka_parts(location)
+        staged = spark.read.parquet(staged_path)
+        for s in slices:
+            (staged.where(F.col(f"_{slice_col}") == s).select("key", "value")
+             .write.format("kafka").option("kafka.bootstrap.servers", servers)
+             .option("topic", topic).save())
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(staged_path)
+    fs = root.getFileSystem(conf)
+    dest = jvm.org.apache.hadoop.fs.Path(location)
+    fs.mkdirs(dest)
+    clock = int(time.time() * 1000)
+    for s in slices:
+        folder = jvm.org.apache.hadoop.fs.Path(root, f"_{slice_col}={s}")
+        if not fs.exists(folder):
+            continue
+        files = sorted(st.getPath().getName() for st in fs.listStatus(folder)
+                       if st.getPath().getName().endswith(".parquet"))
+        for i, name in enumerate(files):
+            target = jvm.org.apache.hadoop.fs.Path(dest, f"slice-{s:05d}-{i:05d}.parquet")
+            if not fs.rename(jvm.org.apache.hadoop.fs.Path(folder, name), target):
+                raise OSError(f"could not publish {name} of slice {s}")
+            clock += 1
+            fs.setTimes(target, clock, -1)

@@ -78,7 +78,11 @@ def test_ongoing_at_cutoff_is_null_without_events(spark):
 def test_publish_sends_every_message_once(spark, sf001):
     from fareline.session import scratch_path
     base = scratch_path(spark, "test_publish")
-    staged = producer.publish_events(spark, sf001, f"{base}/topic", f"{base}/staged", cutoff=23 * 3600 + 58 * 60)
-    topic = spark.read.parquet(f"{base}/topic")
-    assert topic.count() == staged.count()
-    assert topic.select("value").subtract(staged.select(F.col("value").cast("binary"))).count() == 0
+    staged = producer.publish_events(spark, sf001, f"{base}/topic", f"{base}/staged")
+    from fareline.sources.topic import read_topic
+    topic = read_topic(spark, f"{base}/topic")
+    want = producer.encode_ride_events(spark, sf001)
+    assert topic.count() == staged.count() == want.count()
+    assert topic.select(F.col("value").cast("string")).exceptAll(want.select("value")).count() == 0
+    assert want.select("value").exceptAll(topic.select(F.col("value").cast("string"))).count() == 0
+    assert staged.where("slice > 0").count() > 0
