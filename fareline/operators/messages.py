@@ -63,13 +63,14 @@ def latest_per_key(rows: DataFrame, keys=("key", "uuid"),
                    order=("timestamp", "offset")) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    An aggregate (``max_by``) rather than a sorted window: partial results are
-    combined per task, so no group is sorted as a whole.
+    One hash shuffle on ``keys`` and one sort inside each group.  A group is
+    one event id under one key, so it holds only the re-sent copies and
+    corrections of one event: groups stay small however hot a key is, and a
+    partial aggregate would not shrink the shuffle.
     """
     keys, order = list(keys), list(order)
-    rest = [c for c in rows.columns if c not in keys]
-    best = F.max_by(F.struct(*rest), F.struct(*order)).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in rest])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def store_summary(store: DataFrame) -> DataFrame:
@@ -85,12 +86,17 @@ def uuid_key_conflicts(store: DataFrame) -> DataFrame:
 
     The store holds one row per (key, uuid), so the number of keys is the
     row count per uuid and the key list is bounded by the number of zones.
+    The latest row per uuid is ranked in the same shuffle as the aggregate.
     """
-    return (store.groupBy("uuid")
+    w = Window.partitionBy("uuid").orderBy(F.col("timestamp").desc_nulls_last(),
+                                           F.col("offset").desc_nulls_last())
+    ranked = store.withColumn("_latest", F.row_number().over(w) == 1)
+    return (ranked.groupBy("uuid")
             .agg(F.count(F.lit(1)).cast("int").alias("n_keys"),
                  F.sort_array(F.collect_set("key")).alias("keys"),
-                 F.max_by("key", F.struct("timestamp", "offset")).alias("latest_key"))
-            .where(F.col("n_keys") >= 2))
+                 F.collect_list(F.when(F.col("_latest"), F.col("key"))).alias("_latest_key"))
+            .where(F.col("n_keys") >= 2)
+            .select("uuid", "n_keys", "keys", F.try_element_at("_latest_key", F.lit(1)).alias("latest_key")))
 
 
 def ongoing_by_minute(decoded: DataFrame) -> DataFrame:
