@@ -3,8 +3,10 @@
 Every report is one hash aggregate: Spark aggregates partially inside each
 task (map-side combine) and shuffles only one partial row per group and task,
 so the hot airport zone does not concentrate raw rows in one task.  The exact
-median (``percentile``) keeps a map of distinct values per group; tip amounts
-are cents with a bounded number of distinct values, so that map stays small.
+median of tip amounts (``percentile``) keeps a map of distinct values per
+group; amounts are cents with a bounded number of distinct values, so that map
+stays small.  The tip ratio is continuous: its median is computed with
+``exact_median``, which spreads every group over bounded chunks.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fareline.functions.columns import is_tipped, tip_ratio
 from fareline.operators.cleaning import PICKUP, filter_card_payments
+from fareline.operators.quantiles import exact_median
 from fareline.schemas import MIN_ZONE_TRIPS
 
 # Relative rank error of the approximate median: 1 / accuracy of the sketch.
@@ -60,18 +63,33 @@ def top_pickup_zones(located: DataFrame, k: int = 10) -> DataFrame:
 
 
 def tip_stats(card_trips: DataFrame, keys: Sequence[Column | str], measure: str = "tip_amount",
-              median_name: str = "median_tip", avg_name: str = "avg_tip") -> DataFrame:
+              median_name: str = "median_tip", avg_name: str = "avg_tip",
+              median_method: str = "percentile") -> DataFrame:
     """Exact median and mean of ``measure``, trip count, tipped count and share.
 
     Median and mean skip nulls; the trip count counts every row.  A trip is
-    tipped unless its tip_amount is exactly zero.
+    tipped unless its tip_amount is exactly zero.  ``median_method`` picks
+    Spark's one-pass ``percentile`` (per-group state = the group's distinct
+    values; right for cent amounts) or ``distributed`` (``exact_median``: the
+    same value with bounded state per task, for continuous measures).
     """
-    return (card_trips.groupBy(*keys)
-            .agg(F.median(measure).alias(median_name),
-                 F.avg(measure).alias(avg_name),
-                 F.count(F.lit(1)).alias("n_trips"),
-                 F.sum(is_tipped("tip_amount")).cast("long").alias("n_tipped"))
-            .withColumn("tipped_share", F.col("n_tipped") / F.col("n_trips")))
+    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    base = card_trips.select(*key_cols, F.col(measure).alias("_measure"),
+                             F.col("tip_amount").alias("_tip"))
+    names = base.columns[:len(key_cols)]
+    aggs = [F.avg("_measure").alias(avg_name),
+            F.count(F.lit(1)).alias("n_trips"),
+            F.sum(is_tipped("_tip")).cast("long").alias("n_tipped")]
+    if median_method == "percentile":
+        aggs.insert(0, F.median("_measure").alias(median_name))
+    stats = base.groupBy(*names).agg(*aggs)
+    if median_method == "distributed":
+        med = exact_median(base, names, "_measure", median_name)
+        med = med.select(*[F.col(n).alias(f"_mk_{i}") for i, n in enumerate(names)], median_name)
+        cond = [stats[n].eqNullSafe(med[f"_mk_{i}"]) for i, n in enumerate(names)]
+        stats = stats.join(med, cond, "left").drop(*[f"_mk_{i}" for i in range(len(names))])
+    return (stats.withColumn("tipped_share", F.col("n_tipped") / F.col("n_trips"))
+            .select(*names, median_name, avg_name, "n_trips", "n_tipped", "tipped_share"))
 
 
 def _ranked(stats: DataFrame, by: str, keys: Sequence[str]) -> DataFrame:
@@ -118,8 +136,9 @@ def tip_ratio_per_trip(located: DataFrame) -> DataFrame:
 
 
 def tip_ratio_stats(per_trip: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return tip_stats(per_trip, keys, measure="tip_ratio",
-                     median_name="median_ratio", avg_name="avg_ratio")
+    """Tip-ratio statistics; the ratio is continuous, so its median is distributed."""
+    return tip_stats(per_trip, keys, measure="tip_ratio", median_name="median_ratio",
+                     avg_name="avg_ratio", median_method="distributed")
 
 
 def tip_ratio_by_pickup_zone(located: DataFrame, min_trips: int = MIN_ZONE_TRIPS) -> DataFrame:
