@@ -18,6 +18,11 @@ bounded amount of data per task:
 
 A task holds one chunk of one group's distinct values (spilling if needed),
 so even a group with a third of all rows is spread over ``chunks`` tasks.
+
+When the (group, value) table shows that no group has more than
+``max_inline_values`` distinct values, the chunking is skipped: one
+``percentile(value, 0.5, count)`` aggregate over that table gives the same
+median with per-group state bounded by the checked number of values.
 """
 
 from __future__ import annotations
@@ -27,11 +32,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.operators.zones import broadcast_bounded
 from fareline.session import checkpoint_root
 
 DEFAULT_CHUNKS = 64
 SKETCH_ACCURACY = 10_000
+# Groups with at most this many distinct values are merged in one task.
+MAX_INLINE_VALUES = 1_000_000
 
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -43,32 +49,42 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
-                 chunks: int = DEFAULT_CHUNKS, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                 chunks: int = DEFAULT_CHUNKS, accuracy: int = SKETCH_ACCURACY,
+                 weight: str | None = None,
+                 max_inline_values: int = MAX_INLINE_VALUES) -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` (nulls skipped).
 
-    For an even count it is the mean of the two middle values, computed as
-    ``lo + 0.5 * (hi - lo)`` like Spark's ``percentile``.  Groups without a
-    non-null value are absent (join the result to the group table).
+    ``weight`` names a column of row counts when ``df`` is already reduced to
+    (group, value, count) rows.  For an even count the median is the mean of
+    the two middle values, computed as ``lo + 0.5 * (hi - lo)`` like Spark's
+    ``percentile``.  Groups without a non-null value are absent.  The small
+    per-group tables are joined without hints: adaptive execution broadcasts
+    them when their measured size allows.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    pairs = (df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-             .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    checkpoint_root(df.sparkSession)
+    values = df.select(*keys, F.col(value).alias("_v"),
+                       (F.col(weight) if weight else F.lit(1)).cast("long").alias("_c"))
+    pairs = (values.where(F.col("_v").isNotNull())
+             .groupBy(*keys, "_v").agg(F.sum("_c").alias("_c"))
+             .checkpoint(eager=True))
+    widest = pairs.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if widest <= max_inline_values:
+        return pairs.groupBy(*keys).agg(F.percentile("_v", 0.5, F.col("_c")).alias(name))
     cut_points = [i / chunks for i in range(1, chunks)]
-    # One row per group; materialised so both uses below see the same cuts.
+    # One row per group, materialised so every use below sees the same cuts.
     cuts = (pairs.groupBy(*keys)
             .agg(F.percentile_approx("_v", cut_points, accuracy).alias("_cuts"),
                  F.sum("_c").alias("_m"))
             .checkpoint(eager=True))
-    chunked = (_join_on_keys(pairs, broadcast_bounded(cuts), keys)
+    chunked = (_join_on_keys(pairs, cuts, keys)
                .withColumn("_k", F.size(F.filter("_cuts", lambda s: s < F.col("_v"))))
                .drop("_cuts"))
     per_chunk = chunked.groupBy(*keys, "_k").agg(F.sum("_c").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(*keys, "_k", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     upto = Window.partitionBy(*keys, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (_join_on_keys(chunked, broadcast_bounded(offsets), [*keys, "_k"])
+    ranked = (_join_on_keys(chunked, offsets, [*keys, "_k"])
               .withColumn("_end", F.col("_off") + F.sum("_c").over(upto))
               .withColumn("_start", F.col("_end") - F.col("_c") + 1))
     lo_rank = F.floor((F.col("_m") + 1) / 2)

@@ -20,6 +20,7 @@ from fareline.functions.columns import is_tipped, tip_ratio
 from fareline.operators.cleaning import PICKUP, filter_card_payments
 from fareline.operators.quantiles import exact_median
 from fareline.schemas import MIN_ZONE_TRIPS
+from fareline.session import checkpoint_root
 
 # Relative rank error of the approximate median: 1 / accuracy of the sketch.
 APPROX_MEDIAN_ACCURACY = 10_000
@@ -70,21 +71,32 @@ def tip_stats(card_trips: DataFrame, keys: Sequence[Column | str], measure: str
     Median and mean skip nulls; the trip count counts every row.  A trip is
     tipped unless its tip_amount is exactly zero.  ``median_method`` picks
     Spark's one-pass ``percentile`` (per-group state = the group's distinct
-    values; right for cent amounts) or ``distributed`` (``exact_median``: the
-    same value with bounded state per task, for continuous measures).
+    values; right for cent amounts) or ``distributed``: rows are first reduced
+    to (group, value) counts, stored once in the checkpoint folder, and both
+    the plain measures and ``exact_median`` are derived from them.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     base = card_trips.select(*key_cols, F.col(measure).alias("_measure"),
                              F.col("tip_amount").alias("_tip"))
     names = base.columns[:len(key_cols)]
-    aggs = [F.avg("_measure").alias(avg_name),
-            F.count(F.lit(1)).alias("n_trips"),
-            F.sum(is_tipped("_tip")).cast("long").alias("n_tipped")]
     if median_method == "percentile":
-        aggs.insert(0, F.median("_measure").alias(median_name))
-    stats = base.groupBy(*names).agg(*aggs)
-    if median_method == "distributed":
-        med = exact_median(base, names, "_measure", median_name)
+        stats = base.groupBy(*names).agg(
+            F.median("_measure").alias(median_name),
+            F.avg("_measure").alias(avg_name),
+            F.count(F.lit(1)).alias("n_trips"),
+            F.sum(is_tipped("_tip")).cast("long").alias("n_tipped"))
+    else:
+        checkpoint_root(card_trips.sparkSession)
+        pairs = (base.groupBy(*names, "_measure")
+                 .agg(F.count(F.lit(1)).alias("_c"), F.sum(is_tipped("_tip")).alias("_t"))
+                 .checkpoint(eager=True))
+        present = F.col("_measure").isNotNull()
+        stats = pairs.groupBy(*names).agg(
+            F.try_divide(F.sum(F.col("_measure") * F.col("_c")),
+                         F.sum(F.when(present, F.col("_c")))).alias(avg_name),
+            F.sum("_c").cast("long").alias("n_trips"),
+            F.sum("_t").cast("long").alias("n_tipped"))
+        med = exact_median(pairs, names, "_measure", median_name, weight="_c")
         med = med.select(*[F.col(n).alias(f"_mk_{i}") for i, n in enumerate(names)], median_name)
         cond = [stats[n].eqNullSafe(med[f"_mk_{i}"]) for i, n in enumerate(names)]
         stats = stats.join(med, cond, "left").drop(*[f"_mk_{i}" for i in range(len(names))])
