@@ -129,7 +129,8 @@ def late_event_drops(decoded: DataFrame, trigger_seconds: int = 60,
     and the (event, window) rows dropped.
 
     The per-batch maxima form a table with one row per trigger interval; the
-    running maximum runs over that small table and is broadcast back.
+    running maximum runs over that small table, which adaptive execution
+    broadcasts back when its measured size allows.
     """
     timed = (decoded.where(F.col("event_time").isNotNull())
              .withColumn("batch_start", F.timestamp_seconds(
@@ -139,7 +140,7 @@ def late_event_drops(decoded: DataFrame, trigger_seconds: int = 60,
     marks = per_batch.select(
         "batch_start",
         (F.max("_max_time").over(before) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
-    windows = (timed.join(F.broadcast(marks), "batch_start")
+    windows = (timed.join(marks, "batch_start")
                .select("batch_start", "watermark", "partition", "offset",
                        F.window("event_time", duration, slide).alias("w"))
                .withColumn("_late", F.coalesce(F.col("w.end") <= F.col("watermark"), F.lit(False))))

@@ -195,31 +195,50 @@ SUITE_COLUMNS = ["report", "zone1", "zone2", "hour", "passenger_count", "median_
 def report_suite(located: DataFrame, min_trips: int = MIN_ZONE_TRIPS) -> DataFrame:
     """All seven reports in one long table tagged by ``report``.
 
-    ``located`` should be a stored table (see ``plans.jobs``): each report
-    re-reads it with its own column pruning instead of recomputing the joins.
+    Two aggregations with grouping sets instead of seven: one over all trips
+    for the pickup, dropoff and route counts, one over card trips for the
+    four tip reports.  Each reads ``located`` once (column-pruned) and
+    aggregates every grouping set in the same partial/final hash aggregate;
+    ``grouping_id`` tells the sets apart.
     """
-    def shape(df: DataFrame, report: str, zone1=None, zone2=None, hour=None, pc=None,
-              tips: bool = True) -> DataFrame:
-        def pick(name, typ):
-            return F.col(name) if name else F.lit(None).cast(typ)
-        tip_cols = ([F.col(c) for c in ("median_tip", "avg_tip")] if tips
-                    else [F.lit(None).cast("double"), F.lit(None).cast("double")])
-        tipped = ([F.col("n_tipped"), F.col("tipped_share")] if tips
-                  else [F.lit(None).cast("long"), F.lit(None).cast("double")])
-        cols = [F.lit(report), pick(zone1, "string"), pick(zone2, "string"),
-                pick(hour, "int"), pick(pc, "long"), *tip_cols, F.col("n_trips"), *tipped]
-        return df.select(*[c.alias(n) for c, n in zip(cols, SUITE_COLUMNS)])
-
-    parts = [
-        shape(popular_pickup_zones(located), "pickups", zone1="PULocation", tips=False),
-        shape(popular_dropoff_zones(located), "dropoffs", zone1="DOLocation", tips=False),
-        shape(popular_routes(located), "routes", zone1="PULocation", zone2="DOLocation", tips=False),
-        shape(tips_by_pickup_zone(located, min_trips), "tips_pickup", zone1="PULocation"),
-        shape(tips_by_dropoff_zone(located, min_trips), "tips_dropoff", zone1="DOLocation"),
-        shape(tips_by_hour(located), "tips_hour", hour="hour"),
-        shape(tips_by_passenger_count(located), "tips_passengers", pc="passenger_count"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = (located.groupingSets([["PULocation"], ["DOLocation"], ["PULocation", "DOLocation"]],
+                                   "PULocation", "DOLocation")
+              .agg(F.count(F.lit(1)).alias("n_trips"), F.grouping_id().alias("_gid")))
+    # grouping_id bits (PULocation, DOLocation): 1 = only pickup kept, 2 = only dropoff kept.
+    count_rows = counts.select(
+        F.when(F.col("_gid") == 1, "pickups").when(F.col("_gid") == 2, "dropoffs")
+         .otherwise("routes").alias("report"),
+        F.when(F.col("_gid") == 2, F.col("DOLocation")).otherwise(F.col("PULocation")).alias("zone1"),
+        F.when(F.col("_gid") == 0, F.col("DOLocation")).alias("zone2"),
+        F.lit(None).cast("int").alias("hour"), F.lit(None).cast("long").alias("passenger_count"),
+        F.lit(None).cast("double").alias("median_tip"), F.lit(None).cast("double").alias("avg_tip"),
+        "n_trips", F.lit(None).cast("long").alias("n_tipped"),
+        F.lit(None).cast("double").alias("tipped_share"))
+
+    card = filter_card_payments(located).select(
+        "PULocation", "DOLocation", F.hour(PICKUP).alias("hour"), "passenger_count", "tip_amount")
+    keys = ["PULocation", "DOLocation", "hour", "passenger_count"]
+    tips = (card.groupingSets([[k] for k in keys], *keys)
+            .agg(F.median("tip_amount").alias("median_tip"), F.avg("tip_amount").alias("avg_tip"),
+                 F.count(F.lit(1)).alias("n_trips"),
+                 F.sum(is_tipped("tip_amount")).cast("long").alias("n_tipped"),
+                 F.grouping_id().alias("_gid")))
+    # grouping_id bits over (PULocation, DOLocation, hour, passenger_count):
+    # the kept column has bit 0, all others 1.
+    tags = {7: ("tips_pickup", "PULocation"), 11: ("tips_dropoff", "DOLocation"),
+            13: ("tips_hour", None), 14: ("tips_passengers", None)}
+    report = F.lit(None).cast("string")
+    zone1 = F.lit(None).cast("string")
+    for gid, (name, zone) in tags.items():
+        report = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(report)
+        if zone:
+            zone1 = F.when(F.col("_gid") == gid, F.col(zone)).otherwise(zone1)
+    zone_set = F.col("_gid").isin(7, 11)
+    tip_rows = (tips.where(~zone_set | (F.col("n_trips") >= min_trips))
+                .select(report.alias("report"), zone1.alias("zone1"),
+                        F.lit(None).cast("string").alias("zone2"),
+                        F.when(F.col("_gid") == 13, F.col("hour")).alias("hour"),
+                        F.when(F.col("_gid") == 14, F.col("passenger_count")).alias("passenger_count"),
+                        "median_tip", "avg_tip", "n_trips", "n_tipped",
+                        (F.col("n_tipped") / F.col("n_trips")).alias("tipped_share")))
+    return count_rows.unionByName(tip_rows).select(*SUITE_COLUMNS)

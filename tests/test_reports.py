@@ -73,3 +73,35 @@ def test_report_suite_has_all_seven_reports(spark, sf001):
     got = {r.report for r in jobs.trip_report_suite(spark, sf001, min_trips=1).select("report").distinct().collect()}
     assert got == {"pickups", "dropoffs", "routes", "tips_pickup", "tips_dropoff", "tips_hour",
                    "tips_passengers"}
+
+
+def test_report_suite_equals_the_separate_reports(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from compare import diff, rows_of_spark, same_rows
+    from fareline.plans import jobs
+
+    loc = jobs.located_trips(spark, odd_dir)
+
+    def shape(df, report, z1=None, z2=None, hour=None, pc=None, tips=True):
+        def col(name, typ):
+            return F.col(name) if name else F.lit(None).cast(typ)
+        cols = [F.lit(report), col(z1, "string"), col(z2, "string"), col(hour, "int"), col(pc, "long")]
+        cols += [F.col("median_tip"), F.col("avg_tip")] if tips else [F.lit(None).cast("double")] * 2
+        cols += [F.col("n_trips")]
+        cols += ([F.col("n_tipped"), F.col("tipped_share")] if tips
+                 else [F.lit(None).cast("long"), F.lit(None).cast("double")])
+        return df.select(*cols)
+
+    parts = [shape(reports.popular_pickup_zones(loc), "pickups", "PULocation", tips=False),
+             shape(reports.popular_dropoff_zones(loc), "dropoffs", "DOLocation", tips=False),
+             shape(reports.popular_routes(loc), "routes", "PULocation", "DOLocation", tips=False),
+             shape(reports.tips_by_pickup_zone(loc, 10), "tips_pickup", "PULocation"),
+             shape(reports.tips_by_dropoff_zone(loc, 10), "tips_dropoff", "DOLocation"),
+             shape(reports.tips_by_hour(loc), "tips_hour", hour="hour"),
+             shape(reports.tips_by_passenger_count(loc), "tips_passengers", pc="passenger_count")]
+    want = parts[0]
+    for p in parts[1:]:
+        want = want.unionAll(p)
+    got, exp = rows_of_spark(reports.report_suite(loc, 10)), rows_of_spark(want)
+    assert same_rows(got, exp), diff(got, exp)

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from compare import diff, duck, rows_of_duck, rows_of_spark
+from compare import diff, duck, rows_of_duck, rows_of_spark, same_rows
 from fareline.plans import jobs, live, producer
 from fareline.plans.sql_equivalents import SQL_EQUIVALENTS
 
@@ -29,7 +29,7 @@ def odd_duck(odd_dir):
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, name):
     got = rows_of_spark(job(name)(spark, odd_dir))
     want = rows_of_duck(odd_duck, SQL_EQUIVALENTS[name])
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
 
 
 @pytest.mark.parametrize("name", ["clean_yellow_trips", "locate_yellow_trips", "tips_by_hour",
@@ -39,4 +39,4 @@ def test_job_matches_sql_at_small_scale(spark, data_root, name):
     d = os.path.join(data_root, "sf0.001")
     got = rows_of_spark(job(name)(spark, d))
     want = rows_of_duck(duck(d), SQL_EQUIVALENTS[name])
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
