@@ -153,7 +153,7 @@ def late_events_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_trip_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three consumer queries on one decoded stream until caught up.
 
-    Returns one row per query with the rows its sink holds.
+    Returns (query, metric, value) rows summarising what each sink holds.
     """
     use_utc(spark)
     base = scratch_path(spark, "live_trip_monitor")

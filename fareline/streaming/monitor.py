@@ -19,8 +19,9 @@ def start_live_monitor(spark: SparkSession, topic: str, labels: DataFrame, base:
     The event store and the ongoing-trips query use ``trigger``; the window
     query runs on the default trigger when live.  With ``wait`` the call
     blocks until all queries end, stops the rest if one fails, registers the
-    store table and returns a summary of what each sink holds; otherwise it
-    returns the running queries.
+    store table and returns a summary (query, metric, value): rows stored,
+    messages skipped for a missing event id, the ongoing-trips count and the
+    window rows emitted; otherwise it returns the running queries.
     """
     decoded = decode_messages(read_topic_stream(spark, topic))
     window_trigger = None if trigger == LIVE else trigger
@@ -37,11 +38,17 @@ def start_live_monitor(spark: SparkSession, topic: str, labels: DataFrame, base:
     await_all(queries, spark)
     store.register_event_store(spark, table_name, f"{base}/store")
     stored = store.read_event_store(spark, table_name)
+    skipped = store.skipped_counts(spark, f"{base}/store")
     ongoing = metrics.read_ongoing_trips(spark, f"{base}/ongoing")
     windows = metrics.read_window_output(spark, f"{base}/windows", "counts",
                                          metrics.WINDOW_COLUMNS)
-    return (stored.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("event_store").alias("query"), "n_rows")
-            .unionByName(ongoing.select(F.lit("ongoing_trips").alias("query"),
-                                        F.col("ongoing_trips").alias("n_rows")))
-            .unionByName(windows.agg(F.count(F.lit(1)).alias("n_rows"))
-                         .select(F.lit("zone_windows").alias("query"), "n_rows")))
+
+    def metric(df: DataFrame, query: str, name: str, value) -> DataFrame:
+        return df.agg(value.cast("long").alias("value")).select(
+            F.lit(query).alias("query"), F.lit(name).alias("metric"), "value")
+
+    return (metric(stored, "event_store", "stored_rows", F.count(F.lit(1)))
+            .unionByName(metric(skipped, "event_store", "skipped_messages",
+                                F.coalesce(F.sum("n_skipped"), F.lit(0))))
+            .unionByName(metric(ongoing, "ongoing_trips", "ongoing_trips", F.max("ongoing_trips")))
+            .unionByName(metric(windows, "zone_windows", "window_rows", F.count(F.lit(1)))))
