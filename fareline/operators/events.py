@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import event_json, seconds_since_midnight
-from fareline.operators.zones import broadcast_bounded
+from fareline.functions.joins import broadcast_bounded
 from fareline.schemas import (
     REPLAY_CUTOFF_SECONDS, REPLAY_DAY, REPLAY_SLICE_SECONDS, WINDOW_DURATION, WINDOW_SLIDE,
 )

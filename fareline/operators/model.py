@@ -61,8 +61,18 @@ def split_assignment(key_cols: Sequence[str], weights=SPLIT_WEIGHTS, seed: int =
 
 
 def train_test_split(table: DataFrame, key_cols: Sequence[str], weights=SPLIT_WEIGHTS,
-                     seed: int = SPLIT_SEED) -> DataFrame:
-    return table.withColumn("split", split_assignment(key_cols, weights, seed))
+                     seed: int = SPLIT_SEED, method: str = "hash") -> DataFrame:
+    """Tag each row 'train' or 'test'.
+
+    ``hash`` (default) draws from the rows' identity columns and is the same
+    on every run and layout.  ``random`` uses Spark's ``randomSplit``, whose
+    assignment also depends on how the table is partitioned.
+    """
+    if method == "hash":
+        return table.withColumn("split", split_assignment(key_cols, weights, seed))
+    train, test = table.randomSplit(list(weights), seed)
+    return (train.withColumn("split", F.lit("train"))
+            .unionByName(test.withColumn("split", F.lit("test"))))
 
 
 def category_index(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,23 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import zone_label
-
-# A dimension larger than this is joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def broadcast_bounded(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``dim`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check is a ``limit(max_rows + 1)`` count, so it stops early on a large
-    table.  A dimension over the bound is returned unhinted and joins with a
-    shuffle (AQE may still pick a broadcast from runtime sizes).
-    """
-    if dim.isStreaming:
-        return dim
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
+from fareline.functions.joins import broadcast_bounded
 
 def zone_labels(lookup: DataFrame) -> DataFrame:
     """(location_id int, location 'Zone,Borough') per lookup row with an integer id.

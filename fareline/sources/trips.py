@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.joins import broadcast_bounded
 from fareline.schemas import RIDESHARE_TRIP_SCHEMA, YELLOW_TRIP_SCHEMA
 
 ROW_INDEX_BITS = 40
@@ -34,13 +35,14 @@ def _read(spark: SparkSession, path: str, schema, row_id: str | None) -> DataFra
     if row_id is None:
         return raw.select(cols)
     # File names come from the reader's own listing (already held by the
-    # driver for planning); the table has one row per file.
+    # driver for planning); the table has one row per file and is broadcast
+    # while it stays under the row bound.
     files = sorted({f.rsplit("/", 1)[-1] for f in raw.inputFiles()})
     ordinals = raw.sparkSession.createDataFrame(
         list(enumerate(files)), "_file_ordinal long, _file_name string")
     scanned = raw.select(*cols, F.col("_metadata.file_name").alias("_fn"),
                          F.col("_metadata.row_index").alias("_ri"))
-    return (scanned.join(F.broadcast(ordinals), scanned["_fn"] == ordinals["_file_name"])
+    return (scanned.join(broadcast_bounded(ordinals), scanned["_fn"] == ordinals["_file_name"])
             .select(*[F.col(f.name) for f in schema.fields],
                     (F.shiftleft(F.col("_file_ordinal"), ROW_INDEX_BITS) + F.col("_ri"))
                     .alias(row_id)))

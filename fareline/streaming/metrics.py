@@ -27,14 +27,22 @@ def ongoing_trips_total(decoded: DataFrame) -> DataFrame:
         .cast("long").alias("ongoing_trips"))
 
 
-def start_ongoing_trips(decoded: DataFrame, out_path: str, checkpoint: str,
+def start_ongoing_trips(decoded: DataFrame, out_path: str | None, checkpoint: str,
                         trigger: dict = LIVE, name: str = "ongoing_trips"):
-    """Complete-mode count; each trigger writes the whole (one-row) result."""
+    """Complete-mode count; each trigger emits the whole (one-row) result.
+
+    With ``out_path`` every trigger's result is stored under its batch id;
+    without it the result is printed untruncated to the console, the live
+    operator's view.
+    """
+    writer = (ongoing_trips_total(decoded).writeStream.queryName(name).outputMode("complete")
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    if out_path is None:
+        return writer.format("console").option("truncate", "false").start()
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out_path, batch_id)
-    return (ongoing_trips_total(decoded).writeStream.queryName(name).outputMode("complete")
-            .foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+    return writer.foreachBatch(handle).start()
 
 
 def read_ongoing_trips(spark: SparkSession, out_path: str) -> DataFrame:

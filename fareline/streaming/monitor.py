@@ -13,7 +13,7 @@ from fareline.streaming.runner import LIVE, await_all
 
 def start_live_monitor(spark: SparkSession, topic: str, labels: DataFrame, base: str,
                        trigger: dict = LIVE, table_name: str = "ride_events",
-                       wait: bool = True) -> DataFrame | list:
+                       wait: bool = True, console: bool = False) -> DataFrame | list:
     """Start the three consumer queries on one decoded stream.
 
     The event store and the ongoing-trips query use ``trigger``; the window
@@ -28,8 +28,8 @@ def start_live_monitor(spark: SparkSession, topic: str, labels: DataFrame, base:
     queries = [
         store.start_event_store(decoded, f"{base}/store", f"{base}/checkpoints/store",
                                 trigger=trigger),
-        metrics.start_ongoing_trips(decoded, f"{base}/ongoing", f"{base}/checkpoints/ongoing",
-                                    trigger=trigger),
+        metrics.start_ongoing_trips(decoded, None if console else f"{base}/ongoing",
+                                    f"{base}/checkpoints/ongoing", trigger=trigger),
         metrics.start_window_metrics(decoded, labels, f"{base}/windows",
                                      f"{base}/checkpoints/windows", trigger=window_trigger),
     ]

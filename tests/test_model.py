@@ -93,3 +93,11 @@ def test_held_out_scoring_and_metrics(spark, sf001):
     sse = float(((pdf.tip_amount - pdf.prediction) ** 2).sum())
     assert abs(m.rmse - np.sqrt(sse / len(pdf))) < 1e-9
     assert abs(m.r2 - (1 - sse / ((pdf.tip_amount - pdf.tip_amount.mean()) ** 2).sum())) < 1e-9
+
+
+def test_random_split_keeps_every_row_once(spark):
+    df = spark.range(2000).selectExpr("id", "cast(id % 7 as string) AS z")
+    tagged = model.train_test_split(df, ["id"], method="random")
+    assert tagged.count() == 2000
+    assert tagged.select("id").distinct().count() == 2000
+    assert set(r.split for r in tagged.select("split").distinct().collect()) == {"train", "test"}

@@ -106,3 +106,13 @@ def test_multi_batch_windows_are_emitted_once_and_never_overcount(spark, odd_dir
     assert joined.where(F.col("f.event_count").isNull()).count() == 0
     assert joined.where(F.col("s.event_count") > F.col("f.event_count")).count() == 0
     assert streamed.select("batch_id").distinct().count() >= 2
+
+
+def test_ongoing_trips_prints_to_console_without_a_store(spark, odd_dir):
+    base = scratch_path(spark, "test_console")
+    path = os.path.join(odd_dir, "ride_messages.parquet")
+    q = run(metrics.start_ongoing_trips(messages.decode_messages(read_topic_stream(spark, path)),
+                                        None, f"{base}/cp", trigger=CATCH_UP))
+    progress = [p for p in q.recentProgress if p["numInputRows"] > 0]
+    assert "Console" in progress[-1]["sink"]["description"]
+    assert sum(p["numInputRows"] for p in q.recentProgress) == read_topic(spark, path).count()
