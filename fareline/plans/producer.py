@@ -19,7 +19,7 @@ from fareline.schemas import (
     REPLAY_CUTOFF_SECONDS, REPLAY_DAY, REPLAY_SLICE_SECONDS, WINDOW_DURATION, WINDOW_SLIDE,
 )
 from fareline.session import scratch_path, table_path, use_utc
-from fareline.sources.topic import publish_in_order, topic_records
+from fareline.sources.topic import path_exists, publish_in_order, topic_records
 from fareline.sources.trips import read_rideshare_trips
 from fareline.sources.zones import read_zone_lookup
 
@@ -64,16 +64,19 @@ def publish_events(spark: SparkSession, data_dir: str, topic: str, staging: str,
     ``topic`` is a Kafka location (``kafka://servers/topic``) or a folder used
     as a file topic.  The slices sent are the backfill plus one per ``width``
     seconds after ``cutoff`` (a count fixed by the parameters, not the data).
-    Returns the messages as sent, with their slice.
+    Returns the messages as sent, with their slice.  Rerunning with the same
+    ``staging`` folder after a failure resumes the replay: a completed stage
+    is reused and only slices not yet sent go out.
     """
     use_utc(spark)
-    events = ev.with_replay_slices(day_events(spark, data_dir, day), cutoff, width)
-    messages = ev.encode_events(events, keep=("slice",))
-    staged = topic_records(messages, topic).withColumn("_slice", F.col("slice"))
-    # Range-partition by (slice, time): each half-minute slice lands in one or
-    # two files, while the large backfill slice is still split across tasks.
-    (staged.repartitionByRange("_slice", "event_time")
-     .write.mode("overwrite").partitionBy("_slice").parquet(staging))
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        events = ev.with_replay_slices(day_events(spark, data_dir, day), cutoff, width)
+        messages = ev.encode_events(events, keep=("slice",))
+        staged = topic_records(messages, topic).withColumn("_slice", F.col("slice"))
+        # Range-partition by (slice, time): each half-minute slice lands in one
+        # or two files, while the large backfill slice is still split across tasks.
+        (staged.repartitionByRange("_slice", "event_time")
+         .write.mode("overwrite").partitionBy("_slice").parquet(staging))
     n_slices = 1 + -(-(24 * 3600 - cutoff) // width)
     publish_in_order(spark, staging, "slice", range(n_slices), topic)
     sent = spark.read.parquet(staging if topic.startswith("kafka://") else topic)

@@ -92,41 +92,55 @@ def topic_records(messages: DataFrame, location: str, partitions: int = 8,
         F.lit(0).alias("timestampType"))
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def publish_in_order(spark: SparkSession, staged_path: str, slice_col: str, slices: range,
                      location: str) -> None:
     """Send staged slices to the topic one after another, in ``slices`` order.
 
     ``staged_path`` holds messages partitioned by ``_<slice_col>``.  For Kafka
-    each slice is one batch write that finishes before the next starts.  For a
-    file topic each slice's files are renamed into the topic folder (an
-    atomic step per file on HDFS and object-store committers) and stamped with
-    increasing modification times, so a file-stream consumer sees the slices
-    in order and every message exactly once.
+    each slice is one batch write that finishes before the next starts; a
+    marker under ``_sent/`` records each finished slice.  For a file topic each
+    slice's files are renamed into the topic folder (an atomic step per file
+    on HDFS) under their own names and stamped with increasing modification
+    times, so a file-stream consumer sees the slices in order.  Either way a
+    rerun after a failure sends only what was not sent yet.
     """
+    jvm, root, fs = _fs(spark, staged_path)
+    Path = jvm.org.apache.hadoop.fs.Path
     if _is_kafka(location):
         servers, topic = _kafka_parts(location)
         staged = spark.read.parquet(staged_path)
         for s in slices:
+            marker = Path(root, f"_sent/{slice_col}={s}")
+            if fs.exists(marker):
+                continue
             (staged.where(F.col(f"_{slice_col}") == s).select("key", "value")
              .write.format("kafka").option("kafka.bootstrap.servers", servers)
              .option("topic", topic).save())
+            fs.create(marker, True).close()
         return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(staged_path)
-    fs = root.getFileSystem(conf)
-    dest = jvm.org.apache.hadoop.fs.Path(location)
+    dest = Path(location)
     fs.mkdirs(dest)
     clock = int(time.time() * 1000)
     for s in slices:
-        folder = jvm.org.apache.hadoop.fs.Path(root, f"_{slice_col}={s}")
+        folder = Path(root, f"_{slice_col}={s}")
         if not fs.exists(folder):
             continue
         files = sorted(st.getPath().getName() for st in fs.listStatus(folder)
                        if st.getPath().getName().endswith(".parquet"))
-        for i, name in enumerate(files):
-            target = jvm.org.apache.hadoop.fs.Path(dest, f"slice-{s:05d}-{i:05d}.parquet")
-            if not fs.rename(jvm.org.apache.hadoop.fs.Path(folder, name), target):
+        for name in files:
+            target = Path(dest, f"slice-{s:05d}-{name}")
+            if not fs.rename(Path(folder, name), target):
                 raise OSError(f"could not publish {name} of slice {s}")
             clock += 1
             fs.setTimes(target, clock, -1)

@@ -86,3 +86,31 @@ def test_publish_sends_every_message_once(spark, sf001):
     assert topic.select(F.col("value").cast("string")).exceptAll(want.select("value")).count() == 0
     assert want.select("value").exceptAll(topic.select(F.col("value").cast("string"))).count() == 0
     assert staged.where("slice > 0").count() > 0
+
+
+def test_interrupted_publish_resumes_without_resending(spark, sf001):
+    from fareline.session import scratch_path
+    from fareline.sources import topic as tp
+    base = scratch_path(spark, "test_resume")
+    calls = []
+    original = tp.publish_in_order
+
+    def fail_after_three(spark_, staged, col, slices, location):
+        calls.append(1)
+        original(spark_, staged, col, range(3), location)
+        raise RuntimeError("stopped mid-replay")
+
+    producer.publish_in_order = fail_after_three
+    try:
+        try:
+            producer.publish_events(spark, sf001, f"{base}/topic", f"{base}/staged")
+        except RuntimeError:
+            pass
+    finally:
+        producer.publish_in_order = original
+    sent_before = tp.read_topic(spark, f"{base}/topic").count()
+    producer.publish_events(spark, sf001, f"{base}/topic", f"{base}/staged")
+    topic = tp.read_topic(spark, f"{base}/topic")
+    want = producer.encode_ride_events(spark, sf001)
+    assert 0 < sent_before < topic.count() == want.count()
+    assert topic.select(F.col("value").cast("string")).exceptAll(want.select("value")).count() == 0
