@@ -85,3 +85,23 @@ def skipped_counts(spark: SparkSession, table_path: str) -> DataFrame:
 def store_rows(store: DataFrame) -> DataFrame:
     """The store's public columns."""
     return store.select(*STORE_COLUMNS)
+
+
+def compact_event_store(spark: SparkSession, source: str, target: str,
+                        table_name: str | None = None) -> DataFrame:
+    """Write the store's current rows to ``target`` as one batch and return them.
+
+    Reads settle many micro-batch files per key; compaction writes only the
+    latest row per (key, uuid), one file set per key, stamped with the
+    newest batch id so later batches still sort after it.  The source folder
+    is left as it is.  With ``table_name`` the catalog table is re-pointed at
+    ``target``; restart the store query with ``target`` as its table path.
+    """
+    current = read_event_store(spark, source)
+    newest = current.agg(F.max("batch_id")).first()[0]
+    (current.drop("batch_id").repartition("key")
+     .withColumn("batch_id", F.lit(newest).cast("long"))
+     .write.mode("overwrite").partitionBy("key", "batch_id").parquet(target))
+    if table_name:
+        register_event_store(spark, table_name, target)
+    return read_event_store(spark, target)

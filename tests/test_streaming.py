@@ -116,3 +116,19 @@ def test_ongoing_trips_prints_to_console_without_a_store(spark, odd_dir):
     progress = [p for p in q.recentProgress if p["numInputRows"] > 0]
     assert "Console" in progress[-1]["sink"]["description"]
     assert sum(p["numInputRows"] for p in q.recentProgress) == read_topic(spark, path).count()
+
+
+def test_compaction_keeps_the_current_rows(spark, odd_dir):
+    base = scratch_path(spark, "test_compact")
+    paths = split_topic(spark, odd_dir, base)
+    topic_dir = f"{base}/topic"
+    link(paths, topic_dir, 3)
+    run(store.start_event_store(decoded_stream(spark, topic_dir), f"{base}/table", f"{base}/cp",
+                                trigger=CATCH_UP))
+    before = {tuple(r) for r in store.store_rows(store.read_event_store(spark, f"{base}/table")).collect()}
+    compacted = store.compact_event_store(spark, f"{base}/table", f"{base}/compacted", "ride_events_compacted")
+    after = {tuple(r) for r in store.store_rows(compacted).collect()}
+    assert after == before
+    raw = spark.read.schema(store.STORE_SCHEMA).parquet(f"{base}/compacted")
+    assert raw.count() == len(before)
+    assert {tuple(r) for r in store.store_rows(store.read_event_store(spark, "ride_events_compacted")).collect()} == before
