@@ -15,7 +15,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.columns import utc_date
 from fareline.schemas import (
     CARD_PAYMENT, STUDY_END, STUDY_START, TOTAL_AMOUNT_CAP, UNKNOWN_ZONE,
 )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators import cleaning, features, model, reports, zones
-from fareline.schemas import ML_COLUMNS, OUTSIDE_CITY_ZONE, UNKNOWN_ZONE, YELLOW_TRIP_COLUMNS
+from fareline.schemas import ML_COLUMNS, OUTSIDE_CITY_ZONE, UNKNOWN_ZONE
 from fareline.session import scratch_path, table_path, use_utc
 from fareline.sources.tables import write_table
 from fareline.sources.trips import read_yellow_trips

@@ -122,11 +122,11 @@ def tumbling_zone_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.read_window_output(spark, out, "counts", metrics.WINDOW_COLUMNS)
 
 
-def _busiest(spark, data_dir, part, event_type, with_batch=False):
+def _busiest(spark: SparkSession, data_dir: str, part: str, event_type: str,
+             with_batch: bool = False) -> DataFrame:
     out = run_window_metrics(spark, data_dir)
     cols = metrics.BUSIEST_COLUMNS + (["batch_id"] if with_batch else [])
-    rows = metrics.read_window_output(spark, out, part, cols + ([] if with_batch else []))
-    return rows.where(F.col("event_type") == event_type)
+    return metrics.read_window_output(spark, out, part, cols).where(F.col("event_type") == event_type)
 
 
 def busiest_pickup_zone_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
