@@ -34,11 +34,12 @@ def _upsert_batch(table_path: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            # Cluster by key first: the dedupe below then needs no second
-            # shuffle, and each task writes one file per key folder.
+            # Range-partition by (key, uuid): the dedupe below needs no second
+            # shuffle, small keys are written by one task (one file per key
+            # folder), and a hot key is split across several tasks.
             rows = batch.where(F.col("uuid").isNotNull()).select(
                 "key", "uuid", "event_type", "event_time", "location_id", "timestamp",
-                "partition", "offset").repartition("key")
+                "partition", "offset").repartitionByRange("key", "uuid")
             write_batch_partition(latest_per_key(rows, order=("timestamp", "offset")),
                                   table_path, batch_id, partition_by=("key",))
             skipped = batch.where(F.col("uuid").isNull()).agg(
