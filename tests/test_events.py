@@ -114,3 +114,19 @@ def test_interrupted_publish_resumes_without_resending(spark, sf001):
     want = producer.encode_ride_events(spark, sf001)
     assert 0 < sent_before < topic.count() == want.count()
     assert topic.select(F.col("value").cast("string")).exceptAll(want.select("value")).count() == 0
+
+
+def test_busiest_zone_tie_breaks(spark):
+    w1, w2 = T(2024, 9, 3, 8, 0), T(2024, 9, 3, 8, 1)
+    rows = [(w1, 7, "pickup", "B", 3), (w1, 5, "pickup", "Z", 3), (w1, 5, "pickup", "A", 3),
+            (w1, 2, "pickup", "C", 1), (w1, 1, "dropoff", "D", 9),
+            (w2, 9, "pickup", "E", 3), (w2, 8, "pickup", "F", 2)]
+    df = spark.createDataFrame(rows, "window_start timestamp, location_id int, event_type string, "
+                                     "location string, event_count long") \
+        .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 5 MINUTES"))
+    per_window = {r.window_start: (r.location_id, r.location)
+                  for r in events.busiest_per_window(df, "pickup").collect()}
+    assert per_window == {w1: (5, "A"), w2: (9, "E")}
+    cols = ["window_start", "location_id", "location", "event_count"]
+    top = [tuple(r) for r in events.busiest_overall(df, "pickup", cols).collect()]
+    assert top == [(w1, 5, "A", 3)]
