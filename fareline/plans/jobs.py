@@ -122,59 +122,73 @@ def locate_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports ------------------------------------------------------------------
 
 def popular_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located trips per pickup label, busiest first."""
     return reports.popular_pickup_zones(located_trips(spark, data_dir))
 
 
 def popular_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located trips per dropoff label, busiest first."""
     return reports.popular_dropoff_zones(located_trips(spark, data_dir))
 
 
 def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Located trips per directed (pickup, dropoff) label pair, busiest first."""
     return reports.popular_routes(located_trips(spark, data_dir))
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` busiest pickup labels with their 1-based rank."""
     return reports.top_pickup_zones(located_trips(spark, data_dir), k)
 
 
 def tips_by_pickup_zone(spark: SparkSession, data_dir: str, min_trips: int = 1000) -> DataFrame:
+    """Card-trip tip statistics per pickup label with at least ``min_trips`` trips."""
     return reports.tips_by_pickup_zone(located_trips(spark, data_dir), min_trips)
 
 
 def tips_by_dropoff_zone(spark: SparkSession, data_dir: str, min_trips: int = 1000) -> DataFrame:
+    """Card-trip tip statistics per dropoff label with at least ``min_trips`` trips."""
     return reports.tips_by_dropoff_zone(located_trips(spark, data_dir), min_trips)
 
 
 def tips_by_route(spark: SparkSession, data_dir: str, min_trips: int = 1000) -> DataFrame:
+    """Card-trip tip statistics per directed label pair with at least ``min_trips`` trips."""
     return reports.tips_by_route(located_trips(spark, data_dir), min_trips)
 
 
 def tips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-trip tip statistics per UTC pickup hour."""
     return reports.tips_by_hour(located_trips(spark, data_dir))
 
 
 def tips_by_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card-trip tip statistics per passenger count, ranked by mean tip."""
     return reports.tips_by_passenger_count(located_trips(spark, data_dir))
 
 
 def tip_ratio_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card trip, the tip as a fraction of the amount before the tip."""
     return reports.tip_ratio_per_trip(located_trips(spark, data_dir))
 
 
 def tip_ratio_by_pickup_zone(spark: SparkSession, data_dir: str, min_trips: int = 1000) -> DataFrame:
+    """Tip-ratio statistics per pickup label with at least ``min_trips`` trips."""
     return reports.tip_ratio_by_pickup_zone(located_trips(spark, data_dir), min_trips)
 
 
 def tip_ratio_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip-ratio statistics per UTC pickup hour."""
     return reports.tip_ratio_by_hour(located_trips(spark, data_dir))
 
 
 def approx_median_tip_by_pickup_zone(spark: SparkSession, data_dir: str,
                                      min_trips: int = 1000) -> DataFrame:
+    """Sketch median tip per pickup label (rank error at most 1/10000 of the group)."""
     return reports.approx_median_tip_by_pickup_zone(located_trips(spark, data_dir), min_trips)
 
 
 def approx_median_tip_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch median tip per UTC pickup hour."""
     return reports.approx_median_tip_by_hour(located_trips(spark, data_dir))
 
 

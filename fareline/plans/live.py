@@ -78,11 +78,13 @@ def store_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_store_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events, pickups and dropoffs per partition key."""
     run_event_store(spark, data_dir)
     return msg.store_summary(store.read_event_store(spark, EVENT_TABLE))
 
 
 def uuid_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event ids stored under more than one key (left by zone corrections)."""
     run_event_store(spark, data_dir)
     return msg.uuid_key_conflicts(store.read_event_store(spark, EVENT_TABLE))
 
@@ -98,6 +100,7 @@ def ongoing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ongoing_trips_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups, dropoffs and trips in progress at the end of each event-time minute."""
     return msg.ongoing_by_minute(decoded_messages(spark, data_dir))
 
 
@@ -113,11 +116,13 @@ def run_window_metrics(spark: SparkSession, data_dir: str, duration: str = WINDO
 
 
 def sliding_zone_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed five-minute windows sliding by one minute: events per zone and type."""
     out = run_window_metrics(spark, data_dir)
     return metrics.read_window_output(spark, out, "counts", metrics.WINDOW_COLUMNS)
 
 
 def tumbling_zone_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed back-to-back five-minute windows: events per zone and type."""
     out = run_window_metrics(spark, data_dir, WINDOW_DURATION, WINDOW_DURATION)
     return metrics.read_window_output(spark, out, "counts", metrics.WINDOW_COLUMNS)
 
@@ -130,18 +135,22 @@ def _busiest(spark: SparkSession, data_dir: str, part: str, event_type: str,
 
 
 def busiest_pickup_zone_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per closed sliding window, the zone with most pickups (computed per micro-batch)."""
     return _busiest(spark, data_dir, "busiest_window", "pickup")
 
 
 def busiest_dropoff_zone_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per closed sliding window, the zone with most dropoffs (computed per micro-batch)."""
     return _busiest(spark, data_dir, "busiest_window", "dropoff")
 
 
 def busiest_pickup_zone_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch, the window and zone with most pickups among the windows it closed."""
     return _busiest(spark, data_dir, "busiest_batch", "pickup", with_batch=True)
 
 
 def busiest_dropoff_zone_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch, the window and zone with most dropoffs among the windows it closed."""
     return _busiest(spark, data_dir, "busiest_batch", "dropoff", with_batch=True)
 
 

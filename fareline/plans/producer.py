@@ -99,6 +99,7 @@ def ongoing_trips_at_cutoff(spark: SparkSession, data_dir: str,
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integer-keyed zone labels of the data folder's lookup."""
     return zone_labels(read_zone_lookup(spark, table_path(data_dir, "taxi_zones")))
 
 
@@ -111,8 +112,10 @@ def ride_event_window_counts(spark: SparkSession, data_dir: str,
 
 
 def busiest_pickup_zone_by_window_for_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per five-minute window of the day, the zone with most pickups."""
     return ev.busiest_per_window(ride_event_window_counts(spark, data_dir), "pickup")
 
 
 def busiest_dropoff_zone_by_window_for_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per five-minute window of the day, the zone with most dropoffs."""
     return ev.busiest_per_window(ride_event_window_counts(spark, data_dir), "dropoff")
