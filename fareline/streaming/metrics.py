@@ -9,7 +9,9 @@ from fareline.operators.events import (
     busiest_overall, busiest_per_window, label_window_counts, window_counts,
 )
 from fareline.schemas import WATERMARK_DELAY, WINDOW_DURATION, WINDOW_SLIDE
-from fareline.streaming.runner import LIVE, write_batch_partition
+from fareline.streaming.runner import (
+    LIVE, default_state_partitions, shuffle_partitions, write_batch_partition,
+)
 
 WINDOW_COLUMNS = ["window_start", "window_end", "location_id", "event_type", "location",
                   "event_count"]
@@ -28,21 +30,25 @@ def ongoing_trips_total(decoded: DataFrame) -> DataFrame:
 
 
 def start_ongoing_trips(decoded: DataFrame, out_path: str | None, checkpoint: str,
-                        trigger: dict = LIVE, name: str = "ongoing_trips"):
+                        trigger: dict = LIVE, name: str = "ongoing_trips",
+                        state_partitions: int | None = None):
     """Complete-mode count; each trigger emits the whole (one-row) result.
 
     With ``out_path`` every trigger's result is stored under its batch id;
     without it the result is printed untruncated to the console, the live
     operator's view.
     """
+    spark = decoded.sparkSession
     writer = (ongoing_trips_total(decoded).writeStream.queryName(name).outputMode("complete")
               .option("checkpointLocation", checkpoint).trigger(**trigger))
     if out_path is None:
-        return writer.format("console").option("truncate", "false").start()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, out_path, batch_id)
-    return writer.foreachBatch(handle).start()
+        writer = writer.format("console").option("truncate", "false")
+    else:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            write_batch_partition(batch, out_path, batch_id)
+        writer = writer.foreachBatch(handle)
+    with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
+        return writer.start()
 
 
 def read_ongoing_trips(spark: SparkSession, out_path: str) -> DataFrame:
@@ -69,7 +75,7 @@ def windowed_zone_counts(decoded: DataFrame, labels: DataFrame,
 def start_window_metrics(decoded: DataFrame, labels: DataFrame, out_dir: str, checkpoint: str,
                          duration: str = WINDOW_DURATION, slide: str = WINDOW_SLIDE,
                          delay: str = WATERMARK_DELAY, trigger: dict | None = None,
-                         name: str = "zone_windows"):
+                         name: str = "zone_windows", state_partitions: int | None = None):
     """Append closed windows; per micro-batch also derive the busiest zones.
 
     Writes ``counts/``, ``busiest_window/`` (top zone per closed window and
@@ -94,7 +100,9 @@ def start_window_metrics(decoded: DataFrame, labels: DataFrame, out_dir: str, ch
               .option("checkpointLocation", checkpoint))
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    spark = decoded.sparkSession
+    with shuffle_partitions(spark, state_partitions or default_state_partitions(spark)):
+        return writer.start()
 
 
 def read_window_output(spark: SparkSession, out_dir: str, part: str, columns: list[str]) -> DataFrame:

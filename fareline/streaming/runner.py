@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +17,35 @@ LIVE = {"processingTime": TRIGGER_INTERVAL}
 CATCH_UP = {"availableNow": True}
 
 
+def default_state_partitions(spark: SparkSession, cap: int = 200) -> int:
+    """Shuffle partitions for a streaming query whose state is small.
+
+    The window and trip-count state is bounded (open windows x zones x event
+    types), and partial aggregation shrinks each micro-batch before the
+    shuffle, so the cluster's parallelism (capped) is enough at any scale.
+    """
+    return max(1, min(spark.sparkContext.defaultParallelism, cap))
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle partitions for queries started inside the block.
+
+    A streaming query copies the session configuration when it starts and
+    keeps the partition count of its first run in its checkpoint, so the
+    caller's setting is restored right after ``start()``.
+    """
+    if n is None:
+        yield
+        return
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int,
                           partition_by: tuple[str, ...] = (), retries: int = SINK_RETRIES) -> None:
     """Write one micro-batch's rows under ``batch_id`` partitions, idempotently.

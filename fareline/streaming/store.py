@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.operators.messages import STORE_COLUMNS, latest_per_key
-from fareline.streaming.runner import LIVE, write_batch_partition
+from fareline.streaming.runner import (
+    LIVE, default_state_partitions, shuffle_partitions, write_batch_partition,
+)
 
 STORE_SCHEMA = T.StructType([
     T.StructField("uuid", T.StringType()),
@@ -51,10 +53,19 @@ def _upsert_batch(table_path: str):
 
 
 def start_event_store(decoded: DataFrame, table_path: str, checkpoint: str,
-                      trigger: dict = LIVE, name: str = "event_store"):
-    """Start the upsert query over a decoded message stream."""
-    return (decoded.writeStream.queryName(name).foreachBatch(_upsert_batch(table_path))
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+                      trigger: dict = LIVE, name: str = "event_store",
+                      shuffle: int | None = None):
+    """Start the upsert query over a decoded message stream.
+
+    ``shuffle`` is the partition count of each micro-batch's dedupe (and so
+    about the number of files per key folder); by default the cluster's
+    parallelism, capped.
+    """
+    spark = decoded.sparkSession
+    writer = (decoded.writeStream.queryName(name).foreachBatch(_upsert_batch(table_path))
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    with shuffle_partitions(spark, shuffle or default_state_partitions(spark)):
+        return writer.start()
 
 
 def register_event_store(spark: SparkSession, name: str, table_path: str) -> None:

@@ -132,3 +132,15 @@ def test_compaction_keeps_the_current_rows(spark, odd_dir):
     raw = spark.read.schema(store.STORE_SCHEMA).parquet(f"{base}/compacted")
     assert raw.count() == len(before)
     assert {tuple(r) for r in store.store_rows(store.read_event_store(spark, "ride_events_compacted")).collect()} == before
+
+
+def test_stream_uses_its_own_partition_count_and_restores_the_session(spark, odd_dir):
+    base = scratch_path(spark, "test_partitions")
+    path = os.path.join(odd_dir, "ride_messages.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = run(metrics.start_ongoing_trips(messages.decode_messages(read_topic_stream(spark, path)),
+                                        f"{base}/out", f"{base}/cp", trigger=CATCH_UP,
+                                        state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = [s for p in q.recentProgress for s in p.get("stateOperators", [])]
+    assert state and all(s["numShufflePartitions"] == 3 for s in state)
