@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -91,12 +93,24 @@ def category_index(table: DataFrame, columns: Sequence[str]) -> DataFrame:
                          (F.row_number().over(w) - 1).cast("int").alias("label_index"), "n_rows")
 
 
+# Labels are indexed with this prefix: MLlib names one-hot slots after the
+# labels and rejects an empty name, which a zone with neither part gives.
+LABEL_PREFIX = "="
+
+
 def feature_stages(categorical: Sequence[str], numeric: Sequence[str]) -> list:
-    """Index labels (skip null/unseen), one-hot encode (last label dropped), assemble."""
+    """Index labels (skip null/unseen), one-hot encode (last label dropped), assemble.
+
+    The indexer reads ``'=' || label`` so every category name is non-empty;
+    the prefix keeps distinct labels distinct and their order unchanged.
+    """
+    text = [f"{c}_text" for c in categorical]
     indexed = [f"{c}_index" for c in categorical]
     onehot = [f"{c}_OHE" for c in categorical]
+    prefixed = ", ".join(f"concat('{LABEL_PREFIX}', `{c}`) AS `{t}`" for c, t in zip(categorical, text))
     return [
-        StringIndexer(inputCols=list(categorical), outputCols=indexed, handleInvalid="skip",
+        SQLTransformer(statement=f"SELECT *, {prefixed} FROM __THIS__"),
+        StringIndexer(inputCols=text, outputCols=indexed, handleInvalid="skip",
                       stringOrderType="frequencyDesc"),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True),
         VectorAssembler(inputCols=onehot + list(numeric), outputCol="features",
@@ -152,10 +166,11 @@ def score_held_out(model: PipelineModel, table_with_split: DataFrame, columns: S
     a null prediction, as do training rows.  The known-label check uses the
     fitted indexer's label lists (bounded by the number of zones).
     """
-    indexer = model.stages[0]
+    indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
     known = F.lit(True)
-    for col, labels in zip(indexer.getInputCols(), indexer.labelsArray):
-        known = known & F.col(col).isin(list(labels))
+    for text_col, labels in zip(indexer.getInputCols(), indexer.labelsArray):
+        col = text_col[: -len("_text")]
+        known = known & F.concat(F.lit(LABEL_PREFIX), F.col(col)).isin(list(labels))
     test = table_with_split.where(F.col("split") == "test")
     scored = model.transform(test.where(known)).select(*columns, "split", "prediction")
     unscored = test.where(~known | known.isNull()).select(

@@ -101,3 +101,15 @@ def test_random_split_keeps_every_row_once(spark):
     assert tagged.count() == 2000
     assert tagged.select("id").distinct().count() == 2000
     assert set(r.split for r in tagged.select("split").distinct().collect()) == {"train", "test"}
+
+
+def test_empty_zone_label_is_a_category(spark, odd_dir):
+    # The odd lookup has a zone with neither name part, whose label is ''.
+    table = jobs.store_tip_features(spark, odd_dir, scratch_path(spark, "test_empty") + "/t")
+    assert table.where("PULocation = '' OR DOLocation = ''").count() > 0
+    scored = jobs.run_training(spark, odd_dir, scratch_path(spark, "test_empty_train"))
+    empty = scored.where("split = 'test' AND (PULocation = '' OR DOLocation = '')")
+    assert empty.where("prediction IS NOT NULL").count() > 0
+    pred = jobs.predict_tips(spark, odd_dir)
+    assert pred.where("prediction IS NULL").count() == 0
+    assert pred.count() == table.count()
