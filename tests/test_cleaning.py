@@ -7,6 +7,7 @@ from fareline.schemas import YELLOW_TRIP_SCHEMA
 
 
 def trip(**kw):
+    # A made-up trip record for the tests; keyword arguments override fields.
     base = dict(VendorID=1, tpep_pickup_datetime=dt.datetime(2024, 5, 1, 10, 0),
                 tpep_dropoff_datetime=dt.datetime(2024, 5, 1, 10, 20), passenger_count=1,
                 trip_distance=2.0, RatecodeID=1, store_and_fwd_flag="N", PULocationID=10,

@@ -8,6 +8,7 @@ LOCATED = ("tpep_pickup_datetime timestamp, PULocation string, DOLocation string
 
 
 def located(spark, rows):
+    # Rows are made-up located trips built by each test.
     return spark.createDataFrame(rows, LOCATED)
 
 
