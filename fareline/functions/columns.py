@@ -7,6 +7,8 @@ assume the session time zone is UTC (see ``fareline.session.use_utc``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_timestamp(value: dt.datetime | dt.date) -> Column:
+    """A timestamp literal; naive values and dates are taken as UTC.
+
+    PySpark reads a naive ``datetime`` in the Python process's local time
+    zone, which need not be UTC on the machine that builds the plan.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
 def utc_date(ts: str | Column) -> Column:
     """Calendar date of a timestamp in the session time zone (UTC)."""
     return F.to_date(_col(ts))

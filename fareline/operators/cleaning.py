@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.functions.columns import utc_timestamp
 from fareline.schemas import (
     CARD_PAYMENT, STUDY_END, STUDY_START, TOTAL_AMOUNT_CAP, UNKNOWN_ZONE,
 )
@@ -26,9 +27,7 @@ DROPOFF = "tpep_dropoff_datetime"
 def _day_bounds(start: dt.date, end: dt.date) -> tuple[Column, Column]:
     # Comparing timestamps with day bounds is the same as comparing their UTC
     # dates with [start, end], and the scan can use it as a row-group filter.
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp")
-    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp")
-    return lo, hi
+    return utc_timestamp(start), utc_timestamp(end + dt.timedelta(days=1))
 
 
 def in_date_range(ts: str, start: dt.date, end: dt.date) -> Column:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.columns import event_json, seconds_since_midnight
+from fareline.functions.columns import event_json, seconds_since_midnight, utc_timestamp
 from fareline.functions.joins import broadcast_bounded
 from fareline.schemas import (
     REPLAY_CUTOFF_SECONDS, REPLAY_DAY, REPLAY_SLICE_SECONDS, WINDOW_DURATION, WINDOW_SLIDE,
@@ -26,8 +26,7 @@ EVENT_COLUMNS = ["event_type", "event_time", "location_id", "uuid"]
 def rides_on_day(trips: DataFrame, day: dt.date = REPLAY_DAY,
                  pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetime") -> DataFrame:
     """Trips that start and end on ``day`` (UTC); trips crossing midnight are dropped."""
-    lo = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp")
-    hi = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp")
+    lo, hi = utc_timestamp(day), utc_timestamp(day + dt.timedelta(days=1))
     return trips.where((F.col(pickup) >= lo) & (F.col(pickup) < hi)
                        & (F.col(dropoff) >= lo) & (F.col(dropoff) < hi))
 
@@ -76,12 +75,12 @@ def encode_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def ongoing_at_cutoff(events: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Pickups, dropoffs and their difference among events before ``cutoff``.
+    """Pickups, dropoffs and their difference among events before ``cutoff`` (naive = UTC).
 
     One global aggregate (partial per task).  With no event before the cutoff
     both counts are 0 and ``ongoing_trips`` is null.
     """
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = utc_timestamp(cutoff)
     before = events.where(F.col("event_time") < cut)
     agg = before.agg(
         F.count(F.lit(1)).alias("_n"),

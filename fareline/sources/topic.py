@@ -15,6 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.functions.columns import utc_timestamp
 from fareline.schemas import MESSAGE_SCHEMA
 
 
@@ -79,7 +80,7 @@ def topic_records(messages: DataFrame, location: str, partitions: int = 8,
     offsets, so ``offset`` is left null.  Other columns are kept.
     """
     name = location.rstrip("/").rsplit("/", 1)[-1]
-    stamp = F.lit(sent_at).cast("timestamp") if sent_at else F.current_timestamp()
+    stamp = utc_timestamp(sent_at) if sent_at else F.current_timestamp()
     rest = [c for c in messages.columns if c not in ("key", "value")]
     return messages.select(
         *rest,
