@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import utc_timestamp
+from fareline.functions.joins import broadcast_bounded
+from fareline.session import checkpoint_root
 from fareline.schemas import (
     CARD_PAYMENT, STUDY_END, STUDY_START, TOTAL_AMOUNT_CAP, UNKNOWN_ZONE,
 )
@@ -84,33 +86,52 @@ def clean_trips(trips: DataFrame, start: dt.date = STUDY_START, end: dt.date = S
     return exclude_zones(filter_valid_trips(filter_date_range(trips, start, end)), excluded_zones)
 
 
+def number_in_order(rows: DataFrame, order: list[str], name: str = "seq",
+                    tie_breaker: str | None = None) -> DataFrame:
+    """Attach ``name``, the 1-based position of each row in ``order``.
+
+    The first ordering column sorts with nulls last, the others with nulls
+    first.  ``tie_breaker`` (a unique row id) makes the order total, so
+    range partitioning can split any run of equal keys, even many copies of
+    one row, across tasks.
+
+    Plan: one range shuffle on the order, a sort inside each partition, and a
+    checkpoint that fixes which partition holds which rows.  A table with one
+    count per partition gives each partition's offset; a row's position is
+    that offset plus its place inside the partition.  No task sees more than
+    one range partition, and the result comes out in order.
+    """
+    checkpoint_root(rows.sparkSession)
+    keys = [F.col(order[0]).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in order[1:]]
+    if tie_breaker:
+        keys.append(F.col(tie_breaker).asc())
+    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    placed = (ranged.withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    seq = F.col("_off") + (F.col("_pos") - F.shiftleft(F.col("_pid").cast("long"), 33)) + 1
+    return (placed.join(broadcast_bounded(offsets), "_pid")
+            .select(seq.alias(name), *rows.columns))
+
+
 def number_by_pickup_time(trips: DataFrame, columns: list[str] | None = None,
-                          ts: str = PICKUP, name: str = "seq") -> DataFrame:
+                          ts: str = PICKUP, name: str = "seq",
+                          tie_breaker: str | None = None) -> DataFrame:
     """Rows in ascending ``ts`` order with ``name``, their 1-based position.
 
-    Positions are computed without a global single-partition window:
-    rows are counted per minute of ``ts`` (a table with one row per minute
-    that has trips), a running sum over those minute counts gives each
-    minute's offset, and ``row_number`` inside each minute adds the local
-    position.  Every minute is numbered by one task, in parallel; rows with
-    equal times take consecutive positions in any order.  Rows with a null
-    time come last.  Rows with equal times are ordered by the remaining
-    columns (nulls first), so the numbering is the same on every run.
+    Rows with equal times are ordered by the remaining columns (nulls first),
+    then by ``tie_breaker`` when given, so the numbering is the same on every
+    run.  Output order is by position: partitions hold consecutive position
+    ranges in partition order, so a sort inside each partition suffices and
+    no second shuffle is needed.
     """
     cols = columns or trips.columns
-    bucket = F.date_trunc("minute", F.col(ts))
-    rows = trips.select(*cols).withColumn("_bucket", bucket)
-    per_bucket = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        F.col("_bucket").alias("_ob"),
-        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
-    in_bucket = Window.partitionBy("_bucket").orderBy(
-        F.col(ts), *[F.col(c).asc_nulls_first() for c in cols if c != ts])
-    numbered = (rows.join(offsets, rows["_bucket"].eqNullSafe(offsets["_ob"]))
-                .select(*cols, (F.col("_offset") + F.row_number().over(in_bucket)).alias(name)))
-    return numbered.select(name, *cols).orderBy(name)
+    extra = [tie_breaker] if tie_breaker else []
+    numbered = number_in_order(trips.select(*cols, *extra), [ts] + [c for c in cols if c != ts],
+                               name, tie_breaker)
+    return numbered.select(name, *cols).sortWithinPartitions(name)
 
 
 # The cleaning rules as named rejection tests, each judged alone on a raw row.

@@ -72,11 +72,17 @@ def clean_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_trips_by_pickup_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean trips numbered by ascending pickup time (``seq``)."""
+    """Clean trips numbered by ascending pickup time (``seq``).
+
+    Copies of one trip are told apart by their source-row id, so even a
+    large group of repeated rows is spread over several tasks.
+    """
+    use_utc(spark)
     cols = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
             "passenger_count", "trip_distance", "payment_type", "fare_amount",
             "tip_amount", "total_amount"]
-    return cleaning.number_by_pickup_time(clean_yellow_trips(spark, data_dir), cols)
+    trips = read_yellow_trips(spark, table_path(data_dir, "yellow_trips"), row_id=ROW_ID)
+    return cleaning.number_by_pickup_time(cleaning.clean_trips(trips), cols, tie_breaker=ROW_ID)
 
 
 def cleaning_rejects_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,24 @@ def test_date_filter_reaches_the_parquet_scan(spark, sf001):
     assert "PushedFilters" in plan
     assert "GreaterThanOrEqual(tpep_pickup_datetime" in plan
     assert "GreaterThan(fare_amount,3.0)" in plan
+
+
+def test_numbering_splits_a_hot_group_of_copies(spark):
+    from pyspark.sql import functions as F
+    t = dt.datetime(2024, 5, 1, 10, 0)
+    # Made-up rows: 4000 copies of one trip and 400 others, each with a row id.
+    rows = [(i, t, 1.0) for i in range(4000)] + [(4000 + i, t + dt.timedelta(seconds=i), 2.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "rid long, tpep_pickup_datetime timestamp, fare double")
+    # Adaptive execution would merge this small input into one partition;
+    # keep the range partitions to see the copies split across them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = cleaning.number_in_order(df, ["tpep_pickup_datetime", "fare"], "seq", tie_breaker="rid")
+        parts = out.where(F.col("fare") == 1.0).select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts > 1
+    seqs = sorted(r.seq for r in out.select("seq").collect())
+    assert seqs == list(range(1, len(rows) + 1))
+    first = {r.rid for r in out.where("seq <= 4000").collect()}
+    assert first == set(range(4000))
