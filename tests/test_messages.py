@@ -82,3 +82,40 @@ def test_late_drops_match_a_brute_force_replay(spark):
     # Watermark for minute 1: 10:30 - 5 min = 10:25.  The 10:21:30 event lies in
     # windows starting 10:17..10:21, ending 10:22..10:26: four end at or before 10:25.
     assert got == {T(2024, 11, 20, 15, 0): (2, 0, 0, 0), T(2024, 11, 20, 15, 1): (2, 1, 0, 4)}
+
+
+def test_late_drops_on_the_odd_topic_match_a_python_replay(spark, odd_dir):
+    import os
+    from collections import defaultdict
+
+    from fareline.sources.topic import read_topic
+
+    decoded = messages.decode_messages(read_topic(spark, os.path.join(odd_dir, "ride_messages.parquet")))
+    rows = [(r.timestamp, r.event_time) for r in decoded.where("event_time IS NOT NULL")
+            .select("timestamp", "event_time").collect()]
+    minute = dt.timedelta(minutes=1)
+
+    def batch_of(ts):
+        return dt.datetime(ts.year, ts.month, ts.day, ts.hour, ts.minute)
+
+    batches = defaultdict(list)
+    for ts, et in rows:
+        batches[batch_of(ts)].append(et)
+    want, seen_max = {}, None
+    for b in sorted(batches):
+        mark = seen_max - 5 * minute if seen_max else None
+        late = dropped = full = 0
+        for et in batches[b]:
+            start = dt.datetime(et.year, et.month, et.day, et.hour, et.minute)
+            ends = [start - k * minute + 5 * minute for k in range(5)]
+            n = sum(1 for e in ends if mark is not None and e <= mark)
+            dropped += n
+            late += n > 0
+            full += n == 5
+        want[b] = (len(batches[b]), late, full, dropped)
+        top = max(batches[b])
+        seen_max = top if seen_max is None else max(seen_max, top)
+    got = {r.batch_start: (r.n_events, r.n_late_events, r.n_fully_dropped, r.n_dropped_window_rows)
+           for r in messages.late_event_drops(decoded).collect()}
+    assert got == want
+    assert sum(v[1] for v in want.values()) > 0
