@@ -130,3 +130,16 @@ def test_busiest_zone_tie_breaks(spark):
     cols = ["window_start", "location_id", "location", "event_count"]
     top = [tuple(r) for r in events.busiest_overall(df, "pickup", cols).collect()]
     assert top == [(w1, 5, "A", 3)]
+
+
+def test_day_events_match_sql_events_and_come_in_time_order(spark, odd_dir):
+    from compare import duck, rows_of_duck, rows_of_spark
+    from fareline.plans.sql_equivalents import REPLAY_SLICES_SQL
+
+    out = producer.ride_events_for_day(spark, odd_dir)
+    rows = out.collect()
+    times = [r.event_time for r in rows]
+    assert times == sorted(times)
+    got = rows_of_spark(out.select("event_type", "event_time", "location_id"))
+    sql = f"SELECT event_type, event_time, location_id FROM ({REPLAY_SLICES_SQL})"
+    assert got == rows_of_duck(duck(odd_dir), sql)
