@@ -113,3 +113,21 @@ def test_empty_zone_label_is_a_category(spark, odd_dir):
     pred = jobs.predict_tips(spark, odd_dir)
     assert pred.where("prediction IS NULL").count() == 0
     assert pred.count() == table.count()
+
+
+def test_residuals_by_zone_match_pandas(spark, odd_dir):
+    pred = jobs.predict_tips(spark, odd_dir)
+    base = scratch_path(spark, "test_residuals") + "/pred"
+    pred.write.parquet(base)
+    stored = spark.read.parquet(base)
+    got = {r.PULocation: (r.n_rows, r.mean_residual, r.rmse)
+           for r in model.residuals_by(stored, "PULocation").collect()}
+    pdf = stored.toPandas()
+    pdf["r"] = pdf.tip_amount - pdf.prediction
+    grouped = pdf.groupby("PULocation")["r"]
+    assert set(got) == set(grouped.groups)
+    for zone, res in grouped:
+        n, mean, rmse = got[zone]
+        assert n == len(res)
+        assert abs(mean - res.mean()) < 1e-9
+        assert abs(rmse - float(np.sqrt((res ** 2).mean()))) < 1e-9
