@@ -106,3 +106,26 @@ def test_report_suite_equals_the_separate_reports(spark, odd_dir):
         want = want.unionAll(p)
     got, exp = rows_of_spark(reports.report_suite(loc, 10)), rows_of_spark(want)
     assert same_rows(got, exp), diff(got, exp)
+
+
+def test_approx_median_by_hour_respects_the_rank_bound_on_odd_rows(spark, odd_dir):
+    from collections import defaultdict
+
+    from pyspark.sql import functions as F
+
+    from fareline.plans import jobs
+    loc = jobs.located_trips(spark, odd_dir).where("payment_type = 1")
+    tips = defaultdict(list)
+    counts = defaultdict(int)
+    for r in loc.select(F.hour("tpep_pickup_datetime").alias("h"), "tip_amount").collect():
+        counts[r.h] += 1
+        if r.tip_amount is not None:
+            tips[r.h].append(r.tip_amount)
+    got = jobs.approx_median_tip_by_hour(spark, odd_dir).collect()
+    assert {r.hour for r in got} == set(counts)
+    for r in got:
+        s = sorted(tips[r.hour])
+        m = len(s)
+        assert r.n_trips == counts[r.hour]
+        positions = [i + 1 for i, v in enumerate(s) if v == r.approx_median_tip]
+        assert positions and min(abs(p - m / 2) for p in positions) <= 0.01 * m + 1
