@@ -131,3 +131,14 @@ def test_residuals_by_zone_match_pandas(spark, odd_dir):
         assert n == len(res)
         assert abs(mean - res.mean()) < 1e-9
         assert abs(rmse - float(np.sqrt((res ** 2).mean()))) < 1e-9
+
+
+def test_copies_of_a_row_are_split_independently(spark, odd_dir):
+    from pyspark.sql import functions as F
+    tagged = jobs.tip_train_test_split(spark, odd_dir)
+    cols = [c for c in tagged.columns if c != "split"]
+    groups = (tagged.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"),
+                                        F.countDistinct("split").alias("sides"))
+              .where("n >= 2"))
+    assert groups.count() > 0
+    assert groups.where("sides = 2").count() > 0
