@@ -49,6 +49,16 @@ def trips_to_events(rides: DataFrame, trip_id: str,
     return rides.select(F.inline(pair)).select(*EVENT_COLUMNS)
 
 
+def filter_event_type(events: DataFrame, event_type: str) -> DataFrame:
+    """Keep events (or counts) of one type, 'pickup' or 'dropoff'."""
+    return events.where(F.col("event_type") == event_type)
+
+
+def sort_by_time(events: DataFrame, ts: str = "event_time") -> DataFrame:
+    """Global ascending order by ``ts`` (a range-partitioned sort)."""
+    return events.orderBy(F.col(ts).asc_nulls_last())
+
+
 def replay_slice(ts: str = "event_time", cutoff: int = REPLAY_CUTOFF_SECONDS,
                  width: int = REPLAY_SLICE_SECONDS):
     """0 before ``cutoff`` seconds after midnight, else 1 + whole ``width`` steps past it."""
@@ -123,7 +133,7 @@ def busiest_per_window(counts: DataFrame, event_type: str,
     cols = columns or ["window_start", "window_end", "location_id", "location", "event_count"]
     w = Window.partitionBy("window_start").orderBy(
         F.desc("event_count"), F.asc("location_id"), F.asc("location"))
-    return (counts.where(F.col("event_type") == event_type)
+    return (filter_event_type(counts, event_type)
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).select(*cols))
 
@@ -133,7 +143,7 @@ def busiest_overall(counts: DataFrame, event_type: str, columns: list[str]) -> D
 
     Ties go to the earlier window, then the smaller location_id and label.
     """
-    return (counts.where(F.col("event_type") == event_type)
+    return (filter_event_type(counts, event_type)
             .orderBy(F.desc("event_count"), F.asc("window_start"), F.asc("location_id"),
                      F.asc("location"))
             .limit(1).select(*columns))

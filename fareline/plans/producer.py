@@ -41,7 +41,7 @@ def day_events(spark: SparkSession, data_dir: str, day: dt.date = REPLAY_DAY) ->
 
 def ride_events_for_day(spark: SparkSession, data_dir: str, day: dt.date = REPLAY_DAY) -> DataFrame:
     """The day's events in event-time order."""
-    return day_events(spark, data_dir, day).orderBy("event_time")
+    return ev.sort_by_time(day_events(spark, data_dir, day))
 
 
 def replay_slices(spark: SparkSession, data_dir: str, cutoff: int = REPLAY_CUTOFF_SECONDS,
