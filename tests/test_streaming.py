@@ -144,3 +144,17 @@ def test_stream_uses_its_own_partition_count_and_restores_the_session(spark, odd
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     state = [s for p in q.recentProgress for s in p.get("stateOperators", [])]
     assert state and all(s["numShufflePartitions"] == 3 for s in state)
+
+
+def test_per_batch_top_zone_equals_the_top_closed_window_in_one_catch_up(spark, odd_dir):
+    from compare import duck
+    from fareline.plans import live
+    from fareline.plans.sql_equivalents import SLIDING_ZONE_EVENT_COUNTS_SQL
+
+    got = [(r.window_start, r.location_id, r.location, r.event_count)
+           for r in live.busiest_pickup_zone_per_batch(spark, odd_dir).collect()]
+    sql = (f"SELECT timezone('UTC', window_start), location_id, location, event_count "
+           f"FROM ({SLIDING_ZONE_EVENT_COUNTS_SQL}) WHERE event_type = 'pickup' "
+           f"ORDER BY event_count DESC, window_start, location_id, location LIMIT 1")
+    want = duck(odd_dir).sql(sql).fetchall()
+    assert got == [tuple(w) for w in want]
