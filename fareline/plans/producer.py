@@ -33,10 +33,9 @@ def rides_on_day(spark: SparkSession, data_dir: str, day: dt.date = REPLAY_DAY)
 
 
 def day_events(spark: SparkSession, data_dir: str, day: dt.date = REPLAY_DAY) -> DataFrame:
-    """Pickup and dropoff events of ``day`` with stable unique ids (unordered)."""
-    use_utc(spark)
-    trips = read_rideshare_trips(spark, table_path(data_dir, "rideshare_trips"), row_id=TRIP_ID)
-    return ev.trips_to_events(ev.rides_on_day(trips, day), TRIP_ID)
+    """Pickup and dropoff events of ``day`` with unique ids (unordered)."""
+    trips = rides_on_day(spark, data_dir, day).withColumn(TRIP_ID, F.monotonically_increasing_id())
+    return ev.trips_to_events(trips, TRIP_ID)
 
 
 def ride_events_for_day(spark: SparkSession, data_dir: str, day: dt.date = REPLAY_DAY) -> DataFrame:

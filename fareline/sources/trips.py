@@ -6,11 +6,10 @@ folder names never turn into columns.  Both readers project the declared
 columns with their declared types, so the rest of the package can rely on one
 schema even when files add columns.
 
-``row_id`` asks for a layout-independent, collision-free id of each source
-row: the ordinal of the row's file (files sorted by name) in the high bits and
-the row's position inside the file (Parquet ``row_index``) in the low 40 bits.
-It is the same on every run over the same files, whatever the split sizes or
-the number of executors, so recomputing a lost partition reproduces it.
+``row_id`` asks for a number derived from each row's full file path and its
+position in that file.  It is the same on every run over the same files,
+whatever the split sizes or the number of executors.  It tells copies of a row
+apart for splits and ordering; it is a hash, so it is no key.
 """
 
 from __future__ import annotations
@@ -18,34 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.functions.joins import broadcast_bounded
 from fareline.schemas import RIDESHARE_TRIP_SCHEMA, YELLOW_TRIP_SCHEMA
 
-ROW_INDEX_BITS = 40
-
-
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet").parquet(path))
-
 
 def _read(spark: SparkSession, path: str, schema, row_id: str | None) -> DataFrame:
-    raw = _scan(spark, path)
+    raw = spark.read.option("recursiveFileLookup", "true").parquet(path)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    if row_id is None:
-        return raw.select(cols)
-    # File names come from the reader's own listing (already held by the
-    # driver for planning); the table has one row per file and is broadcast
-    # while it stays under the row bound.
-    files = sorted({f.rsplit("/", 1)[-1] for f in raw.inputFiles()})
-    ordinals = raw.sparkSession.createDataFrame(
-        list(enumerate(files)), "_file_ordinal long, _file_name string")
-    scanned = raw.select(*cols, F.col("_metadata.file_name").alias("_fn"),
-                         F.col("_metadata.row_index").alias("_ri"))
-    return (scanned.join(broadcast_bounded(ordinals), scanned["_fn"] == ordinals["_file_name"])
-            .select(*[F.col(f.name) for f in schema.fields],
-                    (F.shiftleft(F.col("_file_ordinal"), ROW_INDEX_BITS) + F.col("_ri"))
-                    .alias(row_id)))
+    if row_id:
+        cols.append(F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(row_id))
+    return raw.select(cols)
 
 
 def read_yellow_trips(spark: SparkSession, path: str, row_id: str | None = None) -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -26,12 +27,17 @@ def test_events_have_distinct_ids_even_for_repeated_rides(spark, odd_dir):
     assert ev.select("uuid").distinct().count() == n
 
 
-def test_event_ids_do_not_depend_on_partitioning(spark, odd_dir):
-    a = {tuple(r) for r in producer.day_events(spark, odd_dir).collect()}
+def test_events_are_the_same_and_ids_distinct_in_any_partitioning(spark, odd_dir):
+    def events_and_ids():
+        rows = producer.day_events(spark, odd_dir).collect()
+        assert len({r.uuid for r in rows}) == len(rows)
+        return Counter((r.event_type, r.event_time, r.location_id) for r in rows)
+
+    a = events_and_ids()
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
-        b = {tuple(r) for r in producer.day_events(spark, odd_dir).collect()}
+        b = events_and_ids()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert a == b

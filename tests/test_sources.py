@@ -1,4 +1,5 @@
 import os
+import shutil
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -22,6 +23,19 @@ def test_trip_folder_is_read_recursively_without_folder_columns(spark, odd_dir):
     assert src.select(*YELLOW_TRIP_COLUMNS).exceptAll(got).count() == 0
 
 
+def test_equally_named_files_and_any_ending_are_read_with_distinct_ids(spark, odd_dir):
+    src = spark.read.parquet(os.path.join(odd_dir, "yellow_trips.parquet")).limit(500)
+    base = scratch_path(spark, "test_names")
+    src.coalesce(1).write.parquet(f"{base}/one")
+    part = next(f for f in os.listdir(f"{base}/one") if f.endswith(".parquet"))
+    for name in ("a/part-0.parquet", "b/part-0.parquet", "c/part-00001"):
+        os.makedirs(os.path.dirname(f"{base}/all/{name}"))
+        shutil.copy(f"{base}/one/{part}", f"{base}/all/{name}")
+    got = read_yellow_trips(spark, f"{base}/all", row_id="id")
+    assert got.count() == 3 * src.count() == got.select("id").distinct().count()
+    assert "Join" not in got._jdf.queryExecution().toString()
+
+
 def test_zone_lookup_reads_csv_text_with_header(spark, odd_dir):
     parquet = read_zone_lookup(spark, os.path.join(odd_dir, "taxi_zones.parquet"))
     base = scratch_path(spark, "test_csv")
