@@ -18,8 +18,7 @@ def start_live_monitor(spark: SparkSession, topic: str, labels: DataFrame, base:
 
     The event store and the ongoing-trips query use ``trigger``; the window
     query runs on the default trigger when live.  With ``wait`` the call
-    blocks until all queries end, stops the rest if one fails, registers the
-    store table and returns a summary (query, metric, value): rows stored,
+    blocks until all queries end, stops the rest if one fails and returns a summary (query, metric, value): rows stored,
     messages skipped for a missing event id, the ongoing-trips count and the
     window rows emitted; otherwise it returns the running queries.
     """
@@ -27,7 +26,7 @@ def start_live_monitor(spark: SparkSession, topic: str, labels: DataFrame, base:
     window_trigger = None if trigger == LIVE else trigger
     queries = [
         store.start_event_store(decoded, f"{base}/store", f"{base}/checkpoints/store",
-                                trigger=trigger),
+                                trigger=trigger, table_name=table_name),
         metrics.start_ongoing_trips(decoded, None if console else f"{base}/ongoing",
                                     f"{base}/checkpoints/ongoing", trigger=trigger),
         metrics.start_window_metrics(decoded, labels, f"{base}/windows",
@@ -36,7 +35,6 @@ def start_live_monitor(spark: SparkSession, topic: str, labels: DataFrame, base:
     if not wait:
         return queries
     await_all(queries, spark)
-    store.register_event_store(spark, table_name, f"{base}/store")
     stored = store.read_event_store(spark, table_name)
     skipped = store.skipped_counts(spark, f"{base}/store")
     ongoing = metrics.read_ongoing_trips(spark, f"{base}/ongoing")

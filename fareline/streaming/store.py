@@ -1,7 +1,8 @@
 """The keyed event store: upsert streamed events by (key, uuid).
 
 Each micro-batch keeps the latest message per (key, uuid) by broker time and
-offset, and writes it below ``key=<key>/batch_id=<n>/`` of the table folder.
+offset, and writes it below ``zone_key=<key>/batch_id=<n>/`` of the table folder
+(``=<key>``, or ``none`` for a null key, which is not the same as an empty one).
 Reads settle rows across batches the same way (merge on read), so re-sent
 copies change nothing and a corrected event replaces the earlier one.  Messages
 without an event id are skipped and counted per batch in ``_skipped/``.
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareline.operators.messages import STORE_COLUMNS, latest_per_key
-from fareline.streaming.runner import (
-    LIVE, default_state_partitions, shuffle_partitions, write_batch_partition,
-)
+from fareline.sources.topic import path_exists
+from fareline.streaming.runner import LIVE, shuffle_partitions, write_batch_partition
 
 STORE_SCHEMA = T.StructType([
     T.StructField("uuid", T.StringType()),
@@ -27,12 +27,21 @@ STORE_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
     T.StructField("key", T.StringType()),
+    T.StructField("zone_key", T.StringType()),
     T.StructField("batch_id", T.LongType()),
 ])
+PARTITIONS = ("zone_key", "batch_id")
+# The batch id of compacted rows: no micro-batch has it, so replaying any batch
+# after a compaction leaves them in place.
+COMPACTED = -1
 SKIPPED_SCHEMA = "n_skipped long, batch_id long"
 
 
-def _upsert_batch(table_path: str):
+def _with_zone_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("zone_key", F.coalesce(F.concat(F.lit("="), "key"), F.lit("none")))
+
+
+def _upsert_batch(table_path: str, table_name: str | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -42,11 +51,13 @@ def _upsert_batch(table_path: str):
             rows = batch.where(F.col("uuid").isNotNull()).select(
                 "key", "uuid", "event_type", "event_time", "location_id", "timestamp",
                 "partition", "offset").repartitionByRange("key", "uuid")
-            write_batch_partition(latest_per_key(rows, order=("timestamp", "offset")),
-                                  table_path, batch_id, partition_by=("key",))
+            write_batch_partition(_with_zone_key(latest_per_key(rows, order=("timestamp", "offset"))),
+                                  table_path, batch_id, partition_by=("zone_key",))
             skipped = batch.where(F.col("uuid").isNull()).agg(
                 F.count(F.lit(1)).alias("n_skipped"))
             write_batch_partition(skipped, f"{table_path}/_skipped", batch_id)
+            if table_name:
+                batch.sparkSession.catalog.recoverPartitions(table_name)
         finally:
             batch.unpersist()
     return handle
@@ -54,27 +65,38 @@ def _upsert_batch(table_path: str):
 
 def start_event_store(decoded: DataFrame, table_path: str, checkpoint: str,
                       trigger: dict = LIVE, name: str = "event_store",
-                      shuffle: int | None = None):
+                      shuffle: int | None = None, table_name: str | None = None):
     """Start the upsert query over a decoded message stream.
 
-    ``shuffle`` is the partition count of each micro-batch's dedupe (and so
-    about the number of files per key folder); by default the cluster's
-    parallelism, capped.
+    ``shuffle`` is the partition count of each micro-batch's dedupe, by default
+    the session's.  With ``table_name`` the store is registered in the catalog
+    before the stream starts, and each batch shows there once it is written.
     """
     spark = decoded.sparkSession
-    writer = (decoded.writeStream.queryName(name).foreachBatch(_upsert_batch(table_path))
+    if table_name:
+        register_event_store(spark, table_name, table_path)
+    writer = (decoded.writeStream.queryName(name).foreachBatch(_upsert_batch(table_path, table_name))
               .option("checkpointLocation", checkpoint).trigger(**trigger))
-    with shuffle_partitions(spark, shuffle or default_state_partitions(spark)):
+    with shuffle_partitions(spark, shuffle):
         return writer.start()
 
 
 def register_event_store(spark: SparkSession, name: str, table_path: str) -> None:
-    """Register the store folder as a partitioned table ``name`` in the catalog."""
+    """Register the store folder as a partitioned table ``name`` in the catalog.
+
+    The name must be free or already stand for this folder: an existing table
+    is never dropped.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORE_SCHEMA.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
-              f"PARTITIONED BY (key, batch_id) LOCATION '{table_path}'")
-    spark.catalog.recoverPartitions(name)
+    if spark.catalog.tableExists(name):
+        place = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        if place.get("Location", "").split(":", 1)[-1].lstrip("/") != table_path.split(":", 1)[-1].lstrip("/"):
+            raise ValueError(f"table {name} exists at {place.get('Location')}; choose another name")
+    else:
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
+                  f"PARTITIONED BY ({', '.join(PARTITIONS)}) LOCATION '{table_path}'")
+    if path_exists(spark, table_path):
+        spark.catalog.recoverPartitions(name)
 
 
 def read_event_store(spark: SparkSession, source: str) -> DataFrame:
@@ -104,16 +126,16 @@ def compact_event_store(spark: SparkSession, source: str, target: str,
     """Write the store's current rows to ``target`` as one batch and return them.
 
     Reads settle many micro-batch files per key; compaction writes only the
-    latest row per (key, uuid), one file set per key, stamped with the
-    newest batch id so later batches still sort after it.  The source folder
-    is left as it is.  With ``table_name`` the catalog table is re-pointed at
-    ``target``; restart the store query with ``target`` as its table path.
+    latest row per (key, uuid), under a batch id that no micro-batch has.
+    Rows are range-partitioned, so a hot key is written by several tasks.  The
+    source folder is left as it is, and ``target`` must be new.  With
+    ``table_name``, a free name, the result is registered in the catalog;
+    restart the store query with ``target`` as its table path.
     """
     current = read_event_store(spark, source)
-    newest = current.agg(F.max("batch_id")).first()[0]
-    (current.drop("batch_id").repartition("key")
-     .withColumn("batch_id", F.lit(newest).cast("long"))
-     .write.mode("overwrite").partitionBy("key", "batch_id").parquet(target))
+    (current.drop("batch_id").repartitionByRange("key", "uuid")
+     .withColumn("batch_id", F.lit(COMPACTED).cast("long"))
+     .write.partitionBy(*PARTITIONS).parquet(target))
     if table_name:
         register_event_store(spark, table_name, target)
     return read_event_store(spark, target)
