@@ -8,28 +8,45 @@ does not void the others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.schemas import EVENT_SCHEMA, WATERMARK_DELAY, WINDOW_DURATION, WINDOW_SLIDE
-
 DECODED_COLUMNS = ["partition", "offset", "key", "timestamp",
                    "uuid", "event_type", "event_time", "location_id"]
+_EVENTS = "array<struct<uuid: string, event_type: string, event_time: string, location_id: int>>"
+ISO_TIME = (r"^\d{4}-\d{2}-\d{2}"
+            r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
 STORE_COLUMNS = ["key", "uuid", "event_type", "event_time", "location_id", "timestamp"]
 
 
+def _event(value: Column) -> Column:
+    """The JSON object in ``value``; null unless the whole text is one object.
+
+    Read as the only element of an array, because the parser stops after an
+    object and would accept whatever follows it.
+    """
+    found = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), _EVENTS,
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0])
+
+
+def _event_time(text: Column) -> Column:
+    return F.when(text.rlike(ISO_TIME), text.try_cast("timestamp"))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Parse each message's JSON value into uuid, event_type, event_time, location_id.
 
-    ``from_json`` with the declared schema: a missing, null or unconvertible
-    field is null while the other fields survive; a numeric uuid is kept as
-    its text; a null, empty or non-object value gives four nulls.
+    A missing, null or unconvertible field is null while the other fields
+    survive; a numeric uuid is kept as its text; an event time must be an
+    ISO-8601 date, alone or with a time of day; a value that is not exactly one
+    JSON object gives four nulls.
     """
     return (messages
             .select("partition", "offset", F.col("key").cast("string").alias("key"), "timestamp",
-                    F.from_json(F.col("value").cast("string"), EVENT_SCHEMA).alias("_e"))
-            .select(*DECODED_COLUMNS[:4], "_e.uuid", "_e.event_type", "_e.event_time",
-                    "_e.location_id"))
+                    _event(F.col("value")).alias("_e"))
+            .select(*DECODED_COLUMNS[:4], "_e.uuid", "_e.event_type",
+                    _event_time(F.col("_e.event_time")).alias("event_time"), "_e.location_id"))
 
 
 def skipped_messages(messages: DataFrame) -> DataFrame:
@@ -37,7 +54,7 @@ def skipped_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "partition", "offset", F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"), "timestamp",
-        F.from_json(F.col("value").cast("string"), EVENT_SCHEMA).getField("uuid").alias("_uuid"))
+        _event(F.col("value")).getField("uuid").alias("_uuid"))
     return parsed.where(F.col("_uuid").isNull()).drop("_uuid")
 
 
@@ -115,41 +132,18 @@ def ongoing_by_minute(decoded: DataFrame) -> DataFrame:
         "ongoing_trips", F.sum(F.col("pickups") - F.col("dropoffs")).over(running))
 
 
-def late_event_drops(decoded: DataFrame, trigger_seconds: int = 60,
-                     delay: str = WATERMARK_DELAY, duration: str = WINDOW_DURATION,
-                     slide: str = WINDOW_SLIDE) -> DataFrame:
-    """Replay the topic in broker-time micro-batches and count watermark drops.
+def dropped_from_windows(streamed: DataFrame, recount: DataFrame) -> DataFrame:
+    """Events that the stream's watermark kept out of windows it had closed.
 
-    Messages fall into micro-batches by broker time (trigger intervals aligned
-    to the epoch, as processing-time triggers are).  Each batch runs with the
-    watermark left by the batches before it: the largest event time seen so
-    far minus ``delay``.  An event is dropped from each of its sliding windows
-    whose end is at or before that watermark.  Per batch: events with a time,
-    events dropped from at least one window, events dropped from all windows
-    and the (event, window) rows dropped.
-
-    The per-batch maxima form a table with one row per trigger interval; the
-    running maximum runs over that small table, which adaptive execution
-    broadcasts back when its measured size allows.
+    ``streamed`` holds the closed windows' counts as the stream gave them,
+    ``recount`` the counts over all events; the difference was dropped.
+    Windows that end after the last closed one are still open and left out.
     """
-    timed = (decoded.where(F.col("event_time").isNotNull())
-             .withColumn("batch_start", F.timestamp_seconds(
-                 F.floor(F.unix_micros("timestamp") / (trigger_seconds * 1_000_000)) * trigger_seconds)))
-    per_batch = timed.groupBy("batch_start").agg(F.max("event_time").alias("_max_time"))
-    before = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        "batch_start",
-        (F.max("_max_time").over(before) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
-    windows = (timed.join(marks, "batch_start")
-               .select("batch_start", "watermark", "partition", "offset",
-                       F.window("event_time", duration, slide).alias("w"))
-               .withColumn("_late", F.coalesce(F.col("w.end") <= F.col("watermark"), F.lit(False))))
-    per_event = (windows.groupBy("batch_start", "watermark", "partition", "offset")
-                 .agg(F.count(F.lit(1)).alias("_windows"),
-                      F.count(F.when(F.col("_late"), 1)).alias("_dropped")))
-    return (per_event.groupBy("batch_start", "watermark")
-            .agg(F.count(F.lit(1)).alias("n_events"),
-                 F.count(F.when(F.col("_dropped") > 0, 1)).alias("n_late_events"),
-                 F.count(F.when(F.col("_dropped") == F.col("_windows"), 1)).alias("n_fully_dropped"),
-                 F.sum("_dropped").alias("n_dropped_window_rows"))
-            .orderBy("batch_start"))
+    keys = ["window_start", "location_id", "event_type", "location"]
+    last = streamed.agg(F.max("window_end").alias("_last"))
+    counted = streamed.groupBy(*keys).agg(F.sum("event_count").alias("counted"))
+    closed = recount.join(F.broadcast(last), F.col("window_end") <= F.col("_last")).drop("_last")
+    return (closed.join(counted, keys, "left")
+            .select("window_start", "window_end", *keys[1:], "event_count",
+                    F.coalesce("counted", F.lit(0)).alias("counted"))
+            .withColumn("n_dropped", F.col("event_count") - F.col("counted")))

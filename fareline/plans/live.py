@@ -9,10 +9,13 @@ one-minute processing-time trigger (``fareline.streaming.monitor``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.operators import messages as msg
+from fareline.operators.events import label_window_counts, window_counts
 from fareline.operators.zones import zone_labels
 from fareline.schemas import WINDOW_DURATION, WINDOW_SLIDE
 from fareline.session import scratch_path, table_path, use_utc
@@ -22,7 +25,6 @@ from fareline.streaming import metrics, store
 from fareline.streaming.monitor import start_live_monitor
 from fareline.streaming.runner import CATCH_UP, run
 
-EVENT_TABLE = "ride_events"
 
 
 def _topic(data_dir: str) -> str:
@@ -61,32 +63,37 @@ def resent_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.resent_messages(read_topic(spark, _topic(data_dir)))
 
 
-def run_event_store(spark: SparkSession, data_dir: str, table_name: str = EVENT_TABLE) -> str:
-    """Catch the event store up with the topic and register it; returns its folder."""
+def new_table_name() -> str:
+    """A catalog name of its own for the event store of one run."""
+    return f"ride_events_{uuid.uuid4().hex}"
+
+
+def run_event_store(spark: SparkSession, data_dir: str, table_name: str | None = None) -> str:
+    """Catch a new event store up with the topic; returns its name in the catalog."""
     use_utc(spark)
-    base = scratch_path(spark, "event_store")
+    base, table_name = scratch_path(spark, "event_store"), table_name or new_table_name()
     decoded = msg.decode_messages(read_topic_stream(spark, _topic(data_dir)))
-    run(store.start_event_store(decoded, f"{base}/table", f"{base}/checkpoint", trigger=CATCH_UP))
-    store.register_event_store(spark, table_name, f"{base}/table")
-    return f"{base}/table"
+    run(store.start_event_store(decoded, f"{base}/table", f"{base}/checkpoint", trigger=CATCH_UP,
+                                table_name=table_name))
+    return table_name
 
 
 def store_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's storage job; returns the registered table's current rows."""
-    run_event_store(spark, data_dir)
-    return store.store_rows(store.read_event_store(spark, EVENT_TABLE))
+    table = run_event_store(spark, data_dir)
+    return store.store_rows(store.read_event_store(spark, table))
 
 
 def event_store_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events, pickups and dropoffs per partition key."""
-    run_event_store(spark, data_dir)
-    return msg.store_summary(store.read_event_store(spark, EVENT_TABLE))
+    table = run_event_store(spark, data_dir)
+    return msg.store_summary(store.read_event_store(spark, table))
 
 
 def uuid_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event ids stored under more than one key (left by zone corrections)."""
-    run_event_store(spark, data_dir)
-    return msg.uuid_key_conflicts(store.read_event_store(spark, EVENT_TABLE))
+    table = run_event_store(spark, data_dir)
+    return msg.uuid_key_conflicts(store.read_event_store(spark, table))
 
 
 def ongoing_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +162,11 @@ def busiest_dropoff_zone_per_batch(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def late_events_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per one-minute broker-time micro-batch, events the watermark drops."""
-    return msg.late_event_drops(decoded_messages(spark, data_dir))
+    """Per closed sliding window, zone and type: events in all, counted live, and dropped as late."""
+    streamed = metrics.read_window_output(spark, run_window_metrics(spark, data_dir), "counts",
+                                          metrics.WINDOW_COLUMNS)
+    recount = label_window_counts(window_counts(decoded_messages(spark, data_dir)), _labels(spark, data_dir))
+    return msg.dropped_from_windows(streamed, recount)
 
 
 def live_trip_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,5 +177,5 @@ def live_trip_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     base = scratch_path(spark, "live_trip_monitor")
     outputs = start_live_monitor(spark, _topic(data_dir), _labels(spark, data_dir), base,
-                                 trigger=CATCH_UP, table_name=EVENT_TABLE, wait=True)
+                                 trigger=CATCH_UP, table_name=new_table_name(), wait=True)
     return outputs

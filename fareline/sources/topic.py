@@ -30,14 +30,16 @@ def _kafka_parts(location: str) -> tuple[str, str]:
 
 
 def read_topic_stream(spark: SparkSession, location: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the topic from its earliest record."""
+                      max_files_per_trigger: int | None = None,
+                      max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
+    """Stream the topic from its earliest record, in micro-batches of bounded size."""
     if _is_kafka(location):
         servers, topic = _kafka_parts(location)
         return (spark.readStream.format("kafka")
                 .option("kafka.bootstrap.servers", servers)
                 .option("subscribe", topic)
                 .option("startingOffsets", "earliest")
+                .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
                 .load())
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
@@ -64,6 +66,7 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
                 .option("kafka.bootstrap.servers", servers)
                 .option("subscribe", topic)
                 .option("startingOffsets", "earliest")
+                .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
                 .option("endingOffsets", "latest")
                 .load())
     return spark.read.schema(MESSAGE_SCHEMA).parquet(location)

@@ -9,6 +9,7 @@ from fareline.operators.events import (
     busiest_overall, busiest_per_window, label_window_counts, window_counts,
 )
 from fareline.schemas import WATERMARK_DELAY, WINDOW_DURATION, WINDOW_SLIDE
+from fareline.sources.topic import path_exists
 from fareline.streaming.runner import (
     LIVE, default_state_partitions, shuffle_partitions, write_batch_partition,
 )
@@ -53,10 +54,9 @@ def start_ongoing_trips(decoded: DataFrame, out_path: str | None, checkpoint: st
 
 def read_ongoing_trips(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest result of the ongoing-trips query; null before its first batch."""
-    try:
-        results = spark.read.schema("ongoing_trips long, batch_id long").parquet(out_path)
-    except Exception:
-        results = spark.createDataFrame([], "ongoing_trips long, batch_id long")
+    schema = "ongoing_trips long, batch_id long"
+    results = (spark.read.schema(schema).parquet(out_path) if path_exists(spark, out_path)
+               else spark.createDataFrame([], schema))
     latest = results.groupBy().agg(F.max_by("ongoing_trips", "batch_id").alias("ongoing_trips"))
     return latest.select(F.col("ongoing_trips").cast("long"))
 
@@ -107,10 +107,9 @@ def start_window_metrics(decoded: DataFrame, labels: DataFrame, out_dir: str, ch
 
 def read_window_output(spark: SparkSession, out_dir: str, part: str, columns: list[str]) -> DataFrame:
     """One of the window query's outputs (``counts``, ``busiest_window``, ``busiest_batch``)."""
-    try:
-        return spark.read.schema(_OUTPUT_SCHEMAS[part]).parquet(f"{out_dir}/{part}").select(*columns)
-    except Exception:
+    if not path_exists(spark, f"{out_dir}/{part}"):
         return spark.createDataFrame([], _OUTPUT_SCHEMAS[part]).select(*columns)
+    return spark.read.schema(_OUTPUT_SCHEMAS[part]).parquet(f"{out_dir}/{part}").select(*columns)
 
 
 _COMMON = ("window_start timestamp, window_end timestamp, location_id int, event_type string, "

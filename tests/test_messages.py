@@ -70,52 +70,15 @@ def test_ongoing_by_minute_is_a_running_total(spark):
     assert got == [(T(2024, 9, 3, 8, 0), 2, 0, 2), (T(2024, 9, 3, 8, 2), 0, 1, 1)]
 
 
-def test_late_drops_match_a_brute_force_replay(spark):
-    # Broker minute 0 carries events up to 10:30; minute 1 carries an event at
-    # 10:21 whose windows ending at or before 10:25 are closed.
-    b0, b1 = T(2024, 11, 20, 15, 0, 10), T(2024, 11, 20, 15, 1, 10)
-    rows = [(0, 0, b0, T(2024, 9, 3, 10, 30)), (0, 1, b0, T(2024, 9, 3, 10, 10)),
-            (0, 2, b1, T(2024, 9, 3, 10, 21, 30)), (0, 3, b1, T(2024, 9, 3, 10, 40))]
-    df = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, event_time timestamp")
-    got = {r.batch_start: (r.n_events, r.n_late_events, r.n_fully_dropped, r.n_dropped_window_rows)
-           for r in messages.late_event_drops(df).collect()}
-    # Watermark for minute 1: 10:30 - 5 min = 10:25.  The 10:21:30 event lies in
-    # windows starting 10:17..10:21, ending 10:22..10:26: four end at or before 10:25.
-    assert got == {T(2024, 11, 20, 15, 0): (2, 0, 0, 0), T(2024, 11, 20, 15, 1): (2, 1, 0, 4)}
-
-
-def test_late_drops_on_the_odd_topic_match_a_python_replay(spark, odd_dir):
-    import os
-    from collections import defaultdict
-
-    from fareline.sources.topic import read_topic
-
-    decoded = messages.decode_messages(read_topic(spark, os.path.join(odd_dir, "ride_messages.parquet")))
-    rows = [(r.timestamp, r.event_time) for r in decoded.where("event_time IS NOT NULL")
-            .select("timestamp", "event_time").collect()]
-    minute = dt.timedelta(minutes=1)
-
-    def batch_of(ts):
-        return dt.datetime(ts.year, ts.month, ts.day, ts.hour, ts.minute)
-
-    batches = defaultdict(list)
-    for ts, et in rows:
-        batches[batch_of(ts)].append(et)
-    want, seen_max = {}, None
-    for b in sorted(batches):
-        mark = seen_max - 5 * minute if seen_max else None
-        late = dropped = full = 0
-        for et in batches[b]:
-            start = dt.datetime(et.year, et.month, et.day, et.hour, et.minute)
-            ends = [start - k * minute + 5 * minute for k in range(5)]
-            n = sum(1 for e in ends if mark is not None and e <= mark)
-            dropped += n
-            late += n > 0
-            full += n == 5
-        want[b] = (len(batches[b]), late, full, dropped)
-        top = max(batches[b])
-        seen_max = top if seen_max is None else max(seen_max, top)
-    got = {r.batch_start: (r.n_events, r.n_late_events, r.n_fully_dropped, r.n_dropped_window_rows)
-           for r in messages.late_event_drops(decoded).collect()}
-    assert got == want
-    assert sum(v[1] for v in want.values()) > 0
+def test_decoding_is_strict_about_json_and_times(spark):
+    # Values made up for the test, with a good one first.
+    values = ['{"uuid":1,"event_time":"2024-09-03T20:00:12.000Z"}', '{"uuid":2,"event_time":1725393612}',
+              '{"uuid":3,"event_time":"20:00"}', '{"uuid":4} junk', "{'uuid':5}", '{"uuid":6},{"uuid":7}',
+              '{"uuid":8,"event_time":"2024-09-03"}', '{"uuid":9,"event_time":"2024-09-03 01:02:03"}', '', None]
+    df = spark.createDataFrame(
+        [(0, i, b"7", T(2024, 1, 1), None if v is None else v.encode()) for i, v in enumerate(values)],
+        "partition int, offset long, key binary, timestamp timestamp, value binary")
+    got = [(r.uuid, r.event_time) for r in messages.decode_messages(df).orderBy("offset").collect()]
+    assert got == [("1", T(2024, 9, 3, 20, 0, 12)), ("2", None), ("3", None), (None, None), (None, None),
+                   (None, None), ("8", T(2024, 9, 3)), ("9", T(2024, 9, 3, 1, 2, 3)), (None, None), (None, None)]
+    assert messages.skipped_messages(df).count() == 5

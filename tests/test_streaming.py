@@ -1,8 +1,10 @@
 """Streaming queries: restarts, replays and equality with the batch definitions."""
 
+import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -134,6 +136,65 @@ def test_compaction_keeps_the_current_rows(spark, odd_dir):
     assert {tuple(r) for r in store.store_rows(store.read_event_store(spark, "ride_events_compacted")).collect()} == before
 
 
+def event_batch(spark, rows):
+    """Decoded messages (key, uuid, type) made up for the test."""
+    return spark.createDataFrame(
+        [(0, i, k, dt.datetime(2024, 1, 1, 0, i), u, e, None, 1) for i, (k, u, e) in enumerate(rows)],
+        "partition int, offset long, key string, timestamp timestamp, uuid string, event_type string, "
+        "event_time timestamp, location_id int")
+
+
+def test_replaying_the_newest_batch_after_compaction_loses_nothing(spark):
+    base = scratch_path(spark, "test_replay_compacted")
+    first = event_batch(spark, [("1", "a", "pickup"), ("1", "b", "pickup"), ("2", "c", "pickup")])
+    last = event_batch(spark, [("1", "d", "pickup")])
+    handle = store._upsert_batch(f"{base}/table")
+    handle(first, 0)
+    handle(last, 1)
+    store.compact_event_store(spark, f"{base}/table", f"{base}/compacted")
+    store._upsert_batch(f"{base}/compacted")(last, 1)
+    got = {r.uuid for r in store.read_event_store(spark, f"{base}/compacted").collect()}
+    assert got == {"a", "b", "c", "d"}
+
+
+def test_empty_and_null_keys_are_two_keys(spark):
+    base = scratch_path(spark, "test_keys")
+    store._upsert_batch(f"{base}/table")(event_batch(spark, [("", "a", "pickup"), (None, "a", "dropoff")]), 0)
+    got = {(r.key, r.event_type) for r in store.read_event_store(spark, f"{base}/table").collect()}
+    assert got == {("", "pickup"), (None, "dropoff")}
+
+
+def test_a_registered_store_shows_batches_and_is_never_replaced(spark, odd_dir):
+    base = scratch_path(spark, "test_registered")
+    name = "store_of_this_test"
+    path = os.path.join(odd_dir, "ride_messages.parquet")
+    run(store.start_event_store(messages.decode_messages(read_topic_stream(spark, path)), f"{base}/table",
+                                f"{base}/cp", trigger=CATCH_UP, table_name=name))
+    n = store.read_event_store(spark, name).count()
+    assert n == store.read_event_store(spark, f"{base}/table").count() > 0
+    store.register_event_store(spark, name, f"{base}/table")
+    with pytest.raises(ValueError):
+        store.register_event_store(spark, name, f"{base}/elsewhere")
+    assert store.read_event_store(spark, name).count() == n
+
+
+def test_dropped_events_are_what_the_stream_did_not_count(spark, odd_dir):
+    from fareline.operators.events import label_window_counts, window_counts
+
+    base = scratch_path(spark, "test_dropped")
+    topic_dir = f"{base}/topic"
+    link(split_topic(spark, odd_dir, base, 4), topic_dir, 4)
+    labels = zone_labels(read_zone_lookup(spark, os.path.join(odd_dir, "taxi_zones.parquet")))
+    query = run(metrics.start_window_metrics(decoded_stream(spark, topic_dir), labels, f"{base}/out",
+                                             f"{base}/cp", trigger=CATCH_UP))
+    reported = sum(s["numRowsDroppedByWatermark"] for p in query.recentProgress for s in p["stateOperators"])
+    streamed = metrics.read_window_output(spark, f"{base}/out", "counts", metrics.WINDOW_COLUMNS)
+    recount = label_window_counts(window_counts(messages.decode_messages(read_topic(spark, topic_dir))), labels)
+    rows = messages.dropped_from_windows(streamed, recount).collect()
+    assert rows and all(r.n_dropped >= 0 for r in rows)
+    assert (sum(r.n_dropped for r in rows) > 0) == (reported > 0)
+
+
 def test_stream_uses_its_own_partition_count_and_restores_the_session(spark, odd_dir):
     base = scratch_path(spark, "test_partitions")
     path = os.path.join(odd_dir, "ride_messages.parquet")
