@@ -123,7 +123,9 @@ def tip_pipeline(table: DataFrame, label: str = ML_LABEL,
     """Feature stages plus least squares with an intercept and no regularisation."""
     categorical, numeric = feature_columns(table.schema, label, exclude)
     lr = LinearRegression(labelCol=label, featuresCol="features", predictionCol="prediction",
-                          regParam=0.0, elasticNetParam=0.0, fitIntercept=True)
+                          regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
+                          # With collinear columns the solver iterates; this brings it to least squares.
+                          maxIter=1000, tol=1e-12)
     return Pipeline(stages=[*feature_stages(categorical, numeric), lr])
 
 

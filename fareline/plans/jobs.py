@@ -218,7 +218,7 @@ def tip_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_tip_features(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Write the model table to ``out_path`` (replacing it) and read it back."""
-    write_table(tip_feature_rows(spark, data_dir), out_path)
+    write_table(tip_feature_rows(spark, data_dir).select(*ML_COLUMNS), out_path)
     return spark.read.parquet(out_path)
 
 
@@ -242,15 +242,13 @@ def _model_table(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
 def tip_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table's rows, each tagged 'train' or 'test' (about 80/20, seed 64)."""
     use_utc(spark)
-    table = _model_table(spark, data_dir, scratch_path(spark, "tip_split"))
-    return model.train_test_split(table, SPLIT_KEY).select(*ML_COLUMNS, "split")
+    return model.train_test_split(tip_feature_rows(spark, data_dir), SPLIT_KEY).select(*ML_COLUMNS, "split")
 
 
 def tip_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roles and vector positions of the model table's columns."""
     use_utc(spark)
-    table = _model_table(spark, data_dir, scratch_path(spark, "tip_feature_columns"))
-    return model.feature_roles(table)
+    return model.feature_roles(tip_feature_rows(spark, data_dir).select(*ML_COLUMNS))
 
 
 def tip_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,8 +301,8 @@ def run_training(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
     the held-out metrics next to the model.
     """
     use_utc(spark)
-    table = _model_table(spark, data_dir, base)
-    tagged = model.train_test_split(table, SPLIT_KEY)
+    write_table(tip_train_test_split(spark, data_dir), f"{base}/tip_features")
+    tagged = spark.read.parquet(f"{base}/tip_features")
     fitted = model.fit(tagged.where(F.col("split") == "train").drop("split"))
     fitted.write().overwrite().save(f"{base}/model")
     scored = model.score_held_out(fitted, tagged, ML_COLUMNS)
