@@ -56,7 +56,7 @@ class ChunkIds:
     """Token ids of chunks, each encoded once and remembered up to ``capacity`` chunks."""
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]],
-                 capacity: int = 400_000):
+                 capacity: int = 1_000_000):
         self.encode, self.capacity = encode, capacity
         self._clear()
 

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareline.functions.joins import broadcast_bounded
 from fareline.llm import text as T
 from fareline.llm.chunks import json_encoder, ragged
 
@@ -144,12 +145,10 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                 blob = pa.Array.from_buffers(pa.large_binary(), len(sizes), [
                     None, pa.py_buffer(ends * 4), pa.py_buffer(ids[:ends[-1]].astype("<u4"))])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(np.full(len(sizes), row["shard"], np.int32)),
-                     pa.array(np.full(len(sizes), row["segment"], np.int32)), pa.array(ends[:-1]),
-                     pa.array(sizes), blob.cast(pa.binary())],
-                    [key, "shard", "segment", "inner", "n_tokens", "ids"])
-
-    rows = files.drop("n_tokens").mapInArrow(
-        decode, f"`{key}` long, shard int, segment int, inner long, n_tokens long, ids binary")
-    return rows.join(before, ["shard", "segment"]).select(
-        key, (F.col("before") + F.col("inner")).alias("start"), "n_tokens", "ids")
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["before"] + ends[:-1]),
+                     pa.array(sizes), blob.cast(pa.binary())], [key, "start", "n_tokens", "ids"])
+
+    # Segments hold a million ids, so their table is short; beyond the bound of a
+    # broadcast the packed blocks are shuffled, and never the ids.
+    placed = files.drop("n_tokens").join(broadcast_bounded(before), ["shard", "segment"])
+    return placed.mapInArrow(decode, f"`{key}` long, start long, n_tokens long, ids binary")
