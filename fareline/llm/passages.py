@@ -2,8 +2,8 @@
 
 1. Every text gives seeds: of each 12 successive runs of five words, the one
    with the smallest hash.  Texts that share 16 words share a seed.
-2. A seed is matched with its last occurrence in an earlier document, so a
-   passage in thousands of documents gives one match for each and not all pairs.
+2. A seed is matched with one occurrence in an earlier document, so a passage
+   in thousands of documents gives one match for each and not all pairs.
 3. Matches between two documents are joined along diagonals and chained in
    order, with costs for the gaps, through a Fenwick tree.
 4. The words of both sides of a chain are fetched and aligned; chains with
@@ -16,9 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.functions.joins import broadcast_bounded
 from fareline.llm import text as T
 from fareline.llm.tables import stored
 
@@ -31,6 +33,8 @@ MAX_GAP = 32
 # Words fetched around a chain: a longer equal run would have had a seed.
 MARGIN = SEED_WORDS + WINDOW
 GAP_COST = 0.25
+# Seeds that a task holds at once to match them before the shuffle.
+TASK_SEEDS = 1_000_000
 
 
 def seed_words(words: T.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -52,21 +56,65 @@ def _columns(names: list[str], *arrays: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names)
 
 
+def _source_rows(seed: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For rows sorted by seed and document, the last row of the seed's document before; else -1."""
+    begins = np.flatnonzero(np.concatenate(([True], (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]))))
+    before = np.repeat(begins - 1, np.diff(np.append(begins, len(seed))))
+    return np.where((before >= 0) & (seed[before] == seed), before, -1)
+
+
+_LINK = ["seed", "doc", "pos", "ref", "ref_pos"]
+
+
+def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Seeds of all texts.  What occurs in several documents of one task is matched there.
+
+    Only the first document with a seed sends it on, so a passage in a large
+    share of all documents does not gather in one partition.  Rows that are
+    matched already have ``ref`` and travel under a key of their own.
+    """
+
+    def rows(held: list[tuple]) -> pa.RecordBatch:
+        seed, doc, pos = (np.concatenate(x) for x in zip(*held))
+        order = np.lexsort((pos, doc, seed))
+        seed, doc, pos = seed[order], doc[order], pos[order]
+        source = _source_rows(seed, doc)
+        new = source < 0
+        key = np.where(new, seed, T.mix((doc.view(np.uint64) << np.uint64(20)) + pos.astype(np.uint64)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(key.view(np.int64)), pa.array(doc), pa.array(pos),
+             pa.array(doc[source], mask=new), pa.array(pos[source], mask=new)], _LINK)
+
+    held, size = [], 0
+    for batch in batches:
+        for part, texts in T.text_slices(batch):
+            words = T.Words(texts)
+            first, hashes = seed_words(words)
+            doc = words.doc[first]
+            held.append((hashes, part.column("id").to_numpy()[doc], first - words.first[doc]))
+            size += len(first)
+            if size > TASK_SEEDS:
+                yield rows(held)
+                held, size = [], 0
+    if size:
+        yield rows(held)
+
+
 def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Match each seed with the row before its document's rows, in a stream sorted by seed and document."""
+    """Match each seed with one of an earlier document, in a stream sorted by seed and document."""
     held, skip = [np.zeros(0, np.int64)] * 3, 0
 
     def links(seed, doc, pos, start: int, stop: int) -> Iterator[pa.RecordBatch]:
-        begins = np.flatnonzero(np.concatenate(
-            ([True], (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]))))
-        before = np.repeat(begins - 1, np.diff(np.append(begins, len(seed))))
+        source = _source_rows(seed, doc)
         at = np.arange(start, stop)
-        at = at[before[at] >= 0]
-        at = at[seed[before[at]] == seed[at]]
+        at = at[source[at] >= 0]
         if len(at):
-            yield _columns(["doc", "pos", "ref", "ref_pos"], doc[at], pos[at], doc[before[at]], pos[before[at]])
+            yield _columns(_LINK[1:], doc[at], pos[at], doc[source[at]], pos[source[at]])
 
     for batch in batches:
+        matched = pc.is_valid(batch.column("ref"))
+        yield batch.filter(matched).select(_LINK[1:])
+        batch = batch.filter(pc.invert(matched)).select(_LINK[:3])
         seed, doc, pos = (np.concatenate((h, c.to_numpy())) for h, c in zip(held, batch.columns))
         if not len(seed):
             continue
@@ -252,16 +300,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
     least = max(SEED_WORDS + 1, min_words // 2 - MARGIN // 2)
     given = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
-    def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, texts in T.text_slices(batch):
-                words = T.Words(texts)
-                first, hashes = seed_words(words)
-                doc = words.doc[first]
-                yield _columns(["seed", "doc", "pos"], hashes.view(np.int64),
-                               rows.column("id").to_numpy()[doc], first - words.first[doc])
-
-    seeds = given.mapInArrow(find_seeds, "seed long, doc long, pos long")
+    seeds = given.mapInArrow(_find_seeds, "seed long, doc long, pos long, ref long, ref_pos long")
     matches = (seeds.repartition("seed").sortWithinPartitions("seed", "doc", "pos")
                .mapInArrow(_link, "doc long, pos long, ref long, ref_pos long"))
     chains = (matches.select("doc", "ref", (F.col("pos") - F.col("ref_pos")).alias("diagonal"), "pos")
@@ -273,7 +312,8 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
         "span", F.lit(0).alias("side"), "start", "stop").alias("x")).union(
         chains.select(F.col("ref").alias("id"), F.struct(
             "span", F.lit(1).alias("side"), F.col("ref_start").alias("start"), F.col("ref_stop").alias("stop"))))
-    aligned = (given.join(wanted.groupBy("id").agg(F.collect_list("x").alias("spans")), "id")
+    spans = stored(wanted.groupBy("id").agg(F.collect_list("x").alias("spans")), "passage-spans")
+    aligned = (given.join(broadcast_bounded(spans), "id")
                .mapInArrow(_fetch("id", "text"), "span long, side int, before int, after int, words binary")
                .repartition("span").sortWithinPartitions("span", "side")
                .mapInArrow(_align(similarity), "span long, left int, right int, similarity double"))
@@ -299,9 +339,9 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similari
     Documents of which no word is left are dropped; the others keep all their
     columns, and texts without such passages stay as they are.
     """
-    cuts = (shared_passages(docs, min_words, similarity, text, key)
-            .select(key, F.struct("passage_start", "passage_end").alias("cut"))
-            .groupBy(key).agg(F.collect_set("cut").alias("_cuts")))
+    cuts = stored(shared_passages(docs, min_words, similarity, text, key)
+                  .select(key, F.struct("passage_start", "passage_end").alias("cut"))
+                  .groupBy(key).agg(F.collect_set("cut").alias("_cuts")), "passage-cuts")
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -327,5 +367,5 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similari
                     rows = rows.set_column(rows.schema.get_field_index(text), text, pa.array(changed, pa.string()))
                 yield rows.select(names).filter(pa.array(keep))
 
-    marked = docs.join(cuts, key, "left").select(*[docs[f"`{c}`"] for c in names], "_cuts")
+    marked = docs.join(broadcast_bounded(cuts), key, "left").select(*[docs[f"`{c}`"] for c in names], "_cuts")
     return marked.mapInArrow(cut, docs.schema)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fareline.llm import text as T
 from fareline.llm.components import component_roots
-from fareline.llm.tables import stored, with_ids
+from fareline.llm.tables import stored, without_ids
 
 SEED = 42
 EQUAL_BLOCKS = 3
@@ -235,7 +235,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int =
                          text: str = "text", key: str = "doc_id") -> DataFrame:
     """The documents that stand for their group (the smallest key), with all columns of ``docs``.
 
-    Rows that share a key are kept or dropped together; rows without a key go.
+    Rows that share a key are kept or dropped together; rows without a key stay.
     """
     groups = near_duplicate_groups(docs, shingle, max_distance, text, key)
-    return with_ids(docs, groups.where(F.col(key) == F.col("component_id")).select(key), key)
+    return without_ids(docs, stored(groups.where(F.col(key) != F.col("component_id")).select(key).distinct(),
+                                    "near-duplicates"), key)

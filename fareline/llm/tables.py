@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from fareline.functions.joins import broadcast_bounded
 from fareline.session import scratch_path
 
 
@@ -19,7 +19,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose key is in ``ids``, with the columns of ``docs``."""
-    return docs.join(ids.select(F.col(ids.columns[0]).alias(key)), key, "left_semi") \
-        .select(*[docs[f"`{c}`"] for c in docs.columns])
+def without_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose key is not in the stored table ``ids``, with the columns of ``docs``.
+
+    A short list is broadcast, so the texts stay where they are.
+    """
+    return docs.join(broadcast_bounded(ids), key, "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])
