@@ -3,26 +3,15 @@
 Spark's ``percentile`` keeps every distinct value of a group in one in-memory
 map on the task that merges the group.  That is fine for money amounts (a
 bounded set of cent values) but not for a continuous measure such as the tip
-ratio of a hot zone.  ``exact_median`` computes the same value with a
-bounded amount of data per task:
-
-1. count each distinct (group, value) pair (partial aggregation);
-2. per group, cut the distinct values into ``chunks`` ranges at approximate
-   quantile points (a mergeable sketch per group), stored as a small table so
-   every later step sees the same cut points;
-3. count values per (group, chunk) and turn those counts into chunk offsets
-   with a running sum over at most ``chunks`` rows per group;
-4. inside each (group, chunk), a running sum over the value-ordered pairs
-   gives every distinct value its range of ranks [start, end];
-5. the rows whose ranges hold the two middle ranks give the median.
-
-A task holds one chunk of one group's distinct values (spilling if needed),
-so even a group with a third of all rows is spread over ``chunks`` tasks.
-
-When the (group, value) table shows that no group has more than
-``max_inline_values`` distinct values, the chunking is skipped: one
-``percentile(value, 0.5, count)`` aggregate over that table gives the same
-median with per-group state bounded by the checked number of values.
+ratio of a hot zone.  The median is computed here from ranges of values:
+
+1. rows are reduced to (group, value) counts with partial aggregation;
+2. these are range-partitioned by group and value and stored, so a large group
+   is spread over as many ranges as its share of the data asks for;
+3. a running sum over one count per group and range tells which range holds
+   the middle ranks of each group;
+4. only these ranges are sorted, and a running sum inside them finds the
+   middle values.
 """
 
 from __future__ import annotations
@@ -34,10 +23,7 @@ from pyspark.sql import functions as F
 
 from fareline.session import checkpoint_root
 
-DEFAULT_CHUNKS = 64
-SKETCH_ACCURACY = 10_000
-# Groups with at most this many distinct values are merged in one task.
-MAX_INLINE_VALUES = 1_000_000
+RANGE = "_range"
 
 
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -48,51 +34,51 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
     return left.join(renamed, cond).drop(*[f"_r_{i}" for i in range(len(keys))])
 
 
+def value_ranges(counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Store (group, value, ...) rows in ranges of group and value, numbered in ``_range``.
+
+    The stored copy fixes which range holds which rows for every later step.
+    """
+    checkpoint_root(counted.sparkSession)
+    return (counted.repartitionByRange(*keys, value)
+            .withColumn(RANGE, F.spark_partition_id()).checkpoint(eager=True))
+
+
+def median_of_ranges(ranges: DataFrame, keys: Sequence[str], value: str, count: str,
+                     name: str = "median") -> DataFrame:
+    """Exact median per group of a table from :func:`value_ranges`; ``count`` holds row counts.
+
+    For an even number of rows the median is the mean of the two middle values,
+    computed as ``lo + 0.5 * (hi - lo)``.  Groups without a non-null value are absent.
+    """
+    keys = list(keys)
+    rows = ranges.where(F.col(value).isNotNull()).select(
+        *keys, RANGE, F.col(value).alias("_v"), F.col(count).alias("_c"))
+    group = Window.partitionBy(*keys)
+    total = F.sum("_n").over(group)
+    middle = (rows.groupBy(*keys, RANGE).agg(F.sum("_c").alias("_n"))
+              .select(*keys, RANGE, "_n",
+                      (F.sum("_n").over(group.orderBy(RANGE)) - F.col("_n")).alias("_before"),
+                      F.floor((total + 1) / 2).alias("_lo"), (F.floor(total / 2) + 1).alias("_hi"))
+              .where("_before < _hi AND _before + _n >= _lo").drop("_n"))
+    upto = Window.partitionBy(*keys, RANGE).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (_join_on_keys(rows, middle, [*keys, RANGE])
+              .withColumn("_end", F.col("_before") + F.sum("_c").over(upto))
+              .withColumn("_start", F.col("_end") - F.col("_c") + 1))
+    low, high = (F.max(F.when(F.col(rank).between(F.col("_start"), F.col("_end")), F.col("_v")))
+                 for rank in ("_lo", "_hi"))
+    return (ranked.groupBy(*keys).agg(low.alias("_low"), high.alias("_high"))
+            .select(*keys, (F.col("_low") + F.lit(0.5) * (F.col("_high") - F.col("_low"))).alias(name)))
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median",
-                 chunks: int = DEFAULT_CHUNKS, accuracy: int = SKETCH_ACCURACY,
-                 weight: str | None = None,
-                 max_inline_values: int = MAX_INLINE_VALUES) -> DataFrame:
+                 weight: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group of ``keys`` (nulls skipped).
 
-    ``weight`` names a column of row counts when ``df`` is already reduced to
-    (group, value, count) rows.  For an even count the median is the mean of
-    the two middle values, computed as ``lo + 0.5 * (hi - lo)`` like Spark's
-    ``percentile``.  Groups without a non-null value are absent.  The small
-    per-group tables are joined without hints: adaptive execution broadcasts
-    them when their measured size allows.
+    ``weight`` names a column that tells how many rows each row stands for.
     """
-    keys = list(keys)
-    checkpoint_root(df.sparkSession)
-    values = df.select(*keys, F.col(value).alias("_v"),
+    counted = (df.where(F.col(value).isNotNull())
+               .select(*keys, F.col(value).alias("_v"),
                        (F.col(weight) if weight else F.lit(1)).cast("long").alias("_c"))
-    pairs = (values.where(F.col("_v").isNotNull())
-             .groupBy(*keys, "_v").agg(F.sum("_c").alias("_c"))
-             .checkpoint(eager=True))
-    widest = pairs.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if widest <= max_inline_values:
-        return pairs.groupBy(*keys).agg(F.percentile("_v", 0.5, F.col("_c")).alias(name))
-    cut_points = [i / chunks for i in range(1, chunks)]
-    # One row per group, materialised so every use below sees the same cuts.
-    cuts = (pairs.groupBy(*keys)
-            .agg(F.percentile_approx("_v", cut_points, accuracy).alias("_cuts"),
-                 F.sum("_c").alias("_m"))
-            .checkpoint(eager=True))
-    chunked = (_join_on_keys(pairs, cuts, keys)
-               .withColumn("_k", F.size(F.filter("_cuts", lambda s: s < F.col("_v"))))
-               .drop("_cuts"))
-    per_chunk = chunked.groupBy(*keys, "_k").agg(F.sum("_c").alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(*keys, "_k", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    upto = Window.partitionBy(*keys, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (_join_on_keys(chunked, offsets, [*keys, "_k"])
-              .withColumn("_end", F.col("_off") + F.sum("_c").over(upto))
-              .withColumn("_start", F.col("_end") - F.col("_c") + 1))
-    lo_rank = F.floor((F.col("_m") + 1) / 2)
-    hi_rank = F.floor(F.col("_m") / 2) + 1
-    holds_lo = (F.col("_start") <= lo_rank) & (lo_rank <= F.col("_end"))
-    holds_hi = (F.col("_start") <= hi_rank) & (hi_rank <= F.col("_end"))
-    middle = (ranked.where(holds_lo | holds_hi)
-              .groupBy(*keys)
-              .agg(F.max(F.when(holds_lo, F.col("_v"))).alias("_lo"),
-                   F.max(F.when(holds_hi, F.col("_v"))).alias("_hi")))
-    return middle.select(*keys, (F.col("_lo") + F.lit(0.5) * (F.col("_hi") - F.col("_lo"))).alias(name))
+               .groupBy(*keys, "_v").agg(F.sum("_c").alias("_c")))
+    return median_of_ranges(value_ranges(counted, keys, "_v"), keys, "_v", "_c", name)

@@ -5,8 +5,8 @@ task (map-side combine) and shuffles only one partial row per group and task,
 so the hot airport zone does not concentrate raw rows in one task.  The exact
 median of tip amounts (``percentile``) keeps a map of distinct values per
 group; amounts are cents with a bounded number of distinct values, so that map
-stays small.  The tip ratio is continuous: its median is computed with
-``exact_median``, which spreads every group over bounded chunks.
+stays small.  The tip ratio is continuous: its median is computed from ranges
+of values, over which a large group is spread (:mod:`fareline.operators.quantiles`).
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from fareline.functions.columns import is_tipped, tip_ratio
 from fareline.operators.cleaning import PICKUP, filter_card_payments
-from fareline.operators.quantiles import exact_median
+from fareline.operators.quantiles import median_of_ranges, value_ranges
 from fareline.schemas import MIN_ZONE_TRIPS
-from fareline.session import checkpoint_root
 
 # Relative rank error of the approximate median: 1 / accuracy of the sketch.
 APPROX_MEDIAN_ACCURACY = 10_000
@@ -73,7 +72,7 @@ def tip_stats(card_trips: DataFrame, keys: Sequence[Column | str], measure: str
     Spark's one-pass ``percentile`` (per-group state = the group's distinct
     values; right for cent amounts) or ``distributed``: rows are first reduced
     to (group, value) counts, stored once in the checkpoint folder, and both
-    the plain measures and ``exact_median`` are derived from them.
+    the plain measures and the median are derived from them.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     base = card_trips.select(*key_cols, F.col(measure).alias("_measure"),
@@ -86,17 +85,17 @@ def tip_stats(card_trips: DataFrame, keys: Sequence[Column | str], measure: str
             F.count(F.lit(1)).alias("n_trips"),
             F.sum(is_tipped("_tip")).cast("long").alias("n_tipped"))
     else:
-        checkpoint_root(card_trips.sparkSession)
-        pairs = (base.groupBy(*names, "_measure")
-                 .agg(F.count(F.lit(1)).alias("_c"), F.sum(is_tipped("_tip")).alias("_t"))
-                 .checkpoint(eager=True))
+        pairs = value_ranges(
+            base.groupBy(*names, "_measure")
+            .agg(F.count(F.lit(1)).alias("_c"), F.sum(is_tipped("_tip")).alias("_t")),
+            names, "_measure")
         present = F.col("_measure").isNotNull()
         stats = pairs.groupBy(*names).agg(
             F.try_divide(F.sum(F.col("_measure") * F.col("_c")),
                          F.sum(F.when(present, F.col("_c")))).alias(avg_name),
             F.sum("_c").cast("long").alias("n_trips"),
             F.sum("_t").cast("long").alias("n_tipped"))
-        med = exact_median(pairs, names, "_measure", median_name, weight="_c")
+        med = median_of_ranges(pairs, names, "_measure", "_c", median_name)
         med = med.select(*[F.col(n).alias(f"_mk_{i}") for i, n in enumerate(names)], median_name)
         cond = [stats[n].eqNullSafe(med[f"_mk_{i}"]) for i, n in enumerate(names)]
         stats = stats.join(med, cond, "left").drop(*[f"_mk_{i}" for i in range(len(names))])

@@ -40,3 +40,13 @@ def test_job_matches_sql_at_small_scale(spark, data_root, name):
     got = rows_of_spark(job(name)(spark, d))
     want = rows_of_duck(duck(d), SQL_EQUIVALENTS[name])
     assert same_rows(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("name", ["tips_by_pickup_zone", "tips_by_dropoff_zone", "tips_by_route",
+                                  "tip_ratio_by_pickup_zone"])
+def test_reports_with_a_low_threshold_match_sql(spark, odd_dir, odd_duck, name):
+    # Few groups of the small tables have the usual number of trips.
+    want = rows_of_duck(odd_duck, SQL_EQUIVALENTS[name].replace(">= 1000", ">= 5"))
+    got = rows_of_spark(job(name)(spark, odd_dir, min_trips=5))
+    assert len(want) > 10
+    assert same_rows(got, want), diff(got, want)
