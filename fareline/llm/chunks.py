@@ -53,11 +53,15 @@ def ragged(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
 
 
 class ChunkIds:
-    """Token ids of chunks, each encoded once and remembered up to ``capacity`` chunks."""
+    """Token ids of chunks, each encoded once and remembered up to ``capacity`` chunks.
+
+    ``token_bytes`` holds the number of bytes of each token, if these add up to
+    the bytes of a text.  New chunks are then encoded together as one text.
+    """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]],
-                 capacity: int = 1_000_000):
-        self.encode, self.capacity = encode, capacity
+                 capacity: int = 1_000_000, token_bytes: np.ndarray | None = None):
+        self.encode, self.capacity, self.token_bytes = encode, capacity, token_bytes
         self._clear()
 
     def _clear(self) -> None:
@@ -65,12 +69,29 @@ class ChunkIds:
         self.ids = [np.zeros(0, np.uint32)]
         self.sizes = [np.zeros(0, np.int64)]
 
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.encode(words)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((t for ids in found for t in ids), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode chunks from inside of texts as one text, and cut its ids where the chunks end."""
+        ids = np.array(self.encode(["".join(words)])[0], np.uint32)
+        reached = np.cumsum(self.token_bytes[ids])
+        ends = np.cumsum(np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))
+        last = np.searchsorted(reached, ends)
+        if last[-1] >= len(ids) or (reached[last] != ends).any():
+            return self._encode_each(words)
+        return ids, np.diff(last, prepend=-1)
+
     def _learn(self, words: list[str]) -> None:
-        for i in range(0, len(words), 5000):
-            part = words[i:i + 5000]
-            found = self.encode(part)
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter((t for ids in found for t in ids), np.uint32, int(sizes.sum()))
+        inner = []
+        if self.token_bytes is not None:
+            inner = [w for w in words if w.startswith(" ") and not w[-1].isspace()]
+            words = [w for w in words if not w.startswith(" ") or w[-1].isspace()]
+        for encode, part in [(self._encode_joined, inner[i:i + 1000]) for i in range(0, len(inner), 1000)] + \
+                [(self._encode_each, words[i:i + 5000]) for i in range(0, len(words), 5000)]:
+            flat, sizes = encode(part)
             self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
             self.ids.append(flat)
             self.sizes.append(sizes)
@@ -109,12 +130,21 @@ def json_encoder(path: str) -> ChunkIds:
     if path not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         model = Tokenizer.from_file(path)
         model.no_truncation()
         model.no_padding()
+        sizes = None
+        if model.normalizer is None and isinstance(model.pre_tokenizer, ByteLevel):
+            # Such vocabularies write each byte as one character.
+            tokens = model.get_vocab()
+            sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+            sizes[list(tokens.values())] = [len(t) for t in tokens]
+            for i, token in model.get_added_tokens_decoder().items():
+                sizes[i] = len(token.content.encode())
         _encoders[path] = ChunkIds(lambda words: [
-            x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)])
+            x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)], token_bytes=sizes)
     return _encoders[path]
 
 
