@@ -4,8 +4,8 @@
     python -m fareline --list
 
 JOB is any job of ``fareline.plans`` (``jobs``, ``producer``, ``live``) that
-takes ``(spark, data_dir)``.  The result is written to ``--out`` (replacing
-it) or its first ``--show`` rows are printed.
+takes ``(spark, data_dir)``.  The result is written to the new folder ``--out``
+or its first ``--show`` rows are printed.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m fareline", description=__doc__.split("\n")[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")
-    parser.add_argument("--out", help="write the result here (replacing it)")
+    parser.add_argument("--out", help="write the result to this new folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"fareline {args.job}").getOrCreate()
     result = registry[args.job](spark, args.data_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.out)

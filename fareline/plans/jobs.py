@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fareline.operators import cleaning, features, model, reports, zones
 from fareline.schemas import ML_COLUMNS, OUTSIDE_CITY_ZONE, UNKNOWN_ZONE
 from fareline.session import scratch_path, table_path, use_utc
-from fareline.sources.tables import write_table
+from fareline.sources.tables import publish_table, write_table
 from fareline.sources.trips import read_yellow_trips
 from fareline.sources.zones import read_zone_lookup
 
@@ -113,9 +113,15 @@ def located_trips(spark: SparkSession, data_dir: str) -> DataFrame:
                                    zone_labels(spark, data_dir))
 
 
-def store_located_trips(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the located table to ``out_path`` (replacing it) and read it back."""
+def store_located_trips(spark: SparkSession, data_dir: str, out_path: str,
+                        name: str | None = None) -> DataFrame:
+    """Write the located table to the new folder ``out_path`` and read it back.
+
+    ``name`` then stands for it in the catalog, in place of the run before.
+    """
     write_table(located_trips(spark, data_dir), out_path)
+    if name:
+        publish_table(spark, name, out_path)
     return spark.read.parquet(out_path)
 
 
@@ -216,9 +222,15 @@ def tip_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                  excluded_zones=(OUTSIDE_CITY_ZONE,), keep=(ROW_ID,))
 
 
-def store_tip_features(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Write the model table to ``out_path`` (replacing it) and read it back."""
+def store_tip_features(spark: SparkSession, data_dir: str, out_path: str,
+                       name: str | None = None) -> DataFrame:
+    """Write the model table to the new folder ``out_path`` and read it back.
+
+    ``name`` then stands for it in the catalog, in place of the run before.
+    """
     write_table(tip_feature_rows(spark, data_dir).select(*ML_COLUMNS), out_path)
+    if name:
+        publish_table(spark, name, out_path)
     return spark.read.parquet(out_path)
 
 
@@ -271,7 +283,7 @@ def _fit_all(spark: SparkSession, data_dir: str, job: str):
     base = scratch_path(spark, job)
     table = _model_table(spark, data_dir, base)
     fitted = model.fit(table)
-    fitted.write().overwrite().save(f"{base}/model")
+    fitted.save(f"{base}/model")
     return table, fitted
 
 
@@ -304,7 +316,7 @@ def run_training(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
     write_table(tip_train_test_split(spark, data_dir), f"{base}/tip_features")
     tagged = spark.read.parquet(f"{base}/tip_features")
     fitted = model.fit(tagged.where(F.col("split") == "train").drop("split"))
-    fitted.write().overwrite().save(f"{base}/model")
+    fitted.save(f"{base}/model")
     scored = model.score_held_out(fitted, tagged, ML_COLUMNS)
     write_table(scored, f"{base}/scored")
     stored = spark.read.parquet(f"{base}/scored")

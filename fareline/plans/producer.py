@@ -65,7 +65,8 @@ def publish_events(spark: SparkSession, data_dir: str, topic: str, staging: str,
     seconds after ``cutoff`` (a count fixed by the parameters, not the data).
     Returns the messages as sent, with their slice.  Rerunning with the same
     ``staging`` folder after a failure resumes the replay: a completed stage
-    is reused and only slices not yet sent go out.
+    is reused and only slices not yet sent go out.  If the stage itself broke off,
+    give a new folder.
     """
     use_utc(spark)
     if not path_exists(spark, f"{staging}/_SUCCESS"):
@@ -75,7 +76,7 @@ def publish_events(spark: SparkSession, data_dir: str, topic: str, staging: str,
         # Range-partition by (slice, time): each half-minute slice lands in one
         # or two files, while the large backfill slice is still split across tasks.
         (staged.repartitionByRange("_slice", "event_time")
-         .write.mode("overwrite").partitionBy("_slice").parquet(staging))
+         .write.partitionBy("_slice").parquet(staging))
     n_slices = 1 + -(-(24 * 3600 - cutoff) // width)
     publish_in_order(spark, staging, "slice", range(n_slices), topic)
     sent = spark.read.parquet(staging if topic.startswith("kafka://") else topic)

@@ -1,4 +1,4 @@
-"""Derived-table writers and the catalog registration of stored tables."""
+"""Writing derived tables, and names by which other jobs find the newest one."""
 
 from __future__ import annotations
 
@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write ``df`` as a new Parquet table; it is an error if ``path`` exists already."""
+    df.write.parquet(path, partitionBy=partition_by)
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema=None,
-                   partitioned: bool = False) -> None:
-    """Make the Parquet table at ``path`` queryable by ``name`` in the catalog."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
+def publish_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let ``name`` in the catalog stand for the Parquet table at ``path``.
+
+    The name is a view, so the next run replaces what readers see in one step,
+    and queries that still read the table before it are not disturbed: its files
+    stay.  A table of that name is never replaced but gives an error.
+    """
+    source = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{source}`")

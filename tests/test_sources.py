@@ -2,10 +2,13 @@ import os
 import shutil
 from collections import Counter
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fareline.schemas import YELLOW_TRIP_COLUMNS
 from fareline.session import scratch_path
+from fareline.sources.tables import publish_table, write_table
 from fareline.sources.trips import read_yellow_trips
 from fareline.sources.zones import read_zone_lookup
 
@@ -52,3 +55,15 @@ def test_zone_lookup_reads_csv_text_with_header(spark, odd_dir):
         # CSV cannot tell an empty field from a missing one; both read as null.
         return Counter(tuple(None if v in (None, "") else v for v in r) for r in df.collect())
     assert norm(csv) == norm(parquet)
+
+
+def test_a_second_run_replaces_what_the_name_stands_for(spark):
+    base, name = scratch_path(spark, "test_publish"), "table_of_this_test"
+    for i in (1, 2):
+        write_table(spark.range(i), f"{base}/{i}")
+        publish_table(spark, name, f"{base}/{i}")
+        assert spark.table(name).count() == i
+    assert spark.read.parquet(f"{base}/1").count() == 1
+    with pytest.raises(AnalysisException):
+        write_table(spark.range(3), f"{base}/2")
+    spark.sql(f"DROP VIEW {name}")
