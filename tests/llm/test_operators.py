@@ -286,3 +286,21 @@ def test_url_lists_hold_as_of_the_fetch(spark):
     free = (False, [], None)
     assert got == {1: (True, ["spam"], "bad.example"), 2: free, 3: (True, ["adult", "spam"], "x.bad.example"),
                    4: free, 5: free, 6: free, 7: free}
+
+
+def test_chunks_encoded_together_give_the_ids_of_whole_texts():
+    import os
+
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from fareline.llm.chunks import json_encoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up texts with unusual white space, special strings and other scripts.
+    texts = ["", " ", "  a", "a ", "a  b", " x y", "x　 y", "<|endoftext|> a <|endoftext|>b", "é è 日本 語\n \n x",
+             "it's  'll do", "\x1c a\x1f b", "a" * 3000 + " b", "\u0085 a b", "x  y z "]
+    ids, sizes = json_encoder(path).texts(pa.array(texts, pa.large_string()))
+    want = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert sizes.tolist() == [len(x) for x in want]
+    assert ids.tolist() == [i for x in want for i in x]
