@@ -23,18 +23,21 @@ ORDER = 3
 BACKOFF = 0.4
 # Longer n-grams that occur only once in the corpus are not evidence for themselves.
 MIN_COUNT = 2
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def _pack_hashes(sorted_hashes: np.ndarray) -> np.ndarray:
-    """Differences of sorted hashes, byte planes apart, which compress well."""
-    steps = np.diff(sorted_hashes, prepend=np.uint64(0))
-    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).reshape(-1)
+    """Sorted hashes as differences."""
+    return B.byte_planes(np.diff(sorted_hashes, prepend=np.uint64(0)))
 
 
 def _unpack_hashes(planes: np.ndarray) -> np.ndarray:
-    steps = np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).reshape(-1)
-    return np.cumsum(steps, dtype=np.uint64)
+    return np.cumsum(B.from_planes(planes, np.uint64), dtype=np.uint64)
+
+
+def _counts(packed: pa.RecordBatch, n: int, dtype: type) -> np.ndarray:
+    """The counts of the n-grams of the ``n``-th length, as a question or an answer holds them."""
+    return B.from_planes(packed.column("counts")[n].values.to_numpy(), dtype)
 
 
 def _grams(words: T.Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -70,23 +73,24 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
             distinct, counts = np.unique(grams, return_counts=True)
             cuts = [0, *np.searchsorted(distinct, bounds), len(distinct)]
             for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                asked[part].append((_pack_hashes(distinct[a:b]), counts[a:b].astype(np.uint32)))
+                asked[part].append((_pack_hashes(distinct[a:b]), B.byte_planes(counts[a:b].astype(np.uint32))))
         return [B.pack_columns(hashes=pa.array([h for h, _ in x], pa.large_list(pa.uint8())),
-                               counts=pa.array([c for _, c in x], pa.large_list(pa.uint32()))) for x in asked]
+                               counts=pa.array([c for _, c in x], pa.large_list(pa.uint8()))) for x in asked]
 
     def answer(asked: list[pa.RecordBatch]) -> list[bytes]:
         out = [[] for _ in asked]
         for n in range(order):
             hashes = [_unpack_hashes(x.column("hashes")[n].values.to_numpy()) for x in asked]
-            counts = np.concatenate([x.column("counts")[n].values.to_numpy() for x in asked])
+            counts = np.concatenate([_counts(x, n, np.uint32) for x in asked])
             every = np.concatenate(hashes)
             rank = np.argsort(every)
-            first = np.flatnonzero(np.diff(every[rank], prepend=~every[rank][:1]))
-            table = every[rank][first]
+            every = every[rank]
+            first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)])
+            table = every[first]
             sums = np.add.reduceat(counts[rank].astype(np.int64), first) if len(first) else counts
             for mine, found in zip(hashes, out):
-                found.append(sums[np.searchsorted(table, mine)])
-        return [B.pack_columns(counts=pa.array(x, pa.large_list(pa.int64()))) for x in out]
+                found.append(B.byte_planes(sums[np.searchsorted(table, mine)].astype(np.int64)))
+        return [B.pack_columns(counts=pa.array(x, pa.large_list(pa.uint8()))) for x in out]
 
     def finish(block: pa.RecordBatch, answers: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = T.Words(block.column("text"))
@@ -95,7 +99,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
         score, open_ = np.zeros(size), np.ones(size, bool)
         counts = []
         for n, (at, grams) in enumerate(_grams(words, order)):
-            found = np.concatenate([x.column("counts")[n].values.to_numpy() for x in answers] or [np.zeros(0)])
+            found = np.concatenate([_counts(x, n, np.int64) for x in answers] or [np.zeros(0)])
             counts.append(np.zeros(size))
             counts[n][at] = found[np.unique(grams, return_inverse=True)[1]]
         for n in range(order, 0, -1):

@@ -21,11 +21,21 @@ from fareline.llm import text as T
 from fareline.session import scratch_path
 
 
-def pack_columns(**columns) -> bytes:
-    """Arrays of equal length as one compressed value."""
+def byte_planes(values: np.ndarray) -> np.ndarray:
+    """The first byte of every number, then every second byte, and so on, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).reshape(-1)
+
+
+def from_planes(planes: np.ndarray, dtype: type) -> np.ndarray:
+    """The numbers that :func:`byte_planes` took apart."""
+    return np.ascontiguousarray(planes.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).reshape(-1)
+
+
+def pack_columns(level: int = 3, /, **columns) -> bytes:
+    """Arrays of equal length as one value, compressed at ``level``."""
     batch = pa.RecordBatch.from_pydict(columns)
     sink = pa.BufferOutputStream()
-    codec = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
+    codec = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=level))
     with pa.ipc.new_stream(sink, batch.schema, options=codec) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
@@ -45,7 +55,7 @@ def text_blocks(docs: DataFrame, block_bytes: int, text: str = "text", key: str
 
         def flush() -> pa.RecordBatch:
             rows = pa.concat_tables(held).combine_chunks()
-            value = pack_columns(key=rows["key"].chunk(0), text=rows["text"].chunk(0))
+            value = pack_columns(6, key=rows["key"].chunk(0), text=rows["text"].chunk(0))
             return pa.RecordBatch.from_pydict({"block": pa.array([block]), "texts": pa.array([value], pa.binary())})
 
         for batch in batches:
