@@ -35,9 +35,12 @@ def _unpack_hashes(planes: np.ndarray) -> np.ndarray:
     return np.cumsum(B.from_planes(planes, np.uint64), dtype=np.uint64)
 
 
-def _counts(packed: pa.RecordBatch, n: int, dtype: type) -> np.ndarray:
-    """The counts of the n-grams of the ``n``-th length, as a question or an answer holds them."""
-    return B.from_planes(packed.column("counts")[n].values.to_numpy(), dtype)
+def _pack(**planes: np.ndarray) -> bytes:
+    return B.pack_columns(**{name: pa.array([x], pa.large_list(pa.uint8())) for name, x in planes.items()})
+
+
+def _counts(packed: pa.RecordBatch, dtype: type) -> np.ndarray:
+    return B.from_planes(packed.column("counts")[0].values.to_numpy(), dtype)
 
 
 def _grams(words: T.Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -67,30 +70,28 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
 
     total = blocks.select("texts").mapInArrow(count_words, "n long").agg(F.sum("n")).first()[0] or 0
 
+    # Each n-gram length has its own ``parts`` parts, so a task holds one length at a time.
     def question(block: pa.RecordBatch) -> list[bytes | None]:
-        asked = [[] for _ in range(parts)]
+        asked = []
         for _, grams in _grams(T.Words(block.column("text")), order):
             distinct, counts = np.unique(grams, return_counts=True)
             cuts = [0, *np.searchsorted(distinct, bounds), len(distinct)]
-            for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                asked[part].append((_pack_hashes(distinct[a:b]), B.byte_planes(counts[a:b].astype(np.uint32))))
-        return [B.pack_columns(hashes=pa.array([h for h, _ in x], pa.large_list(pa.uint8())),
-                               counts=pa.array([c for _, c in x], pa.large_list(pa.uint8()))) for x in asked]
+            asked += [_pack(hashes=_pack_hashes(distinct[a:b]), counts=B.byte_planes(counts[a:b].astype(np.uint32)))
+                      for a, b in zip(cuts, cuts[1:])]
+        return asked
 
     def answer(asked: list[pa.RecordBatch]) -> list[bytes]:
-        out = [[] for _ in asked]
-        for n in range(order):
-            hashes = [_unpack_hashes(x.column("hashes")[n].values.to_numpy()) for x in asked]
-            counts = np.concatenate([_counts(x, n, np.uint32) for x in asked])
-            every = np.concatenate(hashes)
-            rank = np.argsort(every)
-            every = every[rank]
-            first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)])
-            table = every[first]
-            sums = np.add.reduceat(counts[rank].astype(np.int64), first) if len(first) else counts
-            for mine, found in zip(hashes, out):
-                found.append(B.byte_planes(sums[np.searchsorted(table, mine)].astype(np.int64)))
-        return [B.pack_columns(counts=pa.array(x, pa.large_list(pa.uint8()))) for x in out]
+        hashes = [_unpack_hashes(x.column("hashes")[0].values.to_numpy()) for x in asked]
+        ends, hashes = np.cumsum([len(x) for x in hashes]), np.concatenate(hashes)
+        rank = np.argsort(hashes)
+        hashes = hashes[rank]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+        found = np.zeros(len(hashes), np.int64)
+        if len(found):
+            counts = np.concatenate([_counts(x, np.uint32) for x in asked])[rank]
+            sums = np.add.reduceat(counts, first, dtype=np.int64)
+            found[rank] = np.repeat(sums, np.diff(first, append=len(found)))
+        return [_pack(counts=B.byte_planes(x)) for x in np.split(found, ends[:-1])]
 
     def finish(block: pa.RecordBatch, answers: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = T.Words(block.column("text"))
@@ -99,7 +100,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
         score, open_ = np.zeros(size), np.ones(size, bool)
         counts = []
         for n, (at, grams) in enumerate(_grams(words, order)):
-            found = np.concatenate([_counts(x, n, np.int64) for x in answers] or [np.zeros(0)])
+            found = np.concatenate([_counts(x, np.int64) for x in answers[n * parts:(n + 1) * parts]])
             counts.append(np.zeros(size))
             counts[n][at] = found[np.unique(grams, return_inverse=True)[1]]
         for n in range(order, 0, -1):
