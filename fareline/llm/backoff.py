@@ -43,11 +43,20 @@ def _counts(packed: pa.RecordBatch, dtype: type) -> np.ndarray:
     return B.from_planes(packed.column("counts")[0].values.to_numpy(), dtype)
 
 
-def _grams(words: T.Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each word, number of words of each text), a slice of the block at a time."""
+    hashes, n_words = [], []
+    for _, texts in T.text_slices(block):
+        words = T.Words(texts)
+        hashes.append(words.hashes())
+        n_words.append(np.diff(words.first))
+    return np.concatenate(hashes), np.concatenate(n_words)
+
+
+def _grams(hashes: np.ndarray, doc: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length up to ``order``: (first word, hash) of the n-grams inside one text."""
-    hashes = words.hashes()
     for n in range(1, order + 1):
-        at = np.flatnonzero(T.within(words.doc, n))
+        at = np.flatnonzero(T.within(doc, n))
         yield at, T.ngram_hashes(hashes, n)[at]
 
 
@@ -72,8 +81,8 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
 
     # Each n-gram length has its own ``parts`` parts, so a task holds one length at a time.
     def question(block: pa.RecordBatch) -> list[bytes | None]:
-        asked = []
-        for _, grams in _grams(T.Words(block.column("text")), order):
+        asked, (hashes, n_words) = [], _words(block)
+        for _, grams in _grams(hashes, np.repeat(np.arange(len(n_words)), n_words), order):
             distinct, counts = np.unique(grams, return_counts=True)
             cuts = [0, *np.searchsorted(distinct, bounds), len(distinct)]
             asked += [_pack(hashes=_pack_hashes(distinct[a:b]), counts=B.byte_planes(counts[a:b].astype(np.uint32)))
@@ -94,12 +103,12 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
         return [_pack(counts=B.byte_planes(x)) for x in np.split(found, ends[:-1])]
 
     def finish(block: pa.RecordBatch, answers: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = T.Words(block.column("text"))
-        size = len(words.doc)
-        place = np.arange(size) - words.first[words.doc]
+        hashes, n_words = _words(block)
+        size, doc = len(hashes), np.repeat(np.arange(len(n_words)), n_words)
+        place = np.arange(size) - (np.cumsum(n_words) - n_words)[doc]
         score, open_ = np.zeros(size), np.ones(size, bool)
         counts = []
-        for n, (at, grams) in enumerate(_grams(words, order)):
+        for n, (at, grams) in enumerate(_grams(hashes, doc, order)):
             found = np.concatenate([_counts(x, np.int64) for x in answers[n * parts:(n + 1) * parts]])
             counts.append(np.zeros(size))
             counts[n][at] = found[np.unique(grams, return_inverse=True)[1]]
@@ -112,8 +121,7 @@ def backoff_scores(docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF
             steps = np.minimum(place[last] + 1, order) - n
             score[last] = np.log(counts[n - 1][first] / context) + steps * np.log(backoff)
             open_[last] = False
-        n_words = np.diff(words.first)
-        sums = np.bincount(words.doc, score, len(n_words))
+        sums = np.bincount(doc, score, len(n_words))
         mean = pa.array(sums / np.maximum(n_words, 1), mask=n_words == 0)
         yield pa.RecordBatch.from_arrays(
             [block.column("key"), pa.array(n_words), pa.array(sums), mean],
