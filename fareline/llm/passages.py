@@ -6,8 +6,8 @@
    in thousands of documents gives one match for each and not all pairs.
 3. Matches between two documents are joined along diagonals and chained in
    order, with costs for the gaps, through a Fenwick tree.
-4. The words of both sides of a chain are fetched and aligned; chains with
-   enough equal words are extended as far as the words agree.
+4. The words of both sides of a chain are fetched and aligned.  Each part with
+   enough equal words is a match, so text between two passages is not one.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ MAX_GAP = 32
 # Words fetched around a chain: a longer equal run would have had a seed.
 MARGIN = SEED_WORDS + WINDOW
 GAP_COST = 0.25
+# Largest table, in bits, that an alignment keeps at once.
+ALIGN_BITS = 1 << 24
 # Seeds that a task holds at once to match them before the shuffle.
 TASK_SEEDS = 1_000_000
 
@@ -210,17 +212,101 @@ def _chain_matches(least: int):
     return run
 
 
-def common_words(a: list, b: list) -> int:
-    """Length of the longest common subsequence, with one bit for each word of ``a``."""
+def _free_bits(a: list, b: list) -> Iterator[int]:
+    """For each beginning of ``b``, the words of ``a`` that add nothing to the longest common subsequence, as bits."""
     masks: dict = {}
     for i, word in enumerate(a):
         masks[word] = masks.get(word, 0) | 1 << i
     full = (1 << len(a)) - 1
     free = full
+    yield free
     for word in b:
         hit = free & masks.get(word, 0)
         free = (free + hit | free - hit) & full
-    return len(a) - free.bit_count()
+        yield free
+
+
+def _common_lengths(a: list, b: list) -> np.ndarray:
+    """Length of the longest common subsequence of ``b`` and each beginning of ``a``."""
+    for free in _free_bits(a, b):
+        pass
+    bits = np.frombuffer(free.to_bytes(len(a) // 8 + 1, "little"), np.uint8)
+    return np.concatenate(([0], np.cumsum(1 - np.unpackbits(bits, bitorder="little")[:len(a)].astype(np.int64))))
+
+
+def equal_words(a: list, b: list) -> list[tuple[int, int]]:
+    """Positions of a longest common subsequence in both lists.
+
+    Long lists are halved where the best path runs, so memory stays bounded.
+    """
+    left = right = 0
+    shorter = min(len(a), len(b))
+    while left < shorter and a[left] == b[left]:
+        left += 1
+    while right < shorter - left and a[-1 - right] == b[-1 - right]:
+        right += 1
+    x, y = a[left:len(a) - right], b[left:len(b) - right]
+    if len(x) * len(y) <= ALIGN_BITS:
+        rows, middle, i, j = list(_free_bits(x, y)), [], len(x), len(y)
+        while i and j:
+            if rows[j] >> (i - 1) & 1:
+                i -= 1
+                continue
+            j -= 1
+            if rows[j] >> (i - 1) & 1:
+                i -= 1
+                middle.append((i, j))
+        middle.reverse()
+    elif len(x) > len(y):
+        middle = [(i, j) for j, i in equal_words(y, x)]
+    else:
+        half = len(y) // 2
+        cut = int((_common_lengths(x, y[:half]) + _common_lengths(x[::-1], y[half:][::-1])[::-1]).argmax())
+        middle = equal_words(x[:cut], y[:half]) + [(i + cut, j + half) for i, j in equal_words(x[cut:], y[half:])]
+    return ([(i, i) for i in range(left)] + [(i + left, j + left) for i, j in middle]
+            + [(len(a) - i, len(b) - i) for i in range(right, 0, -1)])
+
+
+def similar_parts(x: np.ndarray, y: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """(first, last) of the pairs of equal words ``x``, ``y`` that bound each similar part.
+
+    Equal words add to a part and others take from it, weighted so that a sum
+    of 0 is a share of ``similarity``.  Parts of maximal sum come first (the
+    stack of Ruzzo and Tompa), so unequal text never lengthens one.  Then
+    neighbours are joined over short gaps while the whole stays similar.
+    """
+    if not len(x):
+        return []
+    gaps = np.maximum(np.diff(x), np.diff(y)) - 1
+    begins = np.concatenate(([0], np.flatnonzero(gaps) + 1))
+    ends = np.append(begins[1:], len(x)) - 1
+    gain = 1 - similarity
+    lost = np.concatenate(([0], np.cumsum(gaps))) * similarity
+    low, high = begins * gain - lost[begins], (ends + 1) * gain - lost[ends]
+
+    parts: list[tuple] = []
+    for new in zip(low.tolist(), high.tolist(), begins.tolist(), ends.tolist()):
+        i = len(parts) - 1
+        while i >= 0:
+            if parts[i][0] >= new[0]:
+                i -= 1
+            elif parts[i][1] >= new[1]:
+                break
+            else:
+                new = (parts[i][0], new[1], parts[i][2], new[3])
+                del parts[i:]
+                i -= 1
+        parts.append(new)
+    joined: list[tuple] = []
+    for new in parts:
+        if new[3] - new[2] + 1 < SEED_WORDS:
+            continue
+        while joined and new[1] >= joined[-1][0] and \
+                max(x[new[2]] - x[joined[-1][3]], y[new[2]] - y[joined[-1][3]]) <= MAX_GAP:
+            before = joined.pop()
+            new = (before[0], new[1], before[2], new[3])
+        joined.append(new)
+    return [(first, last) for _, _, first, last in joined]
 
 
 def _fetch(key: str, text: str):
@@ -246,25 +332,28 @@ def _fetch(key: str, text: str):
     return run
 
 
-def _align(similarity: float):
-    """Align the two sides of each span, in a stream sorted by span and side."""
+_PART = ["span", "start", "stop", "ref_start", "ref_stop", "similarity"]
 
-    def extent(one: dict, two: dict) -> tuple[int, int, float] | None:
-        a, b = (np.frombuffer(x["words"], np.uint32) for x in (one, two))
-        core_a, core_b = a[one["before"]:len(a) - one["after"]], b[two["before"]:len(b) - two["after"]]
-        if len(core_a) == len(core_b) and (core_a == core_b).all():
-            share = 1.0
-        else:
-            share = common_words(core_a.tolist(), core_b.tolist()) / max(len(core_a), len(core_b))
-        if share < similarity:
-            return None
-        left = right = 0
-        while left < min(one["before"], two["before"]) and a[one["before"] - left - 1] == b[two["before"] - left - 1]:
-            left += 1
-        while right < min(one["after"], two["after"]) and \
-                a[len(a) - one["after"] + right] == b[len(b) - two["after"] + right]:
-            right += 1
-        return left, right, share
+
+def _align(similarity: float, least: int):
+    """The similar parts of each span, in a stream sorted by span and side.
+
+    Positions count from the first word of the span on each side.
+    """
+
+    def parts(one: dict, two: dict) -> Iterator[tuple]:
+        a, b = (np.frombuffer(x["words"], np.uint32).tolist() for x in (one, two))
+        i, j = one["before"], two["before"]
+        m, n = len(a) - one["after"], len(b) - two["after"]
+        # A span begins and ends with equal words, so what is around it is aligned apart.
+        pairs = equal_words(a[:i], b[:j]) + [(i + x, j + y) for x, y in equal_words(a[i:m], b[j:n])] \
+            + [(m + x, n + y) for x, y in equal_words(a[m:], b[n:])]
+        x, y = np.array(pairs, np.int64).reshape(-1, 2).T
+        for first, last in similar_parts(x, y, similarity):
+            size = max(x[last] - x[first], y[last] - y[first]) + 1
+            if size >= least:
+                yield (one["span"], x[first] - i, x[last] + 1 - i, y[first] - j, y[last] + 1 - j,
+                       (last - first + 1) / size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = None
@@ -274,13 +363,10 @@ def _align(similarity: float):
                 if row["side"] == 0:
                     one = row
                 elif one and one["span"] == row["span"]:
-                    if found := extent(one, row):
-                        out.append((row["span"], *found))
+                    out.extend(parts(one, row))
                     one = None
-            span, left, right, share = zip(*out) if out else ([],) * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(span, pa.int64()), pa.array(left, pa.int32()), pa.array(right, pa.int32()),
-                 pa.array(share, pa.float64())], ["span", "left", "right", "similarity"])
+            if out:
+                yield _columns(_PART, *map(np.array, zip(*out)))
 
     return run
 
@@ -316,12 +402,13 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
     aligned = (given.join(broadcast_bounded(spans), "id")
                .mapInArrow(_fetch("id", "text"), "span long, side int, before int, after int, words binary")
                .repartition("span").sortWithinPartitions("span", "side")
-               .mapInArrow(_align(similarity), "span long, left int, right int, similarity double"))
-    found = stored(chains.join(aligned, "span").select(
-        F.col("doc").alias(key), (F.col("start") - F.col("left")).alias("start_word"),
-        (F.col("stop") + F.col("right")).alias("end_word"), F.col("ref").alias("source_id"),
-        (F.col("ref_start") - F.col("left")).alias("source_start_word"),
-        (F.col("ref_stop") + F.col("right")).alias("source_end_word"), "similarity"), "passages")
+               .mapInArrow(_align(similarity, least), "span long, start long, stop long, ref_start long, "
+                                                       "ref_stop long, similarity double"))
+    found = stored(chains.alias("c").join(aligned.alias("a"), "span").select(
+        F.col("doc").alias(key), F.expr("c.start + a.start").alias("start_word"),
+        F.expr("c.start + a.stop").alias("end_word"), F.col("ref").alias("source_id"),
+        F.expr("c.ref_start + a.ref_start").alias("source_start_word"),
+        F.expr("c.ref_start + a.ref_stop").alias("source_end_word"), "similarity").distinct(), "passages")
     by_start = Window.partitionBy(key).orderBy("start_word", "end_word", "source_id", "source_start_word")
     reached = F.max("end_word").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     joined = found.withColumn("_new", F.coalesce(F.col("start_word") > reached, F.lit(True)).cast("int"))

@@ -261,7 +261,7 @@ def test_shared_passages_are_found_and_cut(spark, none):
     assert passages.remove_shared_passages(none).count() == 0
 
 
-def test_common_words_is_the_longest_common_subsequence():
+def test_equal_words_are_a_longest_common_subsequence(monkeypatch):
     draw = random.Random(1)
     for _ in range(50):
         a, b = ([draw.randrange(5) for _ in range(draw.randrange(1, 20))] for _ in range(2))
@@ -269,7 +269,29 @@ def test_common_words_is_the_longest_common_subsequence():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 table[i + 1][j + 1] = table[i][j] + 1 if x == y else max(table[i][j + 1], table[i + 1][j])
-        assert passages.common_words(a, b) == table[-1][-1]
+        for bits in (1 << 24, 20):  # at once, and in halves
+            monkeypatch.setattr(passages, "ALIGN_BITS", bits)
+            pairs = passages.equal_words(a, b)
+            assert len(pairs) == table[-1][-1]
+            assert all(a[i] == b[j] for i, j in pairs)
+            assert all(i < k and j < m for (i, j), (k, m) in zip(pairs, pairs[1:]))
+
+
+@pytest.mark.parametrize("between", [20, 40, 60, 90, 150])
+def test_two_passages_with_own_text_between_are_both_cut(spark, between):
+    draw = random.Random(between)
+
+    def prose(n):  # made-up words, so that nothing repeats by chance
+        return [f"w{draw.getrandbits(40):x}" for _ in range(n)]
+
+    head, foot = prose(60), prose(60)
+    own = [(prose(30), prose(between), prose(30)) for _ in range(2)]
+    rows = [(i, " ".join([*a, *head, *b, *foot, *c]), "x", "x", "x", "x") for i, (a, b, c) in enumerate(own)]
+    got = {(r.doc_id, r.passage_start, r.passage_end)
+           for r in passages.shared_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    # Up to a fifth of a passage may differ.
+    apart = {(1, 30, 90), (1, 90 + between, 150 + between)}
+    assert got == ({(1, 30, 150 + between)} if between <= 30 else apart)
 
 
 def test_url_lists_hold_as_of_the_fetch(spark):
