@@ -1,13 +1,14 @@
 """Substring deduplication: find long passages that documents share, also with small changes.
 
-1. Every text gives seeds: of each 12 successive runs of five words, the one
-   with the smallest hash.  Texts that share 16 words share a seed.
+1. Every text gives seeds: of each 4 successive runs of five words, the one
+   with the smallest hash.  Texts that share 8 words share a seed.
 2. A seed is matched with one occurrence in an earlier document, so a passage
    in thousands of documents gives one match for each and not all pairs.
 3. Matches between two documents are joined along diagonals and chained in
    order, with costs for the gaps, through a Fenwick tree.
-4. The words of both sides of a chain are fetched and aligned.  Each part with
-   enough equal words is a match, so text between two passages is not one.
+4. The words of both sides of a chain are fetched and aligned, as far as the
+   seeds around it all have matches in some document.  Each part with enough equal
+   words is a match, so text between two passages is not one.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from fareline.llm.tables import stored
 MIN_WORDS = 50
 SIMILARITY = 0.8
 SEED_WORDS = 5
-WINDOW = 12
+WINDOW = 4
 # Farthest apart that two matches of one passage are, in words.
 MAX_GAP = 32
 # Words fetched around a chain: a longer equal run would have had a seed.
@@ -35,6 +36,8 @@ MARGIN = SEED_WORDS + WINDOW
 GAP_COST = 0.25
 # Largest table, in bits, that an alignment keeps at once.
 ALIGN_BITS = 1 << 24
+# Words of each side that are aligned at a time, if they have a long equal run.
+ALIGN_WORDS = 256
 # Seeds that a task holds at once to match them before the shuffle.
 TASK_SEEDS = 1_000_000
 
@@ -168,33 +171,74 @@ def chain(segments: list[tuple[int, int, int]]) -> list[list[int]]:
     return chains
 
 
-def _chain_matches(least: int):
-    """Chains of the matches of each pair of documents, in a stream sorted by document, pair and diagonal."""
-    names = ["doc", "start", "stop", "ref", "ref_start", "ref_stop"]
+def _areas(doc: np.ndarray, ref: np.ndarray, diagonal: np.ndarray, pos: np.ndarray,
+           min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rows, first word, end) of the matches to compare, with the area around each.
+
+    Runs of matches along one diagonal that are long enough for a passage are
+    areas of their own.  Matches inside such a run that point elsewhere add
+    nothing.  Where all seeds of a passage's length have matches, whatever their
+    sources, the area is that whole stretch.
+    """
+    begins = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (ref[1:] != ref[:-1])
+                                            | (diagonal[1:] != diagonal[:-1]) | (pos[1:] - pos[:-1] > MAX_GAP))))
+    count = np.diff(np.append(begins, len(doc)))
+    low, high = np.repeat(pos[begins], count), np.repeat(pos[begins + count - 1] + SEED_WORDS, count)
+    long = high - low >= min_words
+    # One axis for all documents, with room between them.
+    size = int(high.max(initial=0)) + MAX_GAP + 1
+    base = np.concatenate(([0], np.cumsum(doc[1:] != doc[:-1])))[:len(doc)] * size
+    runs = begins[long[begins]]
+    runs = runs[np.argsort((base + low)[runs])]
+    reached = np.concatenate(([-1], np.maximum.accumulate((base + high)[runs])))
+    inside = reached[np.searchsorted((base + low)[runs], base + pos, side="right")] >= base + pos + SEED_WORDS
+    left = np.flatnonzero(~inside)
+    left = left[np.argsort((base + pos)[left])]
+    at = (base + pos)[left]
+    first = np.flatnonzero(np.diff(at, prepend=-size) > WINDOW)
+    count = np.diff(np.append(first, len(left)))
+    start = np.repeat(pos[left[first]], count)
+    stop = np.repeat(pos[left[first + count - 1]] + SEED_WORDS, count)
+    full = stop - start >= min_words - 2 * WINDOW
+    low[left[full]], high[left[full]] = start[full], stop[full]
+    rows = np.flatnonzero(long | ~inside)
+    return rows, low[rows], high[rows]
+
+
+def _chain_matches(min_words: int, least: int):
+    """Chains of the matches of each pair of documents, in a stream sorted by document, pair and diagonal.
+
+    A seed that many documents have may point to another one than the source of
+    the passage around it.  All seeds of a passage have some match, though, so
+    two that point to the source are enough: ``before`` and ``after`` are the
+    words to compare around a chain, up to the ends of its area.
+    """
+    names = ["doc", "start", "stop", "ref", "ref_start", "ref_stop", "before", "after"]
 
     def chains(doc, ref, diagonal, pos) -> Iterator[pa.RecordBatch]:
+        rows, low, high = _areas(doc, ref, diagonal, pos, min_words)
+        doc, ref, diagonal, pos = doc[rows], ref[rows], diagonal[rows], pos[rows]
         pair = np.concatenate(([True], (doc[1:] != doc[:-1]) | (ref[1:] != ref[:-1])))
         begins = np.flatnonzero(pair | np.concatenate(
-            ([True], (diagonal[1:] != diagonal[:-1]) | (pos[1:] - pos[:-1] > MAX_GAP))))
+            ([True], (diagonal[1:] != diagonal[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1]))))
         ends = np.append(begins[1:], len(doc)) - 1
         start, stop = pos[begins], pos[ends] + SEED_WORDS
-        other = start - diagonal[begins]
+        other, low, high = start - diagonal[begins], low[begins], high[begins]
         first = np.flatnonzero(pair[begins])
         count = np.diff(np.append(first, len(begins)))
         alone = first[count == 1]
         found = [np.stack([doc[begins[alone]], start[alone], stop[alone], ref[begins[alone]],
-                           other[alone], other[alone] + stop[alone] - start[alone]])]
-        several = first[count > 1]
-        reach = np.maximum.reduceat(stop, first)[count > 1] - np.minimum.reduceat(start, first)[count > 1] \
-            if len(first) else several
-        for at, n in zip(several[reach >= least], count[count > 1][reach >= least]):
+                           other[alone], other[alone] + stop[alone] - start[alone], low[alone], high[alone]])]
+        for at, n in zip(first[count > 1], count[count > 1]):
             x, y, z = start[at:at + n].tolist(), other[at:at + n].tolist(), (stop - start)[at:at + n].tolist()
             for links in chain(list(zip(x, y, z))):
                 i, j = links[0], links[-1]
-                found.append(np.array([[doc[begins[at]]], [x[i]], [x[j] + z[j]],
-                                       [ref[begins[at]]], [y[i]], [y[j] + z[j]]]))
+                found.append(np.array([[doc[begins[at]]], [x[i]], [x[j] + z[j]], [ref[begins[at]]],
+                                       [y[i]], [y[j] + z[j]], [low[at + i]], [high[at + j]]]))
         out = np.concatenate(found, axis=1)
-        out = out[:, np.minimum(out[2] - out[1], out[5] - out[4]) >= least]
+        words = np.minimum(out[2] - out[1], out[5] - out[4])
+        out = out[:, (words >= least) | (words > SEED_WORDS) & (out[7] - out[6] >= min_words - 2 * WINDOW)]
+        out[6], out[7] = out[1] - out[6] + MARGIN, out[7] - out[2] + MARGIN
         if out.shape[1]:
             yield _columns(names, *out)
 
@@ -267,6 +311,32 @@ def equal_words(a: list, b: list) -> list[tuple[int, int]]:
             + [(len(a) - i, len(b) - i) for i in range(right, 0, -1)])
 
 
+def align(a: list, b: list) -> list[tuple[int, int]]:
+    """Positions of equal words in both lists, in order, found block by block.
+
+    A block ends at its last run of equal words that is long enough to share a
+    seed; without one the block grows.
+    """
+    run = SEED_WORDS + WINDOW - 1
+    pairs, i, j, size = [], 0, 0, ALIGN_WORDS
+    while i < len(a) and j < len(b):
+        found = equal_words(a[i:i + size], b[j:j + size])
+        if i + size < len(a) or j + size < len(b):
+            end = len(found)
+            while end >= run and (found[end - 1][0] - found[end - run][0] >= run
+                                  or found[end - 1][1] - found[end - run][1] >= run):
+                end -= 1
+            if end < run:
+                size *= 2
+                continue
+            found = found[:end]
+        pairs.extend([(i + x, j + y) for x, y in found])
+        if i + size >= len(a) and j + size >= len(b):
+            break
+        i, j, size = i + found[-1][0] + 1, j + found[-1][1] + 1, ALIGN_WORDS
+    return pairs
+
+
 def similar_parts(x: np.ndarray, y: np.ndarray, similarity: float) -> list[tuple[int, int]]:
     """(first, last) of the pairs of equal words ``x``, ``y`` that bound each similar part.
 
@@ -320,7 +390,7 @@ def _fetch(key: str, text: str):
                 for i, spans in enumerate(rows.column("spans").to_pylist()):
                     low, high = words.first[i], words.first[i + 1]
                     for x in spans:
-                        a, b = max(low, low + x["start"] - MARGIN), min(high, low + x["stop"] + MARGIN)
+                        a, b = max(low, low + x["start"] - x["before"]), min(high, low + x["stop"] + x["after"])
                         out.append((x["span"], x["side"], int(low + x["start"] - a),
                                     int(b - low - x["stop"]), hashes[a:b].tobytes()))
                 span, side, before, after, value = zip(*out) if out else ([],) * 5
@@ -346,7 +416,7 @@ def _align(similarity: float, least: int):
         i, j = one["before"], two["before"]
         m, n = len(a) - one["after"], len(b) - two["after"]
         # A span begins and ends with equal words, so what is around it is aligned apart.
-        pairs = equal_words(a[:i], b[:j]) + [(i + x, j + y) for x, y in equal_words(a[i:m], b[j:n])] \
+        pairs = equal_words(a[:i], b[:j]) + [(i + x, j + y) for x, y in align(a[i:m], b[j:n])] \
             + [(m + x, n + y) for x, y in equal_words(a[m:], b[n:])]
         x, y = np.array(pairs, np.int64).reshape(-1, 2).T
         for first, last in similar_parts(x, y, similarity):
@@ -383,7 +453,7 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
     ``key`` must be a number; rows without one are not compared, and repeats
     within one document or between rows that share a key do not count.
     """
-    least = max(SEED_WORDS + 1, min_words // 2 - MARGIN // 2)
+    least = max(SEED_WORDS + 1, min_words // 3)
     given = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     seeds = given.mapInArrow(_find_seeds, "seed long, doc long, pos long, ref long, ref_pos long")
@@ -391,13 +461,14 @@ def shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similarity: flo
                .mapInArrow(_link, "doc long, pos long, ref long, ref_pos long"))
     chains = (matches.select("doc", "ref", (F.col("pos") - F.col("ref_pos")).alias("diagonal"), "pos")
               .repartition("doc").sortWithinPartitions("doc", "ref", "diagonal", "pos")
-              .mapInArrow(_chain_matches(least), "doc long, start long, stop long, ref long, "
-                                                 "ref_start long, ref_stop long"))
+              .mapInArrow(_chain_matches(min_words, least), "doc long, start long, stop long, ref long, "
+                                                 "ref_start long, ref_stop long, before long, after long"))
     chains = stored(chains.withColumn("span", F.xxhash64("doc", "start", "ref", "ref_start")), "passage-chains")
     wanted = chains.select(F.col("doc").alias("id"), F.struct(
-        "span", F.lit(0).alias("side"), "start", "stop").alias("x")).union(
+        "span", F.lit(0).alias("side"), "start", "stop", "before", "after").alias("x")).union(
         chains.select(F.col("ref").alias("id"), F.struct(
-            "span", F.lit(1).alias("side"), F.col("ref_start").alias("start"), F.col("ref_stop").alias("stop"))))
+            "span", F.lit(1).alias("side"), F.col("ref_start").alias("start"), F.col("ref_stop").alias("stop"),
+            "before", "after").alias("x")))
     spans = stored(wanted.groupBy("id").agg(F.collect_list("x").alias("spans")), "passage-spans")
     aligned = (given.join(broadcast_bounded(spans), "id")
                .mapInArrow(_fetch("id", "text"), "span long, side int, before int, after int, words binary")

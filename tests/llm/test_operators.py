@@ -294,6 +294,21 @@ def test_two_passages_with_own_text_between_are_both_cut(spark, between):
     assert got == ({(1, 30, 150 + between)} if between <= 30 else apart)
 
 
+def test_common_phrases_do_not_hide_the_source_of_a_passage(spark):
+    draw = random.Random(8)
+
+    def prose(n):  # made-up words, so that nothing repeats by chance
+        return [f"w{draw.getrandbits(40):x}" for _ in range(n)]
+
+    passage = prose(60)
+    # Later documents have all five-word phrases of the passage but those from word 22 to 37.
+    phrases = [[*prose(12), *passage[i:i + 5], *prose(12)] for i in range(56) if not 22 <= i <= 33]
+    texts = [[*prose(30), *passage, *prose(30)], *phrases, [*prose(30), *passage, *prose(30)]]
+    df = spark.createDataFrame([(i, " ".join(t), "x", "x", "x", "x") for i, t in enumerate(texts)], SCHEMA)
+    got = {(r.doc_id, r.source_id, r.start_word, r.end_word) for r in passages.shared_passages(df).collect()}
+    assert got == {(len(texts) - 1, 0, 30, 90)}
+
+
 def test_url_lists_hold_as_of_the_fetch(spark):
     changes = spark.createDataFrame([  # made-up hosts
         ("Bad.example", "spam", 10, "added"), ("bad.example", "spam", 20, "removed"),
