@@ -31,8 +31,8 @@ SEED_WORDS = 5
 WINDOW = 4
 # Farthest apart that two matches of one passage are, in words.
 MAX_GAP = 32
-# Words fetched around a chain: a longer equal run would have had a seed.
-MARGIN = SEED_WORDS + WINDOW
+# Words compared around a chain, so that changed words near an edge do not end a passage.
+MARGIN = MAX_GAP
 GAP_COST = 0.25
 # Largest table, in bits, that an alignment keeps at once.
 ALIGN_BITS = 1 << 24

@@ -309,6 +309,24 @@ def test_common_phrases_do_not_hide_the_source_of_a_passage(spark):
     assert got == {(len(texts) - 1, 0, 30, 90)}
 
 
+def test_passages_with_changed_words_are_found(spark):
+    draw = random.Random(9)
+
+    def prose(n):  # made-up words, so that nothing repeats by chance
+        return [f"w{draw.getrandbits(40):x}" for _ in range(n)]
+
+    texts = []
+    for changes in [4] * 20 + [8] * 20 + [12] * 20:
+        passage = prose(80)
+        copy = list(passage)
+        for i in draw.sample(range(80), changes):
+            copy[i] = "other"
+        texts += [[*prose(30), *passage, *prose(30)], [*prose(30), *copy, *prose(30)]]
+    df = spark.createDataFrame([(i, " ".join(t), "x", "x", "x", "x") for i, t in enumerate(texts)], SCHEMA)
+    got = {(r.doc_id, r.source_id) for r in passages.shared_passages(df).collect()}
+    assert got == {(i + 1, i) for i in range(0, len(texts), 2)}
+
+
 def test_url_lists_hold_as_of_the_fetch(spark):
     changes = spark.createDataFrame([  # made-up hosts
         ("Bad.example", "spam", 10, "added"), ("bad.example", "spam", 20, "removed"),
