@@ -22,7 +22,7 @@ from fareline.llm.chunks import ragged, split_chunks
 
 # The pattern that splits a text before merging, published with this kind of vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 @lru_cache(maxsize=4)
@@ -50,9 +50,9 @@ def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(t for t, _ in ordered), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
-def _words(texts: pa.Array, parts: int) -> tuple:
+def _words(texts: pa.Array, parts: int, marks: bool) -> tuple:
     """Distinct words ordered by part, where each part ends, and each position's word."""
-    words, first = split_chunks(texts)
+    words, first = split_chunks(texts, marks)
     coded = words.dictionary_encode()
     distinct = coded.dictionary
     spans = T.Spans(distinct)
@@ -71,9 +71,10 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
     No special tokens are added or recognised; null is an empty text.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marks = pattern == SPLIT_PATTERN
 
     def question(block: pa.RecordBatch) -> list[bytes | None]:
-        words, cuts, _, _ = _words(block.column("text"), parts)
+        words, cuts, _, _ = _words(block.column("text"), parts, marks)
         return [B.pack_columns(word=words.slice(a, b - a)) if b > a else None for a, b in zip(cuts, cuts[1:])]
 
     def answer(asked: list[pa.RecordBatch]) -> list[bytes]:
@@ -93,7 +94,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
         return out
 
     def finish(block: pa.RecordBatch, answers: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, _, codes, first = _words(block.column("text"), parts)
+        _, _, codes, first = _words(block.column("text"), parts, marks)
         lists = pa.concat_arrays([x.column("ids") for x in answers] or [pa.array([], pa.list_(pa.uint32()))])
         sizes = np.diff(lists.offsets.to_numpy()).astype(np.int64)
         starts, flat = np.cumsum(sizes) - sizes, lists.flatten().to_numpy()

@@ -18,10 +18,28 @@ from fareline.llm.text import buffer_of
 # First two UTF-8 bytes of characters that are white space (or, E2 96, hold the
 # sign U+2581 that stands for a blank in some vocabularies), and their neighbours.
 _WIDE_SPACES = ((0xE1, 0x9A), (0xE2, 0x80), (0xE2, 0x81), (0xE2, 0x96), (0xE3, 0x80))
+# Marks that begin a token of their own after a letter in byte-level vocabularies.
+MARKS = "!#$%&*,.:;?"
+_IS_MARK = np.isin(np.arange(256), np.frombuffer(MARKS.encode(), np.uint8))
+_IS_LETTER = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
 
 
-def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """(chunks, first): the chunks of text ``i`` are ``first[i]:first[i + 1]``."""
+def _mark_cuts(data: np.ndarray) -> np.ndarray:
+    """Places before a mark that follows a letter, or before a line break that follows either."""
+    at = np.flatnonzero(_IS_MARK[data] | (data == 10))
+    at = at[at >= 2]
+    before, two_before = data[at - 1], data[at - 2]
+    # C3 begins the letters from U+00C0 to U+00FF, and two signs among them.
+    latin = (two_before == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)
+    return at[_IS_LETTER[before] | latin | ((data[at] == 10) & _IS_MARK[before])]
+
+
+def split_chunks(texts: pa.Array, marks: bool = False) -> tuple[pa.Array, np.ndarray]:
+    """(chunks, first): the chunks of text ``i`` are ``first[i]:first[i + 1]``.
+
+    ``marks`` adds cuts between a word and the mark or line break behind it, where
+    byte-level vocabularies begin a token.  Fewer chunks are then distinct.
+    """
     data, offsets = buffer_of(texts)
     at = np.flatnonzero(data == 32)
     at = at[at >= 1]
@@ -37,6 +55,8 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[ahead[(data[ahead + 1] == 0xE2) & (data[ahead + 2] == 0x96)]] = False
     # A blank that ends a text stays with what stands before it.
     cut[np.maximum(offsets[1:] - 1, 0)] = False
+    if marks:
+        cut[_mark_cuts(data)] = True
     cut[offsets] = True
     starts = np.flatnonzero(cut)
     size = len(starts) - 1
@@ -57,11 +77,12 @@ class ChunkIds:
 
     ``token_bytes`` holds the number of bytes of each token, if these add up to
     the bytes of a text.  New chunks are then encoded together as one text.
+    ``marks`` is that of :func:`split_chunks`.
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]],
-                 capacity: int = 1_000_000, token_bytes: np.ndarray | None = None):
-        self.encode, self.capacity, self.token_bytes = encode, capacity, token_bytes
+                 capacity: int = 1_000_000, token_bytes: np.ndarray | None = None, marks: bool = False):
+        self.encode, self.capacity, self.token_bytes, self.marks = encode, capacity, token_bytes, marks
         self._clear()
 
     def _clear(self) -> None:
@@ -87,8 +108,9 @@ class ChunkIds:
     def _learn(self, words: list[str]) -> None:
         inner = []
         if self.token_bytes is not None:
-            inner = [w for w in words if w.startswith(" ") and not w[-1].isspace()]
-            words = [w for w in words if not w.startswith(" ") or w[-1].isspace()]
+            start = (" ", "\n") if self.marks else " "
+            inner = [w for w in words if w.startswith(start) and not w[-1].isspace()]
+            words = [w for w in words if not w.startswith(start) or w[-1].isspace()]
         for encode, part in [(self._encode_joined, inner[i:i + 1000]) for i in range(0, len(inner), 1000)] + \
                 [(self._encode_each, words[i:i + 5000]) for i in range(0, len(words), 5000)]:
             flat, sizes = encode(part)
@@ -109,7 +131,7 @@ class ChunkIds:
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in turn, number of ids of each text)."""
-        chunks, first = split_chunks(texts)
+        chunks, first = split_chunks(texts, self.marks)
         coded = chunks.dictionary_encode()
         ids, starts, sizes = self.lookup(coded.dictionary.to_pylist())
         codes = coded.indices.to_numpy()
@@ -135,16 +157,18 @@ def json_encoder(path: str) -> ChunkIds:
         model = Tokenizer.from_file(path)
         model.no_truncation()
         model.no_padding()
-        sizes = None
+        sizes, marks = None, False
         if model.normalizer is None and isinstance(model.pre_tokenizer, ByteLevel):
             # Such vocabularies write each byte as one character.
             tokens = model.get_vocab()
             sizes = np.zeros(max(tokens.values()) + 1, np.int64)
             sizes[list(tokens.values())] = [len(t) for t in tokens]
-            for i, token in model.get_added_tokens_decoder().items():
+            added = model.get_added_tokens_decoder()
+            for i, token in added.items():
                 sizes[i] = len(token.content.encode())
+            marks = not any(c in token.content for token in added.values() for c in MARKS)
         _encoders[path] = ChunkIds(lambda words: [
-            x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)], token_bytes=sizes)
+            x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)], token_bytes=sizes, marks=marks)
     return _encoders[path]
 
 

@@ -107,7 +107,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         encoder, task = json_encoder(tokenizer), TaskContext.get().partitionId()
         held, nth = [], 0
         for batch in batches:
-            for rows, texts in T.text_slices(batch, text):
+            for rows, texts in T.text_slices(batch, text, 4 << 20):
                 ids, sizes = encoder.texts(texts)
                 held.append((rows.column(key).to_pylist(), np.insert(ids, np.cumsum(sizes), end_id), sizes + 1))
                 if sum(len(r[1]) for r in held) >= SEGMENT_TOKENS:
