@@ -140,16 +140,16 @@ class ChunkIds:
         return ragged(ids, starts[codes], sizes), np.diff(sums[first])
 
 
-_encoders: dict[str, ChunkIds] = {}
+_encoders: dict[tuple[str, bool], ChunkIds] = {}
 
 
-def json_encoder(path: str) -> ChunkIds:
+def json_encoder(path: str, specials: bool = True) -> ChunkIds:
     """The encoder of a tokenizer file of the ``tokenizers`` library, kept by the worker.
 
     No special tokens are added; their strings inside a text become special
-    tokens, as the library does by default.
+    tokens, as the library does by default, or plain text without ``specials``.
     """
-    if path not in _encoders:
+    if (path, specials) not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -157,6 +157,7 @@ def json_encoder(path: str) -> ChunkIds:
         model = Tokenizer.from_file(path)
         model.no_truncation()
         model.no_padding()
+        model.encode_special_tokens = not specials
         sizes, marks = None, False
         if model.normalizer is None and isinstance(model.pre_tokenizer, ByteLevel):
             # Such vocabularies write each byte as one character.
@@ -167,9 +168,9 @@ def json_encoder(path: str) -> ChunkIds:
             for i, token in added.items():
                 sizes[i] = len(token.content.encode())
             marks = not any(c in token.content for token in added.values() for c in MARKS)
-        _encoders[path] = ChunkIds(lambda words: [
+        _encoders[path, specials] = ChunkIds(lambda words: [
             x.ids for x in model.encode_batch_fast(words, add_special_tokens=False)], token_bytes=sizes, marks=marks)
-    return _encoders[path]
+    return _encoders[path, specials]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

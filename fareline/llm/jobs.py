@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.llm import (backoff, byte_bpe, exact, packing, passages, quality, simhash,
-                          token_counts, token_files)
+from fareline.llm import (alignment, backoff, byte_bpe, centroids, exact, jaccard, packing, passages, quality,
+                          simhash, token_counts, token_files)
 from fareline.llm.chunks import tokenizer_file
 from fareline.llm.tables import stored
 from fareline.session import scratch_path, table_path
@@ -71,3 +71,29 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.shared_passages(read_documents(spark, data_dir))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding among 40, with its distance and the summed distances."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    found = stored(centroids.cluster_vectors(vectors), "vector-clusters")
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia").alias("inertia"))
+    # One row per cluster.
+    return found.join(F.broadcast(sums.crossJoin(total)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four in five of their five-word shingles."""
+    return jaccard.similar_documents(read_documents(spark, data_dir))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document, with a digest of the groups."""
+    found = alignment.align_tokenizers(read_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"),
+                                       tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))

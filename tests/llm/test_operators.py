@@ -355,6 +355,9 @@ def test_chunks_encoded_together_give_the_ids_of_whole_texts():
     # Made-up texts with unusual white space, special strings and other scripts.
     texts = ["", " ", "  a", "a ", "a  b", " x y", "x　 y", "<|endoftext|> a <|endoftext|>b", "é è 日本 語\n \n x",
              "it's  'll do", "\x1c a\x1f b", "a" * 3000 + " b", "\u0085 a b", "x  y z "]
+    draw = random.Random(3)
+    parts = ["don't", "'s", "word.", "a.'s", "é.", "×.", "$5", "a$$$", "\n", "\n\n", "\r\n", " ", "x<|endoftext|>.", "1.5"]
+    texts += ["".join(draw.choices(parts, k=12)) for _ in range(500)]
     ids, sizes = json_encoder(path).texts(pa.array(texts, pa.large_string()))
     want = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert sizes.tolist() == [len(x) for x in want]
