@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareline.llm import (alignment, backoff, byte_bpe, centroids, exact, jaccard, packing, passages, quality,
@@ -77,10 +77,10 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of each embedding among 40, with its distance and the summed distances."""
     vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
     found = stored(centroids.cluster_vectors(vectors), "vector-clusters")
-    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
-    total = sums.agg(F.sum("cluster_inertia").alias("inertia"))
     # One row per cluster.
-    return found.join(F.broadcast(sums.crossJoin(total)), "cluster").select(
+    sums = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).withColumn(
+        "inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(1))))
+    return found.join(F.broadcast(sums), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
 
