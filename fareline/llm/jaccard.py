@@ -9,9 +9,9 @@ Segments are wide and nearly empty, so a segment travels as the hash of its set
 bits.  A dense sketch of 512 bits rules out most other pairs that meet, and the
 shingle sets themselves decide.
 
-Only one link is needed to bring a document to its group.  The first join
-therefore compares the members of a segment with the smallest of them; the
-second one compares only documents that are not in one group by then.
+One link is enough to bring a document to its group.  So each document is first
+compared with the one it most often meets as the smallest of a segment; after
+that, only documents that are not in one group yet are compared.
 """
 
 from __future__ import annotations
@@ -188,20 +188,30 @@ def linked_sets(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int,
     return both.where(100 * shared >= pct * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def pairs_between_groups(shared: DataFrame, roots: DataFrame, owners: DataFrame, pct: int) -> DataFrame:
-    """Pairs (a, b) of sets that meet in a segment, lie in different groups and have close sketches.
+def may_be_linked(pct: int) -> str:
+    """SQL test of two rows a and b of set sizes and sketches; false only for sets that cannot be linked."""
+    differing = " + ".join(f"bit_count(a.s{i} ^ b.s{i})" for i in range(SKETCH_WORDS))
+    return (f"100 * least(a.n, b.n) >= {pct} * greatest(a.n, b.n) "
+            f"AND {100 + pct} * ({differing}) <= {100 - pct} * (a.n + b.n)")
 
-    The smallest set of each segment is left out: it was compared with all others.
-    """
-    grouped = shared.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
+
+def likely_pairs(shared: DataFrame, owners: DataFrame, pct: int) -> DataFrame:
+    """Each set (b) with the one (a) that is the smallest in most of its segments."""
+    best = shared.groupBy(F.col("set").alias("b")).agg(F.mode("least").alias("a"))
+    return (best.join(owners.alias("a"), F.expr("a = a.set")).select("b", F.struct("a.*").alias("a"))
+            .join(owners.alias("b"), F.expr("b = b.set")).select("a", F.struct("b.*").alias("b"))
+            .where(may_be_linked(pct)).selectExpr("a.set AS a", "b.set AS b"))
+
+
+def pairs_between_groups(shared: DataFrame, roots: DataFrame, owners: DataFrame, pct: int) -> DataFrame:
+    """Pairs (a, b) of sets that meet in a segment, lie in different groups and may be linked."""
+    members = shared.select("segment", "set").union(shared.select("segment", "least").distinct())
+    grouped = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
         "segment", "set", F.coalesce("root", "set").alias("root"))
     mixed = grouped.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     rows = stored(grouped.join(mixed.select("segment"), "segment").join(owners.drop("id"), "set"), "open-segments")
-    differing = " + ".join(f"bit_count(a.s{i} ^ b.s{i})" for i in range(SKETCH_WORDS))
     return (rows.alias("a").join(rows.alias("b"), F.expr(
-        f"a.segment = b.segment AND a.set < b.set AND a.root <> b.root "
-        f"AND 100 * least(a.n, b.n) >= {pct} * greatest(a.n, b.n) "
-        f"AND {100 + pct} * ({differing}) <= {100 - pct} * (a.n + b.n)"))
+        f"a.segment = b.segment AND a.set < b.set AND a.root <> b.root AND {may_be_linked(pct)}"))
         .selectExpr("a.set AS a", "b.set AS b").distinct())
 
 
@@ -219,9 +229,9 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, pct: int = SIMILARIT
         "distinct-sets")
     bands = Bands(owners.agg(F.max("n")).first()[0] or 1, pct)
     shared = stored(shared_segments(docs, bands, size, text), "shared-segments")
-    near = stored(linked_sets(shared.select(F.col("least").alias("a"), F.col("set").alias("b")).distinct(),
-                              docs, owners, size, pct, text, key), "similar-sets")
-    others = stored(pairs_between_groups(shared, component_roots(near), owners, pct), "set-pairs")
+    likely = stored(likely_pairs(shared, owners, pct), "set-pairs")
+    near = stored(linked_sets(likely, docs, owners, size, pct, text, key), "similar-sets")
+    others = stored(pairs_between_groups(shared, component_roots(near), owners, pct).subtract(likely), "set-pairs")
     roots = component_roots(near.union(linked_sets(others, docs, owners, size, pct, text, key)))
     members = roots.union(roots.select("root", "root")).distinct().withColumnRenamed("node", "set")
     least = members.join(owners.select("set", "id"), "set").groupBy("root").agg(F.min("id").alias("component"))
