@@ -2,9 +2,7 @@
 
 Each trip row yields two events in one pass over the data (``inline`` of a
 two-element array rather than a union that scans the trips twice).  Event ids
-come from the trip's stable source-row id, so they are unique across all files
-of the data set and identical on every run: no ``monotonically_increasing_id``
-whose values move with the partition layout.
+are made from a trip id, so they are distinct if the trip ids are.
 """
 
 from __future__ import annotations

@@ -13,21 +13,35 @@ from pyspark.sql import functions as F
 
 DECODED_COLUMNS = ["partition", "offset", "key", "timestamp",
                    "uuid", "event_type", "event_time", "location_id"]
-_EVENTS = "array<struct<uuid: string, event_type: string, event_time: string, location_id: int>>"
-ISO_TIME = (r"^\d{4}-\d{2}-\d{2}"
-            r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
+_EVENT = "event struct<uuid: string, event_type: string, event_time: string, location_id: int>, end long"
+ISO_TIME = (r"\A\d{4}-\d{2}-\d{2}"
+            r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z")
 STORE_COLUMNS = ["key", "uuid", "event_type", "event_time", "location_id", "timestamp"]
 
 
 def _event(value: Column) -> Column:
     """The JSON object in ``value``; null unless the whole text is one object.
 
-    Read as the only element of an array, because the parser stops after an
-    object and would accept whatever follows it.
+    The parser stops after an object and would accept whatever follows.  So the
+    text is read as a field of a larger object that ends with the text's own
+    hash: anything behind the inner object keeps the parser from reaching it.
     """
-    found = F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), _EVENTS,
-                        {"allowSingleQuotes": "false"})
-    return F.when(F.size(found) == 1, found[0])
+    text = value.cast("string")
+    end = F.xxhash64(text)
+    found = F.from_json(F.concat(F.lit('{"event":'), text, F.lit(',"end":'), end.cast("string"), F.lit("}")),
+                        _EVENT, {"allowSingleQuotes": "false"})
+    return F.when(found["end"] == end, found["event"])
+
+
+def _event_id(event: Column, value: Column) -> Column:
+    """The id as text if it is a JSON number or string; other values give null.
+
+    Objects, arrays and truth values come out of the parser as text, too, so
+    ids that look like one are looked up in the message again.
+    """
+    uuid = event["uuid"]
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value.cast("string")), "$.uuid", "variant"))
+    return F.when(uuid.rlike(r"\A(true\z|false\z|[\[{])"), F.when(kind == "STRING", uuid)).otherwise(uuid)
 
 
 def _event_time(text: Column) -> Column:
@@ -38,14 +52,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """Parse each message's JSON value into uuid, event_type, event_time, location_id.
 
     A missing, null or unconvertible field is null while the other fields
-    survive; a numeric uuid is kept as its text; an event time must be an
+    survive; a uuid is a number or a string and kept as text; an event time must be an
     ISO-8601 date, alone or with a time of day; a value that is not exactly one
     JSON object gives four nulls.
     """
     return (messages
-            .select("partition", "offset", F.col("key").cast("string").alias("key"), "timestamp",
+            .select("partition", "offset", F.col("key").cast("string").alias("key"), "timestamp", "value",
                     _event(F.col("value")).alias("_e"))
-            .select(*DECODED_COLUMNS[:4], "_e.uuid", "_e.event_type",
+            .select(*DECODED_COLUMNS[:4], _event_id(F.col("_e"), F.col("value")).alias("uuid"), "_e.event_type",
                     _event_time(F.col("_e.event_time")).alias("event_time"), "_e.location_id"))
 
 
@@ -54,7 +68,7 @@ def skipped_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "partition", "offset", F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"), "timestamp",
-        _event(F.col("value")).getField("uuid").alias("_uuid"))
+        _event_id(_event(F.col("value")), F.col("value")).alias("_uuid"))
     return parsed.where(F.col("_uuid").isNull()).drop("_uuid")
 
 
@@ -98,6 +112,20 @@ def store_summary(store: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("event_type") == "dropoff", 1)).alias("n_dropoffs")))
 
 
+def store_growth(decoded: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per hour of broker time: messages, those without an event id, and the stored events.
+
+    ``sizes`` holds ``n_events`` of the table at the end of each hour (``second``:
+    the hour's start in seconds since 1970).
+    """
+    hours = decoded.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_messages"), F.count(F.when(F.col("uuid").isNull(), 1)).alias("n_skipped"))
+    in_order = Window.orderBy("hour_start")  # one row per hour
+    return (hours.join(sizes.select(F.timestamp_seconds("second").alias("hour_start"), "n_events"), "hour_start")
+            .select("hour_start", "n_messages", "n_skipped",
+                    (F.col("n_events") - F.lag("n_events", 1, 0).over(in_order)).alias("n_new"), "n_events"))
+
+
 def uuid_key_conflicts(store: DataFrame) -> DataFrame:
     """Event ids stored under two or more keys (a null key counts as one).
 
@@ -141,9 +169,10 @@ def dropped_from_windows(streamed: DataFrame, recount: DataFrame) -> DataFrame:
     """
     keys = ["window_start", "location_id", "event_type", "location"]
     last = streamed.agg(F.max("window_end").alias("_last"))
-    counted = streamed.groupBy(*keys).agg(F.sum("event_count").alias("counted"))
+    counted = streamed.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.sum("event_count").alias("counted"))
     closed = recount.join(F.broadcast(last), F.col("window_end") <= F.col("_last")).drop("_last")
-    return (closed.join(counted, keys, "left")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]  # the event type can be null
+    return (closed.join(counted, same, "left")
             .select("window_start", "window_end", *keys[1:], "event_count",
                     F.coalesce("counted", F.lit(0)).alias("counted"))
             .withColumn("n_dropped", F.col("event_count") - F.col("counted")))

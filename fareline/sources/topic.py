@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def _kafka_parts(location: str) -> tuple[str, str]:
 
 
 def read_topic_stream(spark: SparkSession, location: str,
-                      max_files_per_trigger: int | None = None,
+                      max_files_per_trigger: int = 1000,
                       max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
     """Stream the topic from its earliest record, in micro-batches of bounded size."""
     if _is_kafka(location):
@@ -41,9 +42,7 @@ def read_topic_stream(spark: SparkSession, location: str,
                 .option("startingOffsets", "earliest")
                 .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
                 .load())
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, location):
         # The file source watches folders: watch the parent for this file name.
         parent, name = location.rstrip("/").rsplit("/", 1)
@@ -66,7 +65,6 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
                 .option("kafka.bootstrap.servers", servers)
                 .option("subscribe", topic)
                 .option("startingOffsets", "earliest")
-                .option("maxOffsetsPerTrigger", max_offsets_per_trigger)
                 .option("endingOffsets", "latest")
                 .load())
     return spark.read.schema(MESSAGE_SCHEMA).parquet(location)
@@ -79,8 +77,8 @@ def topic_records(messages: DataFrame, location: str, partitions: int = 8,
     ``key`` and ``value`` become bytes; the record columns are added.
 
     The topic name is the folder name, the partition is chosen from the key,
-    the timestamp is the send time.  File topics have no broker to assign
-    offsets, so ``offset`` is left null.  Other columns are kept.
+    the timestamp is the send time.  ``offset`` is left null for
+    :func:`with_offsets`.  Other columns are kept.
     """
     name = location.rstrip("/").rsplit("/", 1)[-1]
     stamp = utc_timestamp(sent_at) if sent_at else F.current_timestamp()
@@ -96,6 +94,24 @@ def topic_records(messages: DataFrame, location: str, partitions: int = 8,
         F.lit(0).alias("timestampType"))
 
 
+def with_offsets(records: DataFrame, location: str) -> DataFrame:
+    """Number the records in their present order, behind all that the file topic holds.
+
+    Offsets ascend within each topic partition and never repeat; as on a broker,
+    they may have gaps.
+    """
+    spark, last = records.sparkSession, None
+    if not _is_kafka(location) and path_exists(spark, location):
+        last = read_topic(spark, location).agg(F.max("offset")).first()[0]
+    return records.withColumn("offset", F.monotonically_increasing_id() + F.lit(-1 if last is None else last) + 1)
+
+
+def create_topic(spark: SparkSession, location: str) -> None:
+    """Make the folder of a file topic, so that a consumer can start before the first message."""
+    _, path, fs = _fs(spark, location)
+    fs.mkdirs(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -107,7 +123,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def publish_in_order(spark: SparkSession, staged_path: str, slice_col: str, slices: range,
+def publish_in_order(spark: SparkSession, staged_path: str, slice_col: str, slices: Iterable[int],
                      location: str) -> None:
     """Send staged slices to the topic one after another, in ``slices`` order.
 

@@ -82,3 +82,22 @@ def test_decoding_is_strict_about_json_and_times(spark):
     assert got == [("1", T(2024, 9, 3, 20, 0, 12)), ("2", None), ("3", None), (None, None), (None, None),
                    (None, None), ("8", T(2024, 9, 3)), ("9", T(2024, 9, 3, 1, 2, 3)), (None, None), (None, None)]
     assert messages.skipped_messages(df).count() == 5
+
+
+def test_text_after_the_object_and_other_ids_than_numbers_and_strings_are_rejected(spark):
+    # Values made up for the test.
+    values = ['{"uuid":1}] junk', '{"uuid":2},"end":1}', '{"uuid":true}', '{"uuid":"true"}', '{"uuid":{"a":1}}',
+              '{"uuid":"{a}"}', '{"uuid":[1]}', '{"uuid":1.5}', ' {"uuid":"x"}\n', '{"uuid":3,"event_time":"2024-09-03\\n"}',
+              '{"uuid":4,"event_type":"a\\"}b"}']
+    got = messages.decode_messages(topic(spark, [("7", v) for v in values])).orderBy("offset").collect()
+    assert [r.uuid for r in got] == [None, None, None, "true", None, "{a}", None, "1.5", "x", "3", "4"]
+    assert got[9].event_time is None and got[10].event_type == 'a"}b'
+    assert messages.skipped_messages(topic(spark, [("7", v) for v in values])).count() == 5
+
+
+def test_counted_events_without_a_type_are_not_dropped(spark):
+    window = (T(2024, 9, 3, 8), T(2024, 9, 3, 8, 5))
+    counts = spark.createDataFrame([(*window, 1, None, "A", 3), (*window, 1, "pickup", "A", 2)],
+                                   "window_start timestamp, window_end timestamp, location_id int, event_type string, "
+                                   "location string, event_count long")
+    assert {r.n_dropped for r in messages.dropped_from_windows(counts, counts).collect()} == {0}

@@ -67,3 +67,13 @@ def test_a_second_run_replaces_what_the_name_stands_for(spark):
     with pytest.raises(AnalysisException):
         write_table(spark.range(3), f"{base}/2")
     spark.sql(f"DROP VIEW {name}")
+
+
+def test_row_ids_do_not_depend_on_where_the_folder_lies(spark, odd_dir):
+    trips = spark.read.parquet(os.path.join(odd_dir, "yellow_trips.parquet")).limit(300)
+    base = scratch_path(spark, "test_places")
+    trips.repartition(2).write.parquet(f"{base}/here/trips")
+    shutil.copytree(f"{base}/here/trips", f"{base}/a b/deeper/copy")
+    ids = [{r.id for r in read_yellow_trips(spark, path, row_id="id").select("id").collect()}
+           for path in (f"{base}/here/trips", f"{base}/a b/deeper/copy", f"{base}/a b/deeper/copy/")]
+    assert len(ids[0]) == 300 and ids[0] == ids[1] == ids[2]
