@@ -9,7 +9,9 @@ one-minute processing-time trigger (``fareline.streaming.monitor``).
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +19,18 @@ from pyspark.sql import functions as F
 from fareline.operators import messages as msg
 from fareline.operators.events import label_window_counts, window_counts
 from fareline.operators.zones import zone_labels
-from fareline.schemas import WINDOW_DURATION, WINDOW_SLIDE
+from fareline.schemas import REPLAY_DAY, WINDOW_DURATION, WINDOW_SLIDE
 from fareline.session import scratch_path, table_path, use_utc
-from fareline.sources.topic import read_topic, read_topic_stream
+from fareline.plans.producer import publish_events
+from fareline.sources.topic import create_topic, publish_in_order, read_topic, read_topic_stream
 from fareline.sources.zones import read_zone_lookup
 from fareline.streaming import metrics, store
 from fareline.streaming.monitor import start_live_monitor
 from fareline.streaming.runner import CATCH_UP, run
 
+# A trigger for streams that a job feeds and waits for.
+AT_ONCE = {"processingTime": "0 seconds"}
+HOUR = 3600
 
 
 def _topic(data_dir: str) -> str:
@@ -84,6 +90,62 @@ def store_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.store_rows(store.read_event_store(spark, table))
 
 
+def stored_hours(spark: SparkSession, data_dir: str, table_name: str) -> Iterator[int]:
+    """Replay the topic hour by hour of broker time into the running event store ``table_name``.
+
+    One stream runs all the time.  The start of each hour (in hours since 1970) is
+    given once its messages, and none after them, are stored.
+    """
+    base = scratch_path(spark, "event_store_hours")
+    hour = F.floor(F.unix_timestamp("timestamp") / HOUR)
+    messages = read_topic(spark, _topic(data_dir)).withColumn("_hour", hour)
+    messages.repartitionByRange("_hour", "timestamp").write.partitionBy("_hour").parquet(f"{base}/staged")
+    hours = [r[0] for r in spark.read.parquet(f"{base}/staged").select("_hour").distinct().orderBy("_hour").collect()]
+    create_topic(spark, f"{base}/topic")
+    query = store.start_event_store(msg.decode_messages(read_topic_stream(spark, f"{base}/topic")), f"{base}/table",
+                                    f"{base}/checkpoint", trigger=AT_ONCE, table_name=table_name)
+    try:
+        for start in hours:
+            publish_in_order(spark, f"{base}/staged", "hour", [start], f"{base}/topic")
+            query.processAllAvailable()
+            yield start
+    finally:
+        query.stop()
+
+
+def event_store_growth_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of each hour of broker time, and the events the table showed when the hour was stored."""
+    use_utc(spark)
+    table = new_table_name()
+    sizes = [(hour * HOUR, store.read_event_store(spark, table).count()) for hour in stored_hours(spark, data_dir, table)]
+    return msg.store_growth(decoded_messages(spark, data_dir), spark.createDataFrame(sizes, "second long, n_events long"))
+
+
+def compact_event_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the event table after every hour of a running stream; returns all its rows, by name."""
+    use_utc(spark)
+    table = new_table_name()
+    for _ in stored_hours(spark, data_dir, table):
+        store.compact_registered_store(spark, table)
+    return store.store_rows(spark.table(table))
+
+
+def replay_day_to_store(spark: SparkSession, data_dir: str, day: dt.date = REPLAY_DAY) -> DataFrame:
+    """Publish one day's rides slice by slice while the event store consumes the topic; returns its rows."""
+    use_utc(spark)
+    base, table = scratch_path(spark, "replay_day"), new_table_name()
+    create_topic(spark, f"{base}/ride-events")
+    query = store.start_event_store(
+        msg.decode_messages(read_topic_stream(spark, f"{base}/ride-events")), f"{base}/table", f"{base}/checkpoint",
+        trigger=AT_ONCE, table_name=table)
+    try:
+        publish_events(spark, data_dir, f"{base}/ride-events", f"{base}/staged", day)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return store.read_event_store(spark, table).select("key", "uuid", "event_type", "event_time", "location_id")
+
+
 def event_store_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events, pickups and dropoffs per partition key."""
     table = run_event_store(spark, data_dir)

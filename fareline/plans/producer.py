@@ -19,7 +19,7 @@ from fareline.schemas import (
     REPLAY_CUTOFF_SECONDS, REPLAY_DAY, REPLAY_SLICE_SECONDS, WINDOW_DURATION, WINDOW_SLIDE,
 )
 from fareline.session import scratch_path, table_path, use_utc
-from fareline.sources.topic import path_exists, publish_in_order, topic_records
+from fareline.sources.topic import path_exists, publish_in_order, topic_records, with_offsets
 from fareline.sources.trips import read_rideshare_trips
 from fareline.sources.zones import read_zone_lookup
 
@@ -75,8 +75,8 @@ def publish_events(spark: SparkSession, data_dir: str, topic: str, staging: str,
         staged = topic_records(messages, topic).withColumn("_slice", F.col("slice"))
         # Range-partition by (slice, time): each half-minute slice lands in one
         # or two files, while the large backfill slice is still split across tasks.
-        (staged.repartitionByRange("_slice", "event_time")
-         .write.partitionBy("_slice").parquet(staging))
+        ordered = staged.repartitionByRange("_slice", "event_time").sortWithinPartitions("_slice", "event_time")
+        with_offsets(ordered, topic).write.partitionBy("_slice").parquet(staging)
     n_slices = 1 + -(-(24 * 3600 - cutoff) // width)
     publish_in_order(spark, staging, "slice", range(n_slices), topic)
     sent = spark.read.parquet(staging if topic.startswith("kafka://") else topic)

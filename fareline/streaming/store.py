@@ -6,10 +6,17 @@ offset, and writes it below ``zone_key=<key>/batch_id=<n>/`` of the table folder
 Reads settle rows across batches the same way (merge on read), so re-sent
 copies change nothing and a corrected event replaces the earlier one.  Messages
 without an event id are skipped and counted per batch in ``_skipped/``.
+
+A registered table gains only the partitions of each new batch, so a batch costs
+the same however long the stream has run.  ``compact_registered_store`` keeps the
+number of partitions and row versions low while the stream goes on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +48,19 @@ def _with_zone_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("zone_key", F.coalesce(F.concat(F.lit("="), "key"), F.lit("none")))
 
 
+def _partition(zone_key: str, batch_id: int) -> str:
+    text = zone_key.replace("\\", "\\\\").replace("'", "\\'")
+    return f"PARTITION (zone_key = '{text}', batch_id = {batch_id})"
+
+
+def _show_batch(spark: SparkSession, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Let table ``name`` show a written batch; there are as many partitions as zone keys in ``rows``."""
+    found = [_partition(r.zone_key, batch_id) for r in _with_zone_key(rows.select("key").distinct()).collect()]
+    if found:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(found)}")
+    spark.catalog.refreshTable(name)
+
+
 def _upsert_batch(table_path: str, table_name: str | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -57,7 +77,7 @@ def _upsert_batch(table_path: str, table_name: str | None = None):
                 F.count(F.lit(1)).alias("n_skipped"))
             write_batch_partition(skipped, f"{table_path}/_skipped", batch_id)
             if table_name:
-                batch.sparkSession.catalog.recoverPartitions(table_name)
+                _show_batch(batch.sparkSession, table_name, batch.where("uuid IS NOT NULL"), batch_id)
         finally:
             batch.unpersist()
     return handle
@@ -81,6 +101,10 @@ def start_event_store(decoded: DataFrame, table_path: str, checkpoint: str,
         return writer.start()
 
 
+def _location(spark: SparkSession, name: str) -> str:
+    return {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}.get("Location", "")
+
+
 def register_event_store(spark: SparkSession, name: str, table_path: str) -> None:
     """Register the store folder as a partitioned table ``name`` in the catalog.
 
@@ -89,9 +113,9 @@ def register_event_store(spark: SparkSession, name: str, table_path: str) -> Non
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORE_SCHEMA.fields)
     if spark.catalog.tableExists(name):
-        place = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        if place.get("Location", "").split(":", 1)[-1].lstrip("/") != table_path.split(":", 1)[-1].lstrip("/"):
-            raise ValueError(f"table {name} exists at {place.get('Location')}; choose another name")
+        place = _location(spark, name)
+        if place.split(":", 1)[-1].lstrip("/") != table_path.split(":", 1)[-1].lstrip("/"):
+            raise ValueError(f"table {name} exists at {place}; choose another name")
     else:
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
                   f"PARTITIONED BY ({', '.join(PARTITIONS)}) LOCATION '{table_path}'")
@@ -139,3 +163,34 @@ def compact_event_store(spark: SparkSession, source: str, target: str,
     if table_name:
         register_event_store(spark, table_name, target)
     return read_event_store(spark, target)
+
+
+def _shown_partitions(spark: SparkSession, name: str) -> Iterable[tuple[str, int]]:
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        key, batch = (unquote(part.split("=", 1)[1]) for part in row.partition.split("/"))
+        yield key, int(batch)
+
+
+def compact_registered_store(spark: SparkSession, name: str) -> None:
+    """Store each event of table ``name`` once, in one set of files per key, while the stream goes on.
+
+    The current rows of all batches shown so far are written below a new negative
+    batch id and shown next to them; then the table stops showing what they
+    replace.  Reads settle row versions all the time, so they are right before,
+    between and after these steps, and a compaction that breaks off can be
+    repeated.  A batch that is written again later adds only rows that reads
+    settle.  Superseded files stay in the folder, for readers that began before.
+    """
+    old = sorted(_shown_partitions(spark, name))
+    if not old:
+        return
+    batches = {batch for _, batch in old}
+    new = min(0, *batches) - 1
+    versions = spark.table(name).where(F.col("batch_id") <= max(batches))
+    current = latest_per_key(versions, order=("timestamp", "offset", "batch_id")).drop("batch_id", "zone_key")
+    write_batch_partition(_with_zone_key(current.repartitionByRange("key", "uuid")), _location(spark, name), new,
+                          partition_by=("zone_key",))
+    _show_batch(spark, name, versions, new)
+    for at in range(0, len(old), 500):
+        replaced = ", ".join(_partition(*p) for p in old[at:at + 500])
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {replaced}")

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -219,3 +220,73 @@ def test_per_batch_top_zone_equals_the_top_closed_window_in_one_catch_up(spark,
            f"ORDER BY event_count DESC, window_start, location_id, location LIMIT 1")
     want = duck(odd_dir).sql(sql).fetchall()
     assert got == [tuple(w) for w in want]
+
+
+def current_rows(spark, table):
+    return sorted(map(str, store.store_rows(store.read_event_store(spark, table)).collect()))
+
+
+def test_compacting_between_batches_changes_no_row_and_leaves_one_version(spark):
+    # Made-up batches with a correction, a moved event, odd keys and a copy.
+    batches = [[("1", "a", "pickup"), ("it's %=/", "b", "pickup"), (None, "c", "pickup"), ("", "c", "pickup")],
+               [("1", "a", "pickup"), ("1", "a", "dropoff"), ("2", "b", "pickup")], [("1", "d", "pickup"), (None, "c", "x")]]
+    later = [event_batch(spark, b).withColumn("timestamp", F.expr(f"timestamp + INTERVAL {i} HOURS"))
+             for i, b in enumerate(batches)]
+    results = []
+    for compact_after in ((), (0,), (1,), (0, 1, 2, 2)):
+        base = scratch_path(spark, "test_compact_live")
+        name = f"compacted_{len(results)}_of_this_test"
+        store.register_event_store(spark, name, f"{base}/table")
+        handle = store._upsert_batch(f"{base}/table", name)
+        for i, batch in enumerate(later):
+            handle(batch, i)
+            for _ in range(compact_after.count(i)):
+                store.compact_registered_store(spark, name)
+            if i in compact_after:
+                assert spark.table(name).count() == store.read_event_store(spark, name).count()
+        handle(later[2], 2)  # the newest batch is written again
+        results.append(current_rows(spark, name))
+    assert len(results[0]) == 6 and all(r == results[0] for r in results)
+    assert len(list(store._shown_partitions(spark, name))) == 7
+
+
+def test_store_growth_and_compaction_follow_the_running_stream(spark, odd_dir):
+    from fareline.plans import live
+
+    final = store.store_rows(store.read_event_store(spark, live.run_event_store(spark, odd_dir)))
+    want = sorted(map(str, final.collect()))
+    growth = live.event_store_growth_by_hour(spark, odd_dir).orderBy("hour_start").collect()
+    events = [r.n_events for r in growth]
+    assert len(growth) > 2 and events == sorted(events) and events[-1] == len(want)
+    assert sum(r.n_new for r in growth) == len(want)
+    decoded = live.decoded_messages(spark, odd_dir)
+    for r in growth[:2]:
+        before = decoded.where(F.col("timestamp") < r.hour_start + dt.timedelta(hours=1)).where("uuid IS NOT NULL")
+        assert r.n_events == before.select("key", "uuid").distinct().count()
+    assert sum(r.n_messages for r in growth) == decoded.count()
+    assert sorted(map(str, live.compact_event_store(spark, odd_dir).collect())) == want
+
+
+def test_a_replayed_day_is_stored_event_by_event_also_after_a_restart(spark, odd_dir):
+    from fareline.plans import live, producer
+
+    def counted(rows):
+        return Counter((r.key, r.event_type, r.event_time, r.location_id) for r in rows)
+
+    stored = live.replay_day_to_store(spark, odd_dir).collect()
+    events = producer.encode_ride_events(spark, odd_dir).withColumn("event_time", F.date_trunc("millisecond", "event_time"))
+    assert counted(stored) == counted(events.collect())
+    assert len({r.uuid for r in stored}) == len(stored)
+    base = scratch_path(spark, "test_replay_restart")
+    published = producer.publish_events(spark, odd_dir, f"{base}/topic", f"{base}/staged")
+    records = read_topic(spark, f"{base}/topic")
+    assert records.select("offset").distinct().count() == published.count() == len(stored)
+    for _ in range(2):  # the second start finds nothing new
+        query = run(store.start_event_store(decoded_stream_of(spark, f"{base}/topic"), f"{base}/table", f"{base}/cp",
+                                            trigger=CATCH_UP))
+        assert store.read_event_store(spark, f"{base}/table").count() == len(stored)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 0
+
+
+def decoded_stream_of(spark, topic_dir):
+    return messages.decode_messages(read_topic_stream(spark, topic_dir))
