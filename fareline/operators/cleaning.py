@@ -70,9 +70,14 @@ def exclude_zones(trips: DataFrame, zone_ids: Iterable[int] = (UNKNOWN_ZONE,)) -
     return trips.where(outside_zones(zone_ids))
 
 
+def filter_payment(trips: DataFrame, payment: int) -> DataFrame:
+    """Keep trips paid in one way."""
+    return trips.where(F.col("payment_type") == payment)
+
+
 def filter_card_payments(trips: DataFrame) -> DataFrame:
     """Keep card-paid trips, the only ones whose tips are recorded."""
-    return trips.where(F.col("payment_type") == CARD_PAYMENT)
+    return filter_payment(trips, CARD_PAYMENT)
 
 
 def cap_total_amount(trips: DataFrame, cap: float = TOTAL_AMOUNT_CAP) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fareline.functions.columns import epoch_seconds, seconds_since_midnight
 from fareline.operators.cleaning import (
-    DROPOFF, PICKUP, cap_total_amount, exclude_zones, filter_card_payments,
+    DROPOFF, PICKUP, cap_total_amount, exclude_zones, filter_payment,
 )
 from fareline.operators.zones import attach_zone_names
-from fareline.schemas import ML_COLUMNS, OUTSIDE_CITY_ZONE, TOTAL_AMOUNT_CAP
+from fareline.schemas import CARD_PAYMENT, ML_COLUMNS, OUTSIDE_CITY_ZONE, TOTAL_AMOUNT_CAP
 
 
 def with_time_features(trips: DataFrame) -> DataFrame:
@@ -33,12 +33,14 @@ def trip_time_features(clean: DataFrame) -> DataFrame:
 
 
 def tip_features(clean: DataFrame, labels: DataFrame, cap: float = TOTAL_AMOUNT_CAP,
-                 excluded_zones=(OUTSIDE_CITY_ZONE,), keep: tuple[str, ...] = ()) -> DataFrame:
+                 excluded_zones=(OUTSIDE_CITY_ZONE,), keep: tuple[str, ...] = (),
+                 payment: int = CARD_PAYMENT) -> DataFrame:
     """The model table: card-paid, in-city, non-outlier clean trips with labels.
 
     Filters run before the label joins so the broadcast joins see fewer rows.
-    ``keep`` names extra columns to carry (for example a row id).
+    ``keep`` names extra columns to carry (for example a row id); ``payment``
+    chooses trips paid in another way.
     """
-    rows = cap_total_amount(filter_card_payments(exclude_zones(clean, excluded_zones)), cap)
+    rows = cap_total_amount(filter_payment(exclude_zones(clean, excluded_zones), payment), cap)
     located = attach_zone_names(rows, labels)
     return with_time_features(located).select(*ML_COLUMNS, *keep)

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
-    OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler,
+    OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler, VectorSlicer,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,17 +120,6 @@ def feature_stages(categorical: Sequence[str], numeric: Sequence[str]) -> list:
     ]
 
 
-def tip_pipeline(table: DataFrame, label: str = ML_LABEL,
-                 exclude: Sequence[str] = NON_FEATURES) -> Pipeline:
-    """Feature stages plus least squares with an intercept and no regularisation."""
-    categorical, numeric = feature_columns(table.schema, label, exclude)
-    lr = LinearRegression(labelCol=label, featuresCol="features", predictionCol="prediction",
-                          regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
-                          # With collinear columns the solver iterates; this brings it to least squares.
-                          maxIter=1000, tol=1e-12)
-    return Pipeline(stages=[*feature_stages(categorical, numeric), lr])
-
-
 def feature_vectors(table: DataFrame, label: str = ML_LABEL,
                     exclude: Sequence[str] = NON_FEATURES) -> DataFrame:
     """Each row's label and its dense feature vector as an array of doubles."""
@@ -138,12 +129,50 @@ def feature_vectors(table: DataFrame, label: str = ML_LABEL,
         label, vector_to_array("features").alias("features"))
 
 
+# Share of a column's variance that the columns before it must leave open; below
+# it, the column is their linear combination up to rounding.
+MIN_OWN_VARIANCE = 1e-10
+
+
+def independent_columns(correlations: np.ndarray, variances: np.ndarray) -> list[int]:
+    """Columns that are no linear combination of an intercept and the columns before them."""
+    n = len(correlations)
+    factor, chosen = np.zeros((n, n)), []
+    for j in np.flatnonzero(variances > 0).tolist():
+        own = 1 - factor[j] @ factor[j]
+        if own > MIN_OWN_VARIANCE:
+            # Constant columns have no correlation.
+            column = (np.nan_to_num(correlations[:, j]) - factor @ factor[j]) / np.sqrt(own)
+            factor[j:, len(chosen)] = column[j:]
+            chosen.append(j)
+    return chosen
+
+
 def fit(table: DataFrame, label: str = ML_LABEL, exclude: Sequence[str] = NON_FEATURES) -> PipelineModel:
-    return tip_pipeline(table, label, exclude).fit(table)
+    """Fit exact least squares with an intercept and no regularisation.
+
+    Columns that others determine are left out of the regression (a zone label
+    that only occurs together with another, say).  They change no fitted value,
+    and without them the normal equations have one solution.  The correlation
+    matrix has one row per feature, so it grows with the zones and not the trips.
+    """
+    categorical, numeric = feature_columns(table.schema, label, exclude)
+    features = Pipeline(stages=feature_stages(categorical, numeric)).fit(table)
+    vectors = features.transform(table)
+    variances = vectors.select(Summarizer.variance(F.col("features"))).first()[0].toArray()
+    correlations = Correlation.corr(vectors, "features").first()[0].toArray()
+    slicer = VectorSlicer(inputCol="features", outputCol="independent_features",
+                          indices=independent_columns(correlations, variances) or [0])
+    regression = LinearRegression(labelCol=label, featuresCol="independent_features", predictionCol="prediction",
+                                  regParam=0.0, elasticNetParam=0.0, fitIntercept=True, solver="normal")
+    return PipelineModel([*features.stages, slicer, regression.fit(slicer.transform(vectors))])
 
 
 def n_features(model: PipelineModel) -> int:
-    return int(model.stages[-1].numFeatures)
+    """Length of the feature vector, columns left out of the regression included."""
+    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
+    labels = _indexer(model).labelsArray
+    return sum(len(x) - 1 for x in labels) + len(assembler.getInputCols()) - len(labels)
 
 
 def fit_metrics(predictions: DataFrame, label: str = ML_LABEL) -> DataFrame:
@@ -161,25 +190,31 @@ def fit_metrics(predictions: DataFrame, label: str = ML_LABEL) -> DataFrame:
         (F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_var") * F.col("n_rows"))).alias("r2"))
 
 
-def score_held_out(model: PipelineModel, table_with_split: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every row with ``prediction``: set for test rows whose labels the model knows.
+def _indexer(model: PipelineModel) -> StringIndexerModel:
+    return next(s for s in model.stages if isinstance(s, StringIndexerModel))
+
 
-    Test rows with a label never seen in training cannot be encoded and keep
-    a null prediction, as do training rows.  The known-label check uses the
-    fitted indexer's label lists (bounded by the number of zones).
+def score(model: PipelineModel, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of every row with its ``prediction``, null if the model does not know a label.
+
+    A row with an unknown label is scored under a known one and its prediction
+    dropped, so all rows are read once.  The label lists are bounded by the number
+    of zones.
     """
-    indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
-    known = F.lit(True)
+    indexer, known, ready = _indexer(model), F.lit(True), rows.select("*", F.struct(*columns).alias("_row"))
     for text_col, labels in zip(indexer.getInputCols(), indexer.labelsArray):
         col = text_col[: -len("_text")]
-        known = known & F.concat(F.lit(LABEL_PREFIX), F.col(col)).isin(list(labels))
-    test = table_with_split.where(F.col("split") == "test")
-    scored = model.transform(test.where(known)).select(*columns, "split", "prediction")
-    unscored = test.where(~known | known.isNull()).select(
-        *columns, "split", F.lit(None).cast("double").alias("prediction"))
-    train = table_with_split.where(F.col("split") == "train").select(
-        *columns, "split", F.lit(None).cast("double").alias("prediction"))
-    return train.unionByName(scored).unionByName(unscored)
+        seen = F.coalesce(F.concat(F.lit(LABEL_PREFIX), F.col(f"_row.{col}")).isin(list(labels)), F.lit(False))
+        known = known & seen
+        ready = ready.withColumn(col, F.when(seen, F.col(col)).otherwise(labels[0][len(LABEL_PREFIX):]))
+    return model.transform(ready.withColumn("_known", known)).select(
+        "_row.*", F.when(F.col("_known"), F.col("prediction")).alias("prediction"))
+
+
+def score_held_out(model: PipelineModel, table_with_split: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every row with ``prediction``: set for test rows whose labels the model knows."""
+    scored = score(model, table_with_split, [*columns, "split"])
+    return scored.withColumn("prediction", F.when(F.col("split") == "test", F.col("prediction")))
 
 
 def held_out_metrics(scored: DataFrame, label: str = ML_LABEL) -> DataFrame:

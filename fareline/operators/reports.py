@@ -11,13 +11,16 @@ of values, over which a large group is spread (:mod:`fareline.operators.quantile
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.columns import is_tipped, tip_ratio
-from fareline.operators.cleaning import PICKUP, filter_card_payments
+from fareline.functions.joins import broadcast_bounded
+from fareline.operators.cleaning import PICKUP, filter_card_payments, in_date_range
 from fareline.operators.quantiles import median_of_ranges, value_ranges
 from fareline.schemas import MIN_ZONE_TRIPS
 
@@ -241,3 +244,30 @@ def report_suite(located: DataFrame, min_trips: int = MIN_ZONE_TRIPS) -> DataFra
                         "median_tip", "avg_tip", "n_trips", "n_tipped",
                         (F.col("n_tipped") / F.col("n_trips")).alias("tipped_share")))
     return count_rows.unionByName(tip_rows).select(*SUITE_COLUMNS)
+
+
+def table_overview(tables: dict[str, DataFrame]) -> DataFrame:
+    """Trips and summed tips per table name and pickup label."""
+    parts = [df.groupBy("PULocation").agg(F.count(F.lit(1)).alias("n_trips"), F.sum("tip_amount").alias("total_tip"))
+             .select(F.lit(name).alias("table_name"), "PULocation", "n_trips", "total_tip") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def pickups_of_both(yellow: DataFrame, rideshare: DataFrame, labels: DataFrame,
+                    first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Yellow-cab and ride-hail pickups per zone label and UTC hour, from ``first_day`` to ``last_day``.
+
+    Each side is counted per zone id and hour before labels are joined, so no
+    trip is shuffled.  A zone or hour with only one kind of trip has 0 of the other.
+    """
+    def counted(trips: DataFrame, pickup: str, yellow_trip: int) -> DataFrame:
+        n = F.count(F.lit(1))
+        return (trips.where(in_date_range(pickup, first_day, last_day))
+                .groupBy(F.col("PULocationID").alias("location_id"), F.hour(pickup).alias("hour"))
+                .agg((n * yellow_trip).alias("n_yellow"), (n * (1 - yellow_trip)).alias("n_rideshare")))
+
+    both = counted(yellow, "tpep_pickup_datetime", 1).unionByName(counted(rideshare, "pickup_datetime", 0))
+    zones = broadcast_bounded(labels.select("location_id", "location").distinct())
+    return (both.join(zones, "location_id").groupBy("location", "hour")
+            .agg(F.sum("n_yellow").alias("n_yellow"), F.sum("n_rideshare").alias("n_rideshare"))
+            .withColumn("rideshare_share", F.col("n_rideshare") / (F.col("n_yellow") + F.col("n_rideshare"))))

@@ -10,14 +10,19 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.operators import cleaning, features, model, reports, zones
-from fareline.schemas import ML_COLUMNS, OUTSIDE_CITY_ZONE, UNKNOWN_ZONE
+from fareline.operators import cleaning, model, reports, zones
+from fareline.operators.features import tip_features as features_of
+from fareline.operators.features import trip_time_features as time_features_of
+from fareline.schemas import CASH_PAYMENT, ML_COLUMNS, ML_LABEL, OUTSIDE_CITY_ZONE, UNKNOWN_ZONE
 from fareline.session import scratch_path, table_path, use_utc
 from fareline.sources.tables import publish_table, write_table
-from fareline.sources.trips import read_yellow_trips
+from fareline.sources.trips import read_rideshare_trips, read_yellow_trips
 from fareline.sources.zones import read_zone_lookup
 
 ROW_ID = "source_row_id"
@@ -102,13 +107,16 @@ def capped_total_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per clean trip: seconds since midnight, duration, amount before tip."""
-    return features.trip_time_features(clean_yellow_trips(spark, data_dir))
+    return time_features_of(clean_yellow_trips(spark, data_dir))
 
 
 # Labelling ----------------------------------------------------------------
 
-def located_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean trips with zone labels in place of the ids (not stored)."""
+def located_trips(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Clean trips with zone labels in place of the ids, or the stored ``table`` of them."""
+    if table:
+        use_utc(spark)
+        return spark.table(table)
     return zones.attach_zone_names(clean_yellow_trips(spark, data_dir),
                                    zone_labels(spark, data_dir))
 
@@ -132,83 +140,94 @@ def locate_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reports ------------------------------------------------------------------
+# Each reads the raw trips, or the stored located table that ``located`` names.
 
-def popular_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_pickup_zones(spark: SparkSession, data_dir: str, located: str | None = None) -> DataFrame:
     """Located trips per pickup label, busiest first."""
-    return reports.popular_pickup_zones(located_trips(spark, data_dir))
+    return reports.popular_pickup_zones(located_trips(spark, data_dir, located))
 
 
-def popular_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_dropoff_zones(spark: SparkSession, data_dir: str, located: str | None = None) -> DataFrame:
     """Located trips per dropoff label, busiest first."""
-    return reports.popular_dropoff_zones(located_trips(spark, data_dir))
+    return reports.popular_dropoff_zones(located_trips(spark, data_dir, located))
 
 
-def popular_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def popular_routes(spark: SparkSession, data_dir: str, located: str | None = None) -> DataFrame:
     """Located trips per directed (pickup, dropoff) label pair, busiest first."""
-    return reports.popular_routes(located_trips(spark, data_dir))
+    return reports.popular_routes(located_trips(spark, data_dir, located))
 
 
-def top_pickup_zones(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_pickup_zones(spark: SparkSession, data_dir: str, k: int = 10, located: str | None = None) -> DataFrame:
     """The ``k`` busiest pickup labels with their 1-based rank."""
-    return reports.top_pickup_zones(located_trips(spark, data_dir), k)
+    return reports.top_pickup_zones(located_trips(spark, data_dir, located), k)
 
 
-def tips_by_pickup_zone(spark: SparkSession, data_dir: str, min_trips: int = 1000) -> DataFrame:
+def tips_by_pickup_zone(spark: SparkSession, data_dir: str, min_trips: int = 1000, located: str | None = None) -> DataFrame:
     """Card-trip tip statistics per pickup label with at least ``min_trips`` trips."""
-    return reports.tips_by_pickup_zone(located_trips(spark, data_dir), min_trips)
+    return reports.tips_by_pickup_zone(located_trips(spark, data_dir, located), min_trips)
 
 
-def tips_by_dropoff_zone(spark: SparkSession, data_dir: str, min_trips: int = 1000) -> DataFrame:
+def tips_by_dropoff_zone(spark: SparkSession, data_dir: str, min_trips: int = 1000, located: str | None = None) -> DataFrame:
     """Card-trip tip statistics per dropoff label with at least ``min_trips`` trips."""
-    return reports.tips_by_dropoff_zone(located_trips(spark, data_dir), min_trips)
+    return reports.tips_by_dropoff_zone(located_trips(spark, data_dir, located), min_trips)
 
 
-def tips_by_route(spark: SparkSession, data_dir: str, min_trips: int = 1000) -> DataFrame:
+def tips_by_route(spark: SparkSession, data_dir: str, min_trips: int = 1000, located: str | None = None) -> DataFrame:
     """Card-trip tip statistics per directed label pair with at least ``min_trips`` trips."""
-    return reports.tips_by_route(located_trips(spark, data_dir), min_trips)
+    return reports.tips_by_route(located_trips(spark, data_dir, located), min_trips)
 
 
-def tips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def tips_by_hour(spark: SparkSession, data_dir: str, located: str | None = None) -> DataFrame:
     """Card-trip tip statistics per UTC pickup hour."""
-    return reports.tips_by_hour(located_trips(spark, data_dir))
+    return reports.tips_by_hour(located_trips(spark, data_dir, located))
 
 
-def tips_by_passenger_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def tips_by_passenger_count(spark: SparkSession, data_dir: str, located: str | None = None) -> DataFrame:
     """Card-trip tip statistics per passenger count, ranked by mean tip."""
-    return reports.tips_by_passenger_count(located_trips(spark, data_dir))
+    return reports.tips_by_passenger_count(located_trips(spark, data_dir, located))
 
 
-def tip_ratio_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_ratio_per_trip(spark: SparkSession, data_dir: str, located: str | None = None) -> DataFrame:
     """Per card trip, the tip as a fraction of the amount before the tip."""
-    return reports.tip_ratio_per_trip(located_trips(spark, data_dir))
+    return reports.tip_ratio_per_trip(located_trips(spark, data_dir, located))
 
 
-def tip_ratio_by_pickup_zone(spark: SparkSession, data_dir: str, min_trips: int = 1000) -> DataFrame:
+def tip_ratio_by_pickup_zone(spark: SparkSession, data_dir: str, min_trips: int = 1000, located: str | None = None) -> DataFrame:
     """Tip-ratio statistics per pickup label with at least ``min_trips`` trips."""
-    return reports.tip_ratio_by_pickup_zone(located_trips(spark, data_dir), min_trips)
+    return reports.tip_ratio_by_pickup_zone(located_trips(spark, data_dir, located), min_trips)
 
 
-def tip_ratio_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_ratio_by_hour(spark: SparkSession, data_dir: str, located: str | None = None) -> DataFrame:
     """Tip-ratio statistics per UTC pickup hour."""
-    return reports.tip_ratio_by_hour(located_trips(spark, data_dir))
+    return reports.tip_ratio_by_hour(located_trips(spark, data_dir, located))
 
 
 def approx_median_tip_by_pickup_zone(spark: SparkSession, data_dir: str,
-                                     min_trips: int = 1000) -> DataFrame:
+                                     min_trips: int = 1000, located: str | None = None) -> DataFrame:
     """Sketch median tip per pickup label (rank error at most 1/10000 of the group)."""
-    return reports.approx_median_tip_by_pickup_zone(located_trips(spark, data_dir), min_trips)
+    return reports.approx_median_tip_by_pickup_zone(located_trips(spark, data_dir, located), min_trips)
 
 
-def approx_median_tip_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_median_tip_by_hour(spark: SparkSession, data_dir: str, located: str | None = None) -> DataFrame:
     """Sketch median tip per UTC pickup hour."""
-    return reports.approx_median_tip_by_hour(located_trips(spark, data_dir))
+    return reports.approx_median_tip_by_hour(located_trips(spark, data_dir, located))
 
 
-def trip_report_suite(spark: SparkSession, data_dir: str, min_trips: int = 1000) -> DataFrame:
+def trip_report_suite(spark: SparkSession, data_dir: str, min_trips: int = 1000,
+                      located: str | None = None) -> DataFrame:
     """The report job: store the located table once, derive all seven reports from it."""
     use_utc(spark)
-    located = store_located_trips(spark, data_dir, scratch_path(spark, "report_suite"))
-    return reports.report_suite(located, min_trips)
+    trips = (spark.table(located) if located
+             else store_located_trips(spark, data_dir, scratch_path(spark, "report_suite")))
+    return reports.report_suite(trips, min_trips)
+
+
+def taxi_and_rideshare_pickups(spark: SparkSession, data_dir: str, first_day: dt.date = dt.date(2024, 9, 1),
+                               last_day: dt.date = dt.date(2024, 9, 7)) -> DataFrame:
+    """Pickups of yellow cabs and ride-hail cars per zone label and UTC hour, over the same days."""
+    return reports.pickups_of_both(
+        scan_yellow_trips(spark, data_dir), read_rideshare_trips(spark, table_path(data_dir, "rideshare_trips")),
+        zone_labels(spark, data_dir), first_day, last_day)
 
 
 # Model table --------------------------------------------------------------
@@ -218,8 +237,8 @@ def tip_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     trips = read_yellow_trips(spark, table_path(data_dir, "yellow_trips"), row_id=ROW_ID)
     clean = cleaning.clean_trips(trips)
-    return features.tip_features(clean, zone_labels(spark, data_dir),
-                                 excluded_zones=(OUTSIDE_CITY_ZONE,), keep=(ROW_ID,))
+    return features_of(clean, zone_labels(spark, data_dir),
+                       excluded_zones=(OUTSIDE_CITY_ZONE,), keep=(ROW_ID,))
 
 
 def store_tip_features(spark: SparkSession, data_dir: str, out_path: str,
@@ -242,6 +261,23 @@ def build_tip_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def refresh_trip_tables(spark: SparkSession, data_dir: str, located: str = "located_trips",
+                        features: str = "tip_features") -> DataFrame:
+    """Prepare the located table and the model table, and let both names stand for the new contents.
+
+    Reports and model jobs read the names (their ``located`` and ``features``
+    arguments).  Both tables are written first, so a run that fails changes
+    neither name.  Returns trips and tips per table and pickup label.
+    """
+    use_utc(spark)
+    base = scratch_path(spark, "trip_tables")
+    store_located_trips(spark, data_dir, f"{base}/located")
+    store_tip_features(spark, data_dir, f"{base}/features")
+    publish_table(spark, located, f"{base}/located")
+    publish_table(spark, features, f"{base}/features")
+    return reports.table_overview({"located": spark.table(located), "model": spark.table(features)})
+
+
 # Model --------------------------------------------------------------------
 
 SPLIT_KEY = (ROW_ID, "PULocation", "DOLocation")
@@ -278,29 +314,45 @@ def tip_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.feature_vectors(table)
 
 
-def _fit_all(spark: SparkSession, data_dir: str, job: str):
+def _fit_all(spark: SparkSession, data_dir: str, job: str, features: str | None = None):
+    """(rows, model, its folder): the model fitted on all rows of a new or the stored model table."""
     use_utc(spark)
     base = scratch_path(spark, job)
-    table = _model_table(spark, data_dir, base)
+    table = spark.table(features) if features else _model_table(spark, data_dir, base)
     fitted = model.fit(table)
     fitted.save(f"{base}/model")
-    return table, fitted
+    return table, fitted, f"{base}/model"
+
 
+def fit_tip_model(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
+    """Fit on every model-table row, save the model, report the in-sample fit.
 
-def fit_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on every model-table row, save the model, report the in-sample fit."""
-    table, fitted = _fit_all(spark, data_dir, "fit_tip_model")
+    ``features`` names a stored model table to read instead of making one.
+    """
+    table, fitted, _ = _fit_all(spark, data_dir, "fit_tip_model", features)
     metrics = model.fit_metrics(fitted.transform(table))
     return metrics.select("n_rows", F.lit(model.n_features(fitted)).cast("int").alias("n_features"),
                           "rmse", "r2")
 
 
-def predict_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_tips(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Every model-table row scored by the model fitted on all rows."""
-    table, fitted = _fit_all(spark, data_dir, "predict_tips")
+    table, fitted, _ = _fit_all(spark, data_dir, "predict_tips", features)
     return fitted.transform(table).select(*ML_COLUMNS, "prediction")
 
 
+def estimate_cash_tips(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
+    """Estimate the tips of cash trips, which no meter records, with the saved model of card trips.
+
+    A trip from or to a zone label that no card trip has there gets no estimate.
+    """
+    _, _, saved = _fit_all(spark, data_dir, "estimate_cash_tips", features)
+    clean = clean_yellow_trips(spark, data_dir)
+    cash = features_of(clean, zone_labels(spark, data_dir), payment=CASH_PAYMENT)
+    columns = [c for c in ML_COLUMNS if c != ML_LABEL]
+    return model.score(PipelineModel.load(saved), cash.select(*columns), columns)
+
+
 def tip_model_residuals_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean residual and RMSE per pickup label of the all-rows model."""
     return model.residuals_by(predict_tips(spark, data_dir), "PULocation")

@@ -462,6 +462,26 @@ SELECT window_start, window_end, event_type, location_id, location, event_count
 BUSIEST_PICKUP_ZONE_PER_WINDOW_SQL = _busiest_stream("pickup")
 BUSIEST_DROPOFF_ZONE_PER_WINDOW_SQL = _busiest_stream("dropoff")
 
+REFRESH_TRIP_TABLES_SQL = _with(_CLEAN, _LABELS, _LOCATED, _ML) + """
+SELECT 'located' AS table_name, PULocation, count(*) AS n_trips, sum(tip_amount) AS total_tip
+FROM located GROUP BY PULocation
+UNION ALL
+SELECT 'model', PULocation, count(*), sum(tip_amount) FROM ml GROUP BY PULocation
+"""
+
+TAXI_AND_RIDESHARE_PICKUPS_SQL = _with(_LABELS) + """
+, pickups AS (
+  SELECT PULocationID AS location_id, timezone('UTC', tpep_pickup_datetime) AS t, 1 AS yellow FROM yellow_trips
+  UNION ALL
+  SELECT PULocationID, timezone('UTC', pickup_datetime), 0 FROM rideshare_trips
+)
+SELECT location, CAST(hour(t) AS INTEGER) AS hour, CAST(sum(yellow) AS BIGINT) AS n_yellow,
+       CAST(sum(1 - yellow) AS BIGINT) AS n_rideshare, sum(1 - yellow) / count(*) AS rideshare_share
+FROM pickups JOIN (SELECT DISTINCT * FROM labels) USING (location_id)
+WHERE CAST(t AS DATE) BETWEEN DATE '2024-09-01' AND DATE '2024-09-07'
+GROUP BY location, hour(t)
+"""
+
 # Job name -> the SQL that states its result.
 SQL_EQUIVALENTS: dict[str, str] = {
     "scan_yellow_trips": SCAN_YELLOW_TRIPS_SQL,
@@ -502,6 +522,9 @@ SQL_EQUIVALENTS: dict[str, str] = {
     "skipped_ride_messages": SKIPPED_RIDE_MESSAGES_SQL,
     "resent_ride_messages": RESENT_RIDE_MESSAGES_SQL,
     "store_ride_events": STORE_RIDE_EVENTS_SQL,
+    "compact_event_store": STORE_RIDE_EVENTS_SQL,
+    "refresh_trip_tables": REFRESH_TRIP_TABLES_SQL,
+    "taxi_and_rideshare_pickups": TAXI_AND_RIDESHARE_PICKUPS_SQL,
     "event_store_by_zone": EVENT_STORE_BY_ZONE_SQL,
     "uuid_key_conflicts": UUID_KEY_CONFLICTS_SQL,
     "ongoing_trips": ONGOING_TRIPS_SQL,

@@ -84,6 +84,7 @@ STUDY_END = dt.date(2024, 9, 30)
 UNKNOWN_ZONE = 264
 OUTSIDE_CITY_ZONE = 265
 CARD_PAYMENT = 1
+CASH_PAYMENT = 2
 # Trips at or above this total are treated as outliers by the model table.
 TOTAL_AMOUNT_CAP = 250.0
 # Groups below this many trips are left out of the zone tip reports.

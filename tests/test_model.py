@@ -142,3 +142,59 @@ def test_copies_of_a_row_are_split_independently(spark, odd_dir):
               .where("n >= 2"))
     assert groups.count() > 0
     assert groups.where("sides = 2").count() > 0
+
+
+def made_up_rows(spark, n=400, seed=3):
+    """Model rows made up for the test; zone C is always left for zone Z, which nothing else reaches."""
+    draw = np.random.default_rng(seed)
+    rows = []
+    for i in range(n):
+        pickup = "ABCD"[i % 4]
+        rows.append((float(draw.normal(3, 1)), float(draw.uniform(5, 60)), int(draw.integers(0, 86400)),
+                     int(draw.integers(60, 4000)), float(draw.uniform(0.5, 20)), pickup,
+                     "Z" if pickup == "C" else "ABX"[int(draw.integers(3))], 1))
+    return spark.createDataFrame(rows, "tip_amount double, no_tip_amount double, starting_time int, trip_duration long, "
+                                       "trip_distance double, PULocation string, DOLocation string, passenger_count long")
+
+
+def test_dependent_columns_do_not_keep_the_fit_from_least_squares(spark):
+    table = made_up_rows(spark).cache()
+    fitted = model.fit(table)
+    scored = fitted.transform(table).toPandas()
+    x = np.column_stack([np.ones(len(scored)), *(scored[c] == v for c in ("PULocation", "DOLocation") for v in sorted(set(scored[c]))),
+                         scored[["no_tip_amount", "starting_time", "trip_duration", "trip_distance", "passenger_count"]]]).astype(float)
+    scale = np.abs(x).max(axis=0)
+    want = x / scale @ np.linalg.lstsq(x / scale, scored.tip_amount, rcond=1e-12)[0]
+    assert np.abs(scored.prediction - want).max() < 1e-9
+    assert model.n_features(fitted) == len(scored.features[0]) == 3 + 3 + 5
+    assert len(scored.independent_features[0]) == 3 + 2 + 4
+
+
+def test_test_rows_do_not_influence_the_fit(spark):
+    table = made_up_rows(spark)
+    tagged = table.withColumn("split", F.when(F.col("starting_time") % 5 == 0, "test").otherwise("train"))
+    changed = tagged.withColumn("tip_amount", F.when(F.col("split") == "test", 1e6).otherwise(F.col("tip_amount")))
+    scored = [{(r.starting_time, r.no_tip_amount): r.prediction for r in model.score_held_out(
+        model.fit(t.where("split = 'train'").drop("split")), t, t.columns[1:-1]).collect()} for t in (tagged, changed)]
+    assert scored[0] == scored[1] and any(v is not None for v in scored[0].values())
+
+
+def test_cash_tips_match_numpy_and_unknown_zones_get_none(spark, odd_dir):
+    table = jobs.build_tip_features(spark, odd_dir).toPandas()
+    got = jobs.estimate_cash_tips(spark, odd_dir).toPandas()
+    assert "tip_amount" not in got and len(got) > 100
+    numbers = ["no_tip_amount", "starting_time", "trip_duration", "trip_distance", "passenger_count"]
+    labels = {c: sorted(set(table[c])) for c in ("PULocation", "DOLocation")}
+
+    def design(rows):
+        return np.column_stack([np.ones(len(rows)), *(rows[c] == v for c in labels for v in labels[c]), rows[numbers]]).astype(float)
+
+    known = got.PULocation.isin(labels["PULocation"]) & got.DOLocation.isin(labels["DOLocation"])
+    assert (got.prediction.notna() == known).all()
+    x, rows = design(table), design(got[known])
+    scale = np.abs(x).max(axis=0)
+    fit, _, rank, _ = np.linalg.lstsq(x / scale, table.tip_amount, rcond=1e-12)
+    _, _, directions = np.linalg.svd(x / scale, full_matrices=True)
+    fixed = np.abs(rows / scale @ directions[rank:].T).max(axis=1) < 1e-9  # one right value
+    assert fixed.sum() > 100
+    assert np.abs(got.prediction[known] - rows / scale @ fit)[fixed].max() < 1e-6

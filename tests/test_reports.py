@@ -1,7 +1,9 @@
 import datetime as dt
+import os
 import statistics
 
 from fareline.operators import reports
+from fareline.plans import jobs
 
 LOCATED = ("tpep_pickup_datetime timestamp, PULocation string, DOLocation string, "
            "payment_type long, passenger_count long, tip_amount double, total_amount double")
@@ -129,3 +131,17 @@ def test_approx_median_by_hour_respects_the_rank_bound_on_odd_rows(spark, odd_di
         assert r.n_trips == counts[r.hour]
         positions = [i + 1 for i, v in enumerate(s) if v == r.approx_median_tip]
         assert positions and min(abs(p - m / 2) for p in positions) <= 0.01 * m + 1
+
+
+def test_stored_tables_are_replaced_and_read_by_reports_and_model_jobs(spark, odd_dir, data_root):
+    names = {"located": "located_of_this_test", "features": "features_of_this_test"}
+    small = os.path.join(data_root, "sf0.001")
+    jobs.refresh_trip_tables(spark, small, **names)
+    jobs.refresh_trip_tables(spark, odd_dir, **names)
+    stored, want = spark.table(names["located"]), jobs.located_trips(spark, odd_dir)
+    assert stored.columns == want.columns and stored.count() == want.count()
+    assert stored.exceptAll(want).count() == 0
+    report = jobs.popular_routes(spark, "no folder", located=names["located"])
+    assert report.collect() == jobs.popular_routes(spark, odd_dir).collect()
+    n = jobs.fit_tip_model(spark, "no folder", features=names["features"]).first().n_rows
+    assert n == jobs.build_tip_features(spark, odd_dir).count() == spark.table(names["features"]).count()
