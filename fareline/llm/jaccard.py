@@ -6,7 +6,7 @@ are dealt into bands by the size of their sets.  A band bounds the differences
 that linked documents may have, and its sketches are cut into more segments than
 that: linked documents have an equal segment, and meet in a join on segments.
 Segments are wide and nearly empty, so a segment travels as the hash of its set
-bits.  A dense sketch of 512 bits rules out most other pairs that meet, and the
+bits.  A dense sketch of 2048 bits rules out most other pairs that meet, and the
 shingle sets themselves decide.
 
 One link is enough to bring a document to its group.  So each document is first
@@ -31,7 +31,7 @@ from fareline.llm.tables import stored
 
 SHINGLE = 5
 SIMILARITY_PCT = 80
-SKETCH_WORDS = 8
+SKETCH_WORDS = 32
 _REMEMBERED = 1 << 20
 _EMPTY = np.uint64(0x2545F4914F6CDD1D)
 
@@ -65,7 +65,7 @@ def set_ids(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def dense_sketches(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Parity sketches of 512 bits, as one row of 64-bit words for each set."""
+    """Parity sketches of 64 * ``SKETCH_WORDS`` bits, as one row of 64-bit words for each set."""
     bits = (hashes >> np.uint64(20)) % np.uint64(64 * SKETCH_WORDS)
     place = np.repeat(np.arange(len(n)), n) * (64 * SKETCH_WORDS) + bits.astype(np.int64)
     odd = np.bincount(place, minlength=len(n) * 64 * SKETCH_WORDS).astype(np.uint8) & 1
@@ -167,25 +167,34 @@ def shared_segments(docs: DataFrame, bands: Bands, size: int, text: str) -> Data
 
 def linked_sets(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, pct: int,
                 text: str, key: str) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough, compared shingle by shingle."""
-    names = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    chosen = stored(owners.join(names, "set").select(F.col("id").alias("chosen")).distinct(), "compared-documents")
+    """The pairs (a, b) of sets that are similar enough, compared shingle by shingle.
+
+    One document of each set computes the shingles again and sends them to where
+    its pairs are compared, so only the second sets of pairs travel for each pair.
+    """
+    sends = pairs.select(F.col("b").alias("set"), "a").union(pairs.select("a", "a").distinct())
+    chosen = stored(sends.groupBy("set").agg(F.collect_list("a").alias("to")).join(owners, "set")
+                    .select(F.col("id").alias("chosen"), F.col("set").alias("name"), "to"), "compared-documents")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in T.text_slices(batch, "text"):
+            for rows, texts in T.text_slices(batch, "text"):
                 hashes, n = shingle_sets(texts, size)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32()),
                                                  pa.array(hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(set_ids(hashes, n)), lists], ["set", "shingles"])
+                # Rows that share a key may have other texts.
+                yield pa.RecordBatch.from_arrays([rows.column("name"), rows.column("to"), lists], ["set", "to", "shingles"]) \
+                    .filter(pc.equal(rows.column("name"), pa.array(set_ids(hashes, n))))
 
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sets = stored(texts.join(broadcast_bounded(chosen), F.col("id").eqNullSafe(F.col("chosen")), "left_semi")
-                  .select("text").mapInArrow(collect, "set long, shingles array<long>"), "compared-sets")
-    both = (pairs.join(sets.select(F.col("set").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("set").alias("b"), F.col("shingles").alias("of_b")), "b"))
+    sets = stored(texts.join(broadcast_bounded(chosen), F.col("id").eqNullSafe(F.col("chosen")))
+                  .select("name", "to", "text").mapInArrow(collect, "set long, to array<long>, shingles array<long>"),
+                  "compared-sets")
+    first = sets.where(F.array_contains("to", F.col("set"))).select(F.col("set").alias("a"), F.col("shingles").alias("of_a"))
+    second = sets.select(F.explode("to").alias("a"), F.col("set").alias("b"), F.col("shingles").alias("of_b")).where("a <> b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * shared >= pct * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    return (first.join(second, "a").where(100 * shared >= pct * (F.size("of_a") + F.size("of_b") - shared))
+            .select("a", "b").distinct())
 
 
 def may_be_linked(pct: int) -> str:
