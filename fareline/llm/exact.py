@@ -89,7 +89,8 @@ def drop_exact_duplicates(docs: DataFrame, index: DigestIndex | None = None,
         return F.coalesce(column, F.lit(-1 << 63))
 
     kept = deduplicate(docs, index, text, key).where("kept").select(
-        known(F.col(key)).alias("_id"), F.unhex("text_sha256").alias("_digest"))
-    rows = docs.withColumn("_id", known(docs[key])).withColumn("_digest", digest(docs[text]))
-    return (rows.join(kept, ["_id", "_digest"], "left_semi").dropDuplicates(["_id", "_digest"])
-            .select(*[f"`{c}`" for c in docs.columns]))
+        known(F.col(key)).alias("id"), F.unhex("text_sha256").alias("digest"))
+    # In a struct, no column of the documents can clash with the names used here.
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"),
+                       known(docs[key]).alias("id"), digest(docs[text]).alias("digest"))
+    return rows.join(kept, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"]).select("row.*")

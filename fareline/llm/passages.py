@@ -497,16 +497,17 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similari
     Documents of which no word is left are dropped; the others keep all their
     columns, and texts without such passages stay as they are.
     """
+    names = docs.columns
+    free = max(names, key=len) + "_cuts"  # longer than any column of the documents
     cuts = stored(shared_passages(docs, min_words, similarity, text, key)
                   .select(key, F.struct("passage_start", "passage_end").alias("cut"))
-                  .groupBy(key).agg(F.collect_set("cut").alias("_cuts")), "passage-cuts")
-    names = docs.columns
+                  .groupBy(key).agg(F.collect_set("cut").alias(free)), "passage-cuts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in T.text_slices(batch, text):
                 words, out, keep = None, {}, np.ones(len(texts), bool)
-                for i, spans in enumerate(rows.column("_cuts").to_pylist()):
+                for i, spans in enumerate(rows.column(free).to_pylist()):
                     if not spans:
                         continue
                     words = words or T.Words(texts)
@@ -525,5 +526,5 @@ def remove_shared_passages(docs: DataFrame, min_words: int = MIN_WORDS, similari
                     rows = rows.set_column(rows.schema.get_field_index(text), text, pa.array(changed, pa.string()))
                 yield rows.select(names).filter(pa.array(keep))
 
-    marked = docs.join(broadcast_bounded(cuts), key, "left").select(*[docs[f"`{c}`"] for c in names], "_cuts")
+    marked = docs.join(broadcast_bounded(cuts), key, "left").select(*[docs[f"`{c}`"] for c in names], free)
     return marked.mapInArrow(cut, docs.schema)

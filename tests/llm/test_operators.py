@@ -17,7 +17,7 @@ from fareline.llm import (backoff, byte_bpe, exact, packing, passages, quality,
 from fareline.llm.chunks import tokenizer_file
 from fareline.session import scratch_path
 
-SCHEMA = "doc_id long, text string, kept string, start string, ids string, _id string"
+SCHEMA = "doc_id long, text string, kept string, start string, ids string, cuts string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -93,6 +93,8 @@ def test_exact_duplicates_and_later_loads(spark, docs, rows, none):
     assert {r.keep_id for r in later} == {w[1] for w in want}
     kept = exact.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns and collected(kept, "doc_id") == sorted((max(g),) for g in group.values())
+    named = exact.drop_exact_duplicates(docs.withColumnsRenamed({"kept": "id", "start": "digest", "ids": "_id"}))
+    assert {(r.id, r.digest, r._id) for r in named.collect()} == {("x", "x", "x")}
     assert exact.deduplicate(none).count() == exact.drop_exact_duplicates(none).count() == 0
 
 
@@ -258,6 +260,7 @@ def test_shared_passages_are_found_and_cut(spark, none):
     rest = {r.doc_id: r.text for r in passages.remove_shared_passages(df).collect()}
     texts = dict(rows)
     assert rest == {i: " ".join(sum(own[i], [])) if i in (1, 3, 5) else texts[i] for i in (0, 1, 2, 3, 4, 5, 7)}
+    assert {r.cuts for r in passages.remove_shared_passages(df).collect()} == {"x"}
     assert passages.remove_shared_passages(none).count() == 0
 
 
