@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from fareline.functions.columns import is_tipped, tip_ratio
 from fareline.functions.joins import broadcast_bounded
-from fareline.operators.cleaning import PICKUP, filter_card_payments, in_date_range
+from fareline.operators.cleaning import PICKUP, filter_card_payments, in_date_range, outside_zones
 from fareline.operators.quantiles import median_of_ranges, value_ranges
-from fareline.schemas import MIN_ZONE_TRIPS
+from fareline.schemas import MIN_ZONE_TRIPS, OUTSIDE_CITY_ZONE, UNKNOWN_ZONE
 
 # Relative rank error of the approximate median: 1 / accuracy of the sketch.
 APPROX_MEDIAN_ACCURACY = 10_000
@@ -271,3 +271,29 @@ def pickups_of_both(yellow: DataFrame, rideshare: DataFrame, labels: DataFrame,
     return (both.join(zones, "location_id").groupBy("location", "hour")
             .agg(F.sum("n_yellow").alias("n_yellow"), F.sum("n_rideshare").alias("n_rideshare"))
             .withColumn("rideshare_share", F.col("n_rideshare") / (F.col("n_yellow") + F.col("n_rideshare"))))
+
+
+def shareable_rides(rides: DataFrame, max_gap: dt.timedelta = dt.timedelta(minutes=5),
+                    excluded_zones: Sequence[int] = (UNKNOWN_ZONE, OUTSIDE_CITY_ZONE)) -> DataFrame:
+    """Per pickup zone, the rides that another one on the same route within ``max_gap`` could have joined.
+
+    Equal rows are one ride.  Neighbours in time are looked for within a route and
+    a stretch of a day; rides near its border also stand in the next stretch, so a
+    busy route is spread over its days and midnight is no border.
+    """
+    gap = int(max_gap / dt.timedelta(microseconds=1))
+    width = max(gap, 86_400_000_000)
+
+    def stretch(t: Column) -> Column:
+        return F.floor(t / width)
+
+    at = F.unix_micros("pickup_datetime")
+    found = (rides.distinct().where(outside_zones(excluded_zones)).select("PULocationID", "DOLocationID", at.alias("at"))
+             .withColumn("stretch", F.explode(F.array_distinct(F.array(
+                 stretch(F.col("at") - gap), stretch(F.col("at")), stretch(F.col("at") + gap))))))
+    near = Window.partitionBy("PULocationID", "DOLocationID", "stretch").orderBy("at")
+    joined = F.coalesce(F.col("at") - F.lag("at").over(near) <= gap, F.lit(False)) | F.coalesce(
+        F.lead("at").over(near) - F.col("at") <= gap, F.lit(False))
+    return (found.withColumn("joined", joined).where(F.col("stretch") == stretch(F.col("at")))
+            .groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n_trips"), F.count(F.when(F.col("joined"), 1)).alias("n_shareable"))
+            .withColumn("shareable_share", F.col("n_shareable") / F.col("n_trips")))

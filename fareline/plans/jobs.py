@@ -230,6 +230,12 @@ def taxi_and_rideshare_pickups(spark: SparkSession, data_dir: str, first_day: dt
         zone_labels(spark, data_dir), first_day, last_day)
 
 
+def shareable_rides(spark: SparkSession, data_dir: str, max_gap: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """How many ride-hail trips per pickup zone another trip on the same route could have joined."""
+    use_utc(spark)
+    return reports.shareable_rides(read_rideshare_trips(spark, table_path(data_dir, "rideshare_trips")), max_gap)
+
+
 # Model table --------------------------------------------------------------
 
 def tip_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

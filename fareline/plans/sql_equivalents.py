@@ -482,6 +482,20 @@ WHERE CAST(t AS DATE) BETWEEN DATE '2024-09-01' AND DATE '2024-09-07'
 GROUP BY location, hour(t)
 """
 
+SHAREABLE_RIDES_SQL = """
+WITH rides AS (SELECT DISTINCT * FROM rideshare_trips
+               WHERE PULocationID NOT IN (264, 265) AND DOLocationID NOT IN (264, 265)),
+near AS (
+  SELECT PULocationID,
+         coalesce(pickup_datetime - lag(pickup_datetime) OVER route <= INTERVAL 5 MINUTES, false)
+           OR coalesce(lead(pickup_datetime) OVER route - pickup_datetime <= INTERVAL 5 MINUTES, false) AS joined
+  FROM rides WINDOW route AS (PARTITION BY PULocationID, DOLocationID ORDER BY pickup_datetime)
+)
+SELECT PULocationID, count(*) AS n_trips, count(*) FILTER (WHERE joined) AS n_shareable,
+       count(*) FILTER (WHERE joined) / count(*) AS shareable_share
+FROM near GROUP BY PULocationID
+"""
+
 # Job name -> the SQL that states its result.
 SQL_EQUIVALENTS: dict[str, str] = {
     "scan_yellow_trips": SCAN_YELLOW_TRIPS_SQL,
@@ -524,6 +538,7 @@ SQL_EQUIVALENTS: dict[str, str] = {
     "store_ride_events": STORE_RIDE_EVENTS_SQL,
     "compact_event_store": STORE_RIDE_EVENTS_SQL,
     "refresh_trip_tables": REFRESH_TRIP_TABLES_SQL,
+    "shareable_rides": SHAREABLE_RIDES_SQL,
     "taxi_and_rideshare_pickups": TAXI_AND_RIDESHARE_PICKUPS_SQL,
     "event_store_by_zone": EVENT_STORE_BY_ZONE_SQL,
     "uuid_key_conflicts": UUID_KEY_CONFLICTS_SQL,

@@ -145,3 +145,16 @@ def test_stored_tables_are_replaced_and_read_by_reports_and_model_jobs(spark, od
     assert report.collect() == jobs.popular_routes(spark, odd_dir).collect()
     n = jobs.fit_tip_model(spark, "no folder", features=names["features"]).first().n_rows
     assert n == jobs.build_tip_features(spark, odd_dir).count() == spark.table(names["features"]).count()
+
+
+def test_rides_on_both_sides_of_midnight_are_shareable_up_to_the_gap(spark):
+    # Made-up rides: two around midnight, one exactly and one just over five minutes from another, and a copy.
+    t = dt.datetime
+    rows = [(1, 2, t(2024, 9, 1, 23, 58)), (1, 2, t(2024, 9, 2, 0, 1)), (3, 2, t(2024, 9, 2, 8, 0)), (3, 2, t(2024, 9, 2, 8, 5)),
+            (4, 2, t(2024, 9, 2, 8, 0)), (4, 2, t(2024, 9, 2, 8, 5, 0, 1)), (5, 2, t(2024, 9, 2)), (5, 2, t(2024, 9, 2)),
+            (1, 264, t(2024, 9, 2)), (1, 3, t(2024, 9, 2))]
+    df = spark.createDataFrame(rows, "PULocationID int, DOLocationID int, pickup_datetime timestamp")
+    got = {r.PULocationID: (r.n_trips, r.n_shareable) for r in reports.shareable_rides(df).collect()}
+    assert got == {1: (3, 2), 3: (2, 2), 4: (2, 0), 5: (1, 0)}
+    wide = {r.PULocationID: r.n_shareable for r in reports.shareable_rides(df, dt.timedelta(days=2)).collect()}
+    assert wide == {1: 2, 3: 2, 4: 2, 5: 0}
