@@ -10,8 +10,8 @@ bits.  A dense sketch of 2048 bits rules out most other pairs that meet, and the
 shingle sets themselves decide.
 
 One link is enough to bring a document to its group.  So each document is first
-compared with the one it most often meets as the smallest of a segment; after
-that, only documents that are not in one group yet are compared.
+compared with the one it most often meets as the smallest of a segment, in rounds;
+after that, only documents that are not in one group yet are compared.
 """
 
 from __future__ import annotations
@@ -205,11 +205,21 @@ def may_be_linked(pct: int) -> str:
 
 
 def likely_pairs(shared: DataFrame, owners: DataFrame, pct: int) -> DataFrame:
-    """Each set (b) with the one (a) that is the smallest in most of its segments."""
+    """Each set (b) with the one (a) that is the smallest in most of its segments, and whether they may be linked."""
     best = shared.groupBy(F.col("set").alias("b")).agg(F.mode("least").alias("a"))
     return (best.join(owners.alias("a"), F.expr("a = a.set")).select("b", F.struct("a.*").alias("a"))
             .join(owners.alias("b"), F.expr("b = b.set")).select("a", F.struct("b.*").alias("b"))
-            .where(may_be_linked(pct)).selectExpr("a.set AS a", "b.set AS b"))
+            .selectExpr("a.set AS a", "b.set AS b", f"{may_be_linked(pct)} AS close"))
+
+
+def open_segments(shared: DataFrame, roots: DataFrame, tried: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose two sets lie in different groups and were not compared yet."""
+    def root(name: str) -> DataFrame:
+        return roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+
+    return (shared.join(root("set"), "set", "left").join(root("least"), "least", "left")
+            .where("coalesce(set_root, set) <> coalesce(least_root, least)").select("segment", "least", "set")
+            .join(tried.select(F.col("a").alias("least"), F.col("b").alias("set")), ["least", "set"], "left_anti"))
 
 
 def pairs_between_groups(shared: DataFrame, roots: DataFrame, owners: DataFrame, pct: int) -> DataFrame:
@@ -238,9 +248,17 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, pct: int = SIMILARIT
         "distinct-sets")
     bands = Bands(owners.agg(F.max("n")).first()[0] or 1, pct)
     shared = stored(shared_segments(docs, bands, size, text), "shared-segments")
-    likely = stored(likely_pairs(shared, owners, pct), "set-pairs")
-    near = stored(linked_sets(likely, docs, owners, size, pct, text, key), "similar-sets")
-    others = stored(pairs_between_groups(shared, component_roots(near), owners, pct).subtract(likely), "set-pairs")
+    near = tried = docs.sparkSession.createDataFrame([], "a long, b long")
+    rows_left, found, total = shared, 1, 0
+    # Rounds go on while they add links in number; what they miss is left for the comparison of all pairs.
+    while 100 * found > total:
+        likely = stored(likely_pairs(rows_left, owners, pct), "set-pairs")
+        linked = stored(linked_sets(likely.where("close").drop("close"), docs, owners, size, pct, text, key), "similar-sets")
+        found, near, tried = linked.count(), near.union(linked), tried.union(likely.drop("close"))
+        total += found
+        roots = stored(component_roots(near), "set-roots")
+        rows_left = stored(open_segments(shared, roots, tried), "open-segments")
+    others = stored(pairs_between_groups(shared, roots, owners, pct).subtract(tried), "set-pairs")
     roots = component_roots(near.union(linked_sets(others, docs, owners, size, pct, text, key)))
     members = roots.union(roots.select("root", "root")).distinct().withColumnRenamed("node", "set")
     least = members.join(owners.select("set", "id"), "set").groupBy("root").agg(F.min("id").alias("component"))
