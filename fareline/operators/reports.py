@@ -26,6 +26,9 @@ from fareline.schemas import MIN_ZONE_TRIPS, OUTSIDE_CITY_ZONE, UNKNOWN_ZONE
 
 # Relative rank error of the approximate median: 1 / accuracy of the sketch.
 APPROX_MEDIAN_ACCURACY = 10_000
+# Size parameter of the tip summaries.  The rank of a median read from them, merged
+# or not, is off by about 0.25 % of the tips at most (in 99 of 100 cases).
+TIP_SUMMARY_SIZE = 2000
 
 
 def popular(located: DataFrame, keys: Sequence[str], count_name: str = "n_trips") -> DataFrame:
@@ -246,6 +249,30 @@ def report_suite(located: DataFrame, min_trips: int = MIN_ZONE_TRIPS) -> DataFra
     return count_rows.unionByName(tip_rows).select(*SUITE_COLUMNS)
 
 
+def daily_tip_summaries(located: DataFrame) -> DataFrame:
+    """Card trips per pickup label and UTC date, with a mergeable sketch of their tips.
+
+    A sketch keeps a few thousand tips at most, so the table grows with zones and
+    dates and not with trips.
+    """
+    return (filter_card_payments(located).groupBy("PULocation", F.to_date(PICKUP).alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_trips"),
+                 F.kll_sketch_agg_double("tip_amount", F.lit(TIP_SUMMARY_SIZE)).alias("tips")))
+
+
+def tip_median_trend(summaries: DataFrame, days: int = 28) -> DataFrame:
+    """Approximate median tip and number of trips over the last ``days`` dates, per label and date with trips.
+
+    Only the summaries are read: those of the dates in a range are merged.
+    """
+    last_days = Window.partitionBy("PULocation").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    merged = summaries.select(
+        "PULocation", "day", F.sum("n_trips").over(last_days).alias("n_trips"),
+        F.kll_merge_agg_double("tips", F.lit(TIP_SUMMARY_SIZE)).over(last_days).alias("tips"))
+    median = F.when(F.kll_sketch_get_n_double("tips") > 0, F.kll_sketch_get_quantile_double("tips", F.lit(0.5)))
+    return merged.select("PULocation", "day", median.alias("approx_median_tip"), "n_trips")
+
+
 def table_overview(tables: dict[str, DataFrame]) -> DataFrame:
     """Trips and summed tips per table name and pickup label."""
     parts = [df.groupBy("PULocation").agg(F.count(F.lit(1)).alias("n_trips"), F.sum("tip_amount").alias("total_tip"))

@@ -213,6 +213,13 @@ def approx_median_tip_by_hour(spark: SparkSession, data_dir: str, located: str |
     return reports.approx_median_tip_by_hour(located_trips(spark, data_dir, located))
 
 
+def tip_median_trend(spark: SparkSession, data_dir: str, days: int = 28, located: str | None = None) -> DataFrame:
+    """Median tip per pickup label over the ``days`` dates up to each date, from a stored table of daily summaries."""
+    path = scratch_path(spark, "daily_tip_summaries")
+    write_table(reports.daily_tip_summaries(located_trips(spark, data_dir, located)), path)
+    return reports.tip_median_trend(spark.read.parquet(path), days)
+
+
 def trip_report_suite(spark: SparkSession, data_dir: str, min_trips: int = 1000,
                       located: str | None = None) -> DataFrame:
     """The report job: store the located table once, derive all seven reports from it."""

@@ -24,7 +24,7 @@ from fareline.session import scratch_path, table_path, use_utc
 from fareline.plans.producer import publish_events
 from fareline.sources.topic import create_topic, publish_in_order, read_topic, read_topic_stream
 from fareline.sources.zones import read_zone_lookup
-from fareline.streaming import metrics, store
+from fareline.streaming import balance, metrics, store
 from fareline.streaming.monitor import start_live_monitor
 from fareline.streaming.runner import CATCH_UP, run
 
@@ -173,11 +173,23 @@ def ongoing_trips_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.ongoing_by_minute(decoded_messages(spark, data_dir))
 
 
+def live_zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live dropoffs minus pickups per zone, each event counted once by its latest message."""
+    use_utc(spark)
+    base = scratch_path(spark, "zone_balance")
+    decoded = msg.decode_messages(read_topic_stream(spark, _topic(data_dir)))
+    run(balance.start_zone_balance(decoded, f"{base}/out", f"{base}/checkpoint", trigger=CATCH_UP))
+    return balance.read_zone_balance(spark, f"{base}/out")
+
+
 def run_window_metrics(spark: SparkSession, data_dir: str, duration: str = WINDOW_DURATION,
-                       slide: str = WINDOW_SLIDE) -> str:
-    """Catch the window query up with the topic; returns its output folder."""
+                       slide: str = WINDOW_SLIDE, base: str | None = None) -> str:
+    """Catch the window query up with the topic; returns its output folder.
+
+    That folder and ``checkpoint`` lie in ``base``, by default a new folder.
+    """
     use_utc(spark)
-    base = scratch_path(spark, "zone_windows")
+    base = base or scratch_path(spark, "zone_windows")
     decoded = msg.decode_messages(read_topic_stream(spark, _topic(data_dir)))
     run(metrics.start_window_metrics(decoded, _labels(spark, data_dir), f"{base}/out",
                                      f"{base}/checkpoint", duration, slide, trigger=CATCH_UP))
@@ -190,6 +202,13 @@ def sliding_zone_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.read_window_output(spark, out, "counts", metrics.WINDOW_COLUMNS)
 
 
+def open_zone_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per zone and type in the five-minute windows that are still filling."""
+    base = scratch_path(spark, "open_windows")
+    run_window_metrics(spark, data_dir, base=base)
+    return metrics.read_open_windows(spark, f"{base}/checkpoint", _labels(spark, data_dir))
+
+
 def tumbling_zone_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed back-to-back five-minute windows: events per zone and type."""
     out = run_window_metrics(spark, data_dir, WINDOW_DURATION, WINDOW_DURATION)

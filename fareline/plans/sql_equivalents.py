@@ -399,6 +399,16 @@ SELECT uuid, CAST(count(*) AS INTEGER) AS n_keys,
 FROM ranked GROUP BY uuid HAVING count(*) >= 2
 """
 
+LIVE_ZONE_BALANCE_SQL = _with(_DECODED) + """
+, latest AS (
+  SELECT location_id, event_type FROM decoded WHERE uuid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY timestamp DESC, "offset" DESC, partition DESC) = 1
+)
+SELECT location_id, count(*) FILTER (WHERE event_type = 'pickup') AS n_pickups,
+       count(*) FILTER (WHERE event_type = 'dropoff') AS n_dropoffs, n_dropoffs - n_pickups AS balance
+FROM latest WHERE event_type IN ('pickup', 'dropoff') GROUP BY location_id
+"""
+
 ONGOING_TRIPS_SQL = _with(_DECODED) + """
 SELECT CAST(sum(CASE WHEN event_type = 'pickup' THEN 1 ELSE 0 END)
             - sum(CASE WHEN event_type = 'dropoff' THEN 1 ELSE 0 END) AS BIGINT) AS ongoing_trips
@@ -420,7 +430,7 @@ FROM per_minute
 """
 
 
-def _stream_windows(size_minutes: int, slide_minutes: int) -> str:
+def _stream_windows(size_minutes: int, slide_minutes: int, state: str = "closed") -> str:
     n = size_minutes // slide_minutes
     return f"""
 watermark AS (SELECT max(event_time) - INTERVAL 5 MINUTE AS w FROM decoded),
@@ -440,12 +450,14 @@ counts AS (
          w.location_id, w.event_type, l.location, w.event_count
   FROM per_zone w JOIN (SELECT DISTINCT location_id, location FROM labels) l
     ON w.location_id = l.location_id, watermark m
-  WHERE w.window_start + INTERVAL {size_minutes} MINUTE <= m.w
+  WHERE w.window_start + INTERVAL {size_minutes} MINUTE {"<=" if state == "closed" else ">"} m.w
 )"""
 
 
 SLIDING_ZONE_EVENT_COUNTS_SQL = _with(_LABELS, _DECODED, _stream_windows(5, 1)) + "SELECT * FROM counts"
 
+OPEN_ZONE_EVENT_COUNTS_SQL = _with(_LABELS, _DECODED, _stream_windows(5, 1, "open")) + "SELECT * FROM counts"
+
 TUMBLING_ZONE_EVENT_COUNTS_SQL = _with(_LABELS, _DECODED, _stream_windows(5, 5)) + "SELECT * FROM counts"
 
 
@@ -545,6 +557,8 @@ SQL_EQUIVALENTS: dict[str, str] = {
     "ongoing_trips": ONGOING_TRIPS_SQL,
     "ongoing_trips_by_minute": ONGOING_TRIPS_BY_MINUTE_SQL,
     "sliding_zone_event_counts": SLIDING_ZONE_EVENT_COUNTS_SQL,
+    "open_zone_event_counts": OPEN_ZONE_EVENT_COUNTS_SQL,
+    "live_zone_balance": LIVE_ZONE_BALANCE_SQL,
     "tumbling_zone_event_counts": TUMBLING_ZONE_EVENT_COUNTS_SQL,
     "busiest_pickup_zone_per_window": BUSIEST_PICKUP_ZONE_PER_WINDOW_SQL,
     "busiest_dropoff_zone_per_window": BUSIEST_DROPOFF_ZONE_PER_WINDOW_SQL,

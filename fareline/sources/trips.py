@@ -45,3 +45,9 @@ def read_yellow_trips(spark: SparkSession, path: str, row_id: str | None = None)
 def read_rideshare_trips(spark: SparkSession, path: str, row_id: str | None = None) -> DataFrame:
     """Every ride-hail trip below ``path`` (a file or a folder of any depth)."""
     return _read(spark, path, RIDESHARE_TRIP_SCHEMA, row_id)
+
+
+def read_yellow_trip_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Yellow trip files below the folder ``path`` as a stream, each file once, however old it is."""
+    return (spark.readStream.schema(YELLOW_TRIP_SCHEMA).option("recursiveFileLookup", "true")
+            .option("maxFileAge", "36500d").parquet(path))

@@ -112,6 +112,20 @@ def read_window_output(spark: SparkSession, out_dir: str, part: str, columns: li
     return spark.read.schema(_OUTPUT_SCHEMAS[part]).parquet(f"{out_dir}/{part}").select(*columns)
 
 
+def read_open_windows(spark: SparkSession, checkpoint: str, labels: DataFrame) -> DataFrame:
+    """Counts so far of the windows that the window query still holds back.
+
+    They are read from the state that the query's last finished batch left below
+    its checkpoint.  No message is counted again, and the query, running or
+    stopped, does not notice.
+    """
+    if not path_exists(spark, f"{checkpoint}/commits/0"):
+        return spark.createDataFrame([], _COMMON).select(*WINDOW_COLUMNS)
+    state = spark.read.format("statestore").load(checkpoint)
+    counts = state.select("key.*", F.col("value.count").alias("event_count"))
+    return label_window_counts(counts, labels).select(*WINDOW_COLUMNS)
+
+
 _COMMON = ("window_start timestamp, window_end timestamp, location_id int, event_type string, "
            "location string, event_count long, batch_id long")
 _OUTPUT_SCHEMAS = {"counts": _COMMON, "busiest_window": _COMMON, "busiest_batch": _COMMON}

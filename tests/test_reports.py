@@ -2,6 +2,9 @@ import datetime as dt
 import os
 import statistics
 
+import pytest
+from pyspark.sql import functions as F
+
 from fareline.operators import reports
 from fareline.plans import jobs
 
@@ -79,7 +82,6 @@ def test_report_suite_has_all_seven_reports(spark, sf001):
 
 
 def test_report_suite_equals_the_separate_reports(spark, odd_dir):
-    from pyspark.sql import functions as F
 
     from compare import diff, rows_of_spark, same_rows
     from fareline.plans import jobs
@@ -113,7 +115,6 @@ def test_report_suite_equals_the_separate_reports(spark, odd_dir):
 def test_approx_median_by_hour_respects_the_rank_bound_on_odd_rows(spark, odd_dir):
     from collections import defaultdict
 
-    from pyspark.sql import functions as F
 
     from fareline.plans import jobs
     loc = jobs.located_trips(spark, odd_dir).where("payment_type = 1")
@@ -158,3 +159,30 @@ def test_rides_on_both_sides_of_midnight_are_shareable_up_to_the_gap(spark):
     assert got == {1: (3, 2), 3: (2, 2), 4: (2, 0), 5: (1, 0)}
     wide = {r.PULocationID: r.n_shareable for r in reports.shareable_rides(df, dt.timedelta(days=2)).collect()}
     assert wide == {1: 2, 3: 2, 4: 2, 5: 0}
+
+
+@pytest.mark.parametrize("days", [1, 28, 400])
+def test_tip_trend_medians_keep_their_rank_in_every_range(spark, odd_dir, days):
+    trips = jobs.located_trips(spark, odd_dir).where("payment_type = 1").select(
+        "PULocation", F.to_date("tpep_pickup_datetime").alias("day"), "tip_amount").toPandas()
+    rows = jobs.tip_median_trend(spark, odd_dir, days).collect()
+    assert len(rows) == len(trips[["PULocation", "day"]].drop_duplicates()) > 100
+    by_zone = dict(list(trips.groupby("PULocation")))
+    for r in rows:
+        zone = by_zone[r.PULocation]
+        tips = zone.tip_amount[(zone.day <= r.day) & (zone.day > r.day - dt.timedelta(days=days))]
+        assert r.n_trips == len(tips)
+        below, upto = (tips < r.approx_median_tip).sum() + 1, (tips <= r.approx_median_tip).sum()
+        assert upto >= below and below - len(tips) / 2 <= 0.01 * len(tips) + 1 and len(tips) / 2 - upto <= 0.01 * len(tips) + 1
+
+
+def test_merged_tip_summaries_stay_exact_enough_and_skip_missing_tips(spark):
+    # Made-up trips: many different tips a day, and one day without any tip.
+    trips = spark.range(200_000).select(
+        F.lit("Z").alias("PULocation"), F.lit(1).cast("long").alias("payment_type"),
+        F.expr("timestamp'2024-01-01' + make_interval(0, 0, 0, cast(id % 20 as int))").alias("tpep_pickup_datetime"),
+        F.when(F.col("id") % 20 > 0, F.col("id").cast("double")).alias("tip_amount"))
+    rows = reports.tip_median_trend(reports.daily_tip_summaries(trips), 20).orderBy("day").collect()
+    assert rows[0].approx_median_tip is None and rows[0].n_trips == 10_000
+    for r in rows[1:]:
+        assert abs(r.approx_median_tip - 100_000) <= 2_000
