@@ -82,7 +82,6 @@ def test_report_suite_has_all_seven_reports(spark, sf001):
 
 
 def test_report_suite_equals_the_separate_reports(spark, odd_dir):
-
     from compare import diff, rows_of_spark, same_rows
     from fareline.plans import jobs
 
@@ -115,7 +114,6 @@ def test_report_suite_equals_the_separate_reports(spark, odd_dir):
 def test_approx_median_by_hour_respects_the_rank_bound_on_odd_rows(spark, odd_dir):
     from collections import defaultdict
 
-
     from fareline.plans import jobs
     loc = jobs.located_trips(spark, odd_dir).where("payment_type = 1")
     tips = defaultdict(list)
