@@ -25,12 +25,13 @@ def _event(value: Column) -> Column:
     The parser stops after an object and would accept whatever follows.  So the
     text is read as a field of a larger object that ends with the text's own
     hash: anything behind the inner object keeps the parser from reaching it.
+    The hash is checked inside an array, so that each text is parsed only once.
     """
     text = value.cast("string")
     end = F.xxhash64(text)
     found = F.from_json(F.concat(F.lit('{"event":'), text, F.lit(',"end":'), end.cast("string"), F.lit("}")),
                         _EVENT, {"allowSingleQuotes": "false"})
-    return F.when(found["end"] == end, found["event"])
+    return F.get(F.filter(F.array(found), lambda whole: whole["end"] == end), F.lit(0))["event"]
 
 
 def _event_id(event: Column, value: Column) -> Column:

@@ -51,6 +51,17 @@ def test_corrections_move_events_between_zones(spark):
     assert catch_up(spark, base) == {7: (1, 0, -1), 9: (1, 0, -1), 8: (0, 1, 1)}
 
 
+def test_state_rows_do_not_grow_with_the_number_of_events(spark):
+    base = scratch_path(spark, "test_balance_state")
+    send(spark, base, [(1, i, f"id{i}", "pickup", i % 3) for i in range(300)])
+    send(spark, base, [(2, 300 + i, f"id{i}", "pickup", 5) for i in range(100)])
+    query = run(balance.start_zone_balance(decoded_stream(spark, f"{base}/topic"), f"{base}/out", f"{base}/cp",
+                                           trigger=CATCH_UP, buckets=7))
+    assert max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"]) == 7
+    got = {r.location_id: r.n_pickups for r in balance.read_zone_balance(spark, f"{base}/out").collect()}
+    assert got == {0: 66, 1: 67, 2: 67, 5: 100}
+
+
 def test_balance_before_any_message_is_empty(spark):
     assert balance.read_zone_balance(spark, f"{scratch_path(spark, 'test_no_balance')}/out").count() == 0
 
