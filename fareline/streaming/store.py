@@ -14,6 +14,7 @@ number of partitions and row versions low while the stream goes on.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -53,9 +54,13 @@ def _partition(zone_key: str, batch_id: int) -> str:
     return f"PARTITION (zone_key = '{text}', batch_id = {batch_id})"
 
 
-def _show_batch(spark: SparkSession, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Let table ``name`` show a written batch; there are as many partitions as zone keys in ``rows``."""
-    found = [_partition(r.zone_key, batch_id) for r in _with_zone_key(rows.select("key").distinct()).collect()]
+def _zone_keys(rows: DataFrame) -> list[str]:
+    return [r.zone_key for r in _with_zone_key(rows.select("key").distinct()).collect()]
+
+
+def _show_batch(spark: SparkSession, name: str, zone_keys: Iterable[str], batch_id: int) -> None:
+    """Let table ``name`` show the partitions of a written batch, one for each zone key in it."""
+    found = [_partition(key, batch_id) for key in zone_keys]
     if found:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(found)}")
     spark.catalog.refreshTable(name)
@@ -77,7 +82,7 @@ def _upsert_batch(table_path: str, table_name: str | None = None):
                 F.count(F.lit(1)).alias("n_skipped"))
             write_batch_partition(skipped, f"{table_path}/_skipped", batch_id)
             if table_name:
-                _show_batch(batch.sparkSession, table_name, batch.where("uuid IS NOT NULL"), batch_id)
+                _show_batch(batch.sparkSession, table_name, _zone_keys(batch.where("uuid IS NOT NULL")), batch_id)
         finally:
             batch.unpersist()
     return handle
@@ -180,17 +185,21 @@ def compact_registered_store(spark: SparkSession, name: str) -> None:
     between and after these steps, and a compaction that breaks off can be
     repeated.  A batch that is written again later adds only rows that reads
     settle.  Superseded files stay in the folder, for readers that began before.
+    Keys without a new batch since the last compaction are left as they are.
     """
-    old = sorted(_shown_partitions(spark, name))
+    shown = sorted(_shown_partitions(spark, name))
+    seen = Counter(key for key, _ in shown)
+    old = [(key, batch) for key, batch in shown if batch >= 0 or seen[key] > 1]
     if not old:
         return
-    batches = {batch for _, batch in old}
+    batches = {batch for _, batch in shown}
     new = min(0, *batches) - 1
-    versions = spark.table(name).where(F.col("batch_id") <= max(batches))
-    current = latest_per_key(versions, order=("timestamp", "offset", "batch_id")).drop("batch_id", "zone_key")
-    write_batch_partition(_with_zone_key(current.repartitionByRange("key", "uuid")), _location(spark, name), new,
-                          partition_by=("zone_key",))
-    _show_batch(spark, name, versions, new)
+    keys = sorted({key for key, _ in old})
+    versions = spark.table(name).where(F.col("zone_key").isin(keys) & (F.col("batch_id") <= max(batches)))
+    # As in each batch, one range shuffle serves both the choice of versions and the files.
+    current = latest_per_key(versions.repartitionByRange("key", "uuid"), order=("timestamp", "offset", "batch_id"))
+    write_batch_partition(current, _location(spark, name), new, partition_by=("zone_key",))
+    _show_batch(spark, name, keys, new)
     for at in range(0, len(old), 500):
         replaced = ", ".join(_partition(*p) for p in old[at:at + 500])
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {replaced}")

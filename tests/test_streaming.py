@@ -250,6 +250,17 @@ def test_compacting_between_batches_changes_no_row_and_leaves_one_version(spark)
     assert len(list(store._shown_partitions(spark, name))) == 7
 
 
+def test_compaction_rewrites_only_keys_with_new_batches(spark):
+    base, name = scratch_path(spark, "test_compact_new"), "compacted_new_keys_of_this_test"
+    store.register_event_store(spark, name, f"{base}/table")
+    handle = store._upsert_batch(f"{base}/table", name)
+    for i, rows in enumerate([[("1", "a", "pickup"), ("2", "b", "pickup")], [("1", "c", "pickup")]]):
+        handle(event_batch(spark, rows), i)
+        store.compact_registered_store(spark, name)
+    assert set(store._shown_partitions(spark, name)) == {("=1", -2), ("=2", -1)}
+    assert {(r.key, r.uuid) for r in spark.table(name).collect()} == {("1", "a"), ("1", "c"), ("2", "b")}
+
+
 def test_store_growth_and_compaction_follow_the_running_stream(spark, odd_dir):
     from fareline.plans import live
 
