@@ -1,17 +1,15 @@
 """Link documents whose sets of word shingles have a high Jaccard similarity.
 
-Every shingle of a document flips one bit of a parity sketch, so two sketches
-differ in at most as many bits as the sets have different shingles.  Documents
-are dealt into bands by the size of their sets.  A band bounds the differences
-that linked documents may have, and its sketches are cut into more segments than
-that: linked documents have an equal segment, and meet in a join on segments.
-Segments are wide and nearly empty, so a segment travels as the hash of its set
-bits.  A dense sketch of 2048 bits rules out most other pairs that meet, and the
-shingle sets themselves decide.
-
-One link is enough to bring a document to its group.  So each document is first
-compared with the one it most often meets as the smallest of a segment, in rounds;
-after that, only documents that are not in one group yet are compared.
+Shingles have one order for the whole corpus, frequent ones last.  Two linked sets
+share one of their first shingles, so a set is sent only to the segments of these:
+a segment is a shingle and a band of set sizes.  The sets of a segment are grouped
+under its smallest one, which brings the many segments of near copies together.
+
+In each group, parity sketches tell which sets may be linked.  Every shingle flips
+one bit of a sketch, so two sketches differ in at most as many bits as the sets have
+different shingles.  Sets connected that way form a family, and the shingles of its
+members are compared.  Both comparisons return one row for each set that they connect,
+not one for each pair, and large groups are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +30,12 @@ from fareline.llm.tables import stored
 SHINGLE = 5
 SIMILARITY_PCT = 80
 SKETCH_WORDS = 32
+# The order of shingles changes how much is compared, not what is found, so the list of frequent ones may be short.
+FREQUENT = 50_000
+# Larger groups are dealt to several tasks.
+GROUP_SETS = 20_000
+GROUP_SHINGLES = 2_000_000
+_COUNTED = 1 << 20
 _REMEMBERED = 1 << 20
 _EMPTY = np.uint64(0x2545F4914F6CDD1D)
 
@@ -64,86 +68,108 @@ def set_ids(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
     return T.mix(np.diff(sums[cuts]) + n.astype(np.uint64)).view(np.int64)
 
 
-def dense_sketches(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Parity sketches of 64 * ``SKETCH_WORDS`` bits, as one row of 64-bit words for each set."""
-    bits = (hashes >> np.uint64(20)) % np.uint64(64 * SKETCH_WORDS)
-    place = np.repeat(np.arange(len(n)), n) * (64 * SKETCH_WORDS) + bits.astype(np.int64)
-    odd = np.bincount(place, minlength=len(n) * 64 * SKETCH_WORDS).astype(np.uint8) & 1
-    return np.packbits(odd, bitorder="little").view("<i8").reshape(len(n), SKETCH_WORDS)
+def dense_sketches(hashes: np.ndarray, n: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """Parity sketches of 64 * ``words`` bits, as one row of 64-bit words for each set."""
+    bits = (hashes >> np.uint64(20)) % np.uint64(64 * words)
+    place = np.repeat(np.arange(len(n)), n) * (64 * words) + bits.astype(np.int64)
+    odd = np.bincount(place, minlength=len(n) * 64 * words).astype(np.uint8) & 1
+    return np.packbits(odd, bitorder="little").view("<i8").reshape(len(n), words)
 
 
-class Bands:
-    """Size bands: linked sets lie in one band or in neighbouring ones.
+def sketch_words(n: np.ndarray) -> np.ndarray:
+    """Words of a sketch with at least two bits for each of ``n`` shingles: ``SKETCH_WORDS`` times a power of two."""
+    return SKETCH_WORDS << np.ceil(np.log2(np.maximum(1, n / (32 * SKETCH_WORDS)))).astype(np.int64)
+
+
+def folded(sketches: list[bytes]) -> np.ndarray:
+    """Sketches of several widths as rows of the smallest width."""
+    words = min(map(len, sketches)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.int64).reshape(-1, words)) for s in sketches])
 
-    ``most[k]`` bounds the different shingles of linked sets whose smaller one is
-    in band ``k``, and ``segments[k]`` is the number of segments they are compared by.
-    """
+
+class Bands:
+    """Size bands: linked sets lie in one band or in neighbouring ones."""
 
     def __init__(self, largest: int, pct: int = SIMILARITY_PCT):
         ends = [1]
         while ends[-1] < largest:
             ends.append(max(ends[-1] + 1, ends[-1] * 100 // pct))
-        self.ends = np.array(ends)
-        self.most = (100 - pct) * (self.ends + self.ends * 100 // pct) // (100 + pct)
-        # Some more than needed, so that nearly all documents can leave their empty segments out.
-        self.segments = self.most + self.most // 6 + 4
+        self.ends, self.pct = np.array(ends), pct
+
+    def first_shingles(self, n: np.ndarray, band: np.ndarray) -> np.ndarray:
+        """How many first shingles of a set hold one of every linked set, if the smaller of the two is in ``band``."""
+        least = np.maximum(-(-self.pct * n // 100), np.where(band > 0, self.ends[band - 1] + 1, 1))
+        shared = -(-self.pct * (n + least) // (100 + self.pct))
+        return np.where((n > 0) & (band >= 0) & (least <= self.ends[band]), n - shared + 1, 0)
 
 
-def segment_keys(hashes: np.ndarray, n: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(docs: DataFrame, size: int, text: str) -> np.ndarray:
+    """Shingles that many texts share, the rarest first."""
+
+    def top(found: list[tuple[np.ndarray, np.ndarray]], most: int) -> tuple[np.ndarray, np.ndarray]:
+        shingles, place = np.unique(np.concatenate([s for s, _ in found]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([c for _, c in found]), len(shingles)).astype(np.int64)
+        kept = np.argsort(-counts, kind="stable")[:most]
+        return shingles[kept], counts[kept]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+        for batch in batches:
+            for _, texts in T.text_slices(batch, text):
+                shingles, counts = np.unique(shingle_sets(texts, size)[0], return_counts=True)
+                found.append((shingles[counts > 1], counts[counts > 1]))
+                held += len(found[-1][0])
+                if held > 2 * _COUNTED:
+                    found = [top(found, _COUNTED)]
+                    held = len(found[0][0])
+        shingles, counts = top(found, FREQUENT)
+        yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(counts)], ["shingle", "n"])
+
+    counted = docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = counted.orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toArrow()
+    return rows["shingle"].to_numpy().view(np.uint64)[::-1]
+
+
+def segment_keys(hashes: np.ndarray, n: np.ndarray, bands: Bands,
+                 frequent: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, np.ndarray]:
     """(key of a segment, number of its set), for every set's own band and the one below."""
-    keys, owners = [], []
+    owner = np.repeat(np.arange(len(n)), n)
+    if len(frequent):
+        by_hash = np.argsort(frequent)
+        at = np.searchsorted(frequent[by_hash], hashes).clip(max=len(frequent) - 1)
+        late = np.where(frequent[by_hash][at] == hashes, by_hash[at] + 1, 0)
+        hashes = hashes[np.argsort(owner * (len(frequent) + 1) + late, kind="stable")]
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(n) - n, n)
     own = np.searchsorted(bands.ends, n)
-    member = np.repeat(np.arange(len(n)), n)
-    bit = T.mix(hashes + _EMPTY)
+    keys, owners = [], []
     for band in (own, own - 1):
-        used = (n > 0) & (band >= 0)
-        used[used] = bands.most[band[used]] > 0
-        if not used.any():
-            continue
-        parts = np.where(used, bands.segments[band], 0)
-        first = np.cumsum(parts) - parts
-        mine = used[member]
-        owner = member[mine]
-        place = first[owner] + (hashes[mine] >> np.uint64(8)).astype(np.int64) % parts[owner]
-        order = np.argsort(place, kind="stable")
-        place, flipped = place[order], bit[mine][order]
-        start = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        filled = place[start]
-        value = np.zeros(int(parts.sum()), np.uint64)
-        value[filled] = np.bitwise_xor.reduceat(flipped, start)
-        # With more filled segments than differences, one of the filled ones is equal.
-        # The few sets without that send their empty ones too.
-        owner = np.repeat(np.arange(len(n)), parts)
-        n_filled = np.bincount(owner[filled], minlength=len(n))
-        send = (n_filled <= bands.most[band])[owner]
-        send[filled] = True
-        number = np.arange(len(owner)) - first[owner] + (band[owner] << 32)
-        keys.append(T.mix(value + T.mix(number.astype(np.uint64)))[send])
-        owners.append(owner[send])
-    if not keys:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        sent = place < np.repeat(bands.first_shingles(n, band), n)
+        keys.append(T.mix(hashes[sent] + T.mix(band.astype(np.uint64) + _EMPTY)[owner[sent]]))
+        owners.append(owner[sent])
     return np.concatenate(keys).view(np.int64), np.concatenate(owners)
 
 
 def described(docs: DataFrame, size: int, text: str, key: str) -> DataFrame:
-    """(id, n, set, s0, s1, ...): size, name and dense sketch of each document's set."""
+    """(id, n, set, sketch): size, name and parity sketch of each document's set."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in T.text_slices(batch, text):
                 hashes, n = shingle_sets(texts, size)
+                width, sketches = sketch_words(n), np.empty(len(n), object)
+                for words in np.unique(width):
+                    same = width == words
+                    sketches[same] = [s.tobytes() for s in dense_sketches(hashes[np.repeat(same, n)], n[same], int(words))]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(key), pa.array(n), pa.array(set_ids(hashes, n)),
-                     *map(pa.array, np.ascontiguousarray(dense_sketches(hashes, n).T))],
-                    ["id", "n", "set", *(f"s{i}" for i in range(SKETCH_WORDS))])
+                    [rows.column(key), pa.array(n), pa.array(set_ids(hashes, n)), pa.array(sketches, pa.binary())],
+                    ["id", "n", "set", "sketch"])
 
     kind = docs.schema[key].dataType.simpleString()
-    words = ", ".join(f"s{i} long" for i in range(SKETCH_WORDS))
-    return docs.select(key, text).mapInArrow(describe, f"id {kind}, n long, set long, {words}")
+    return docs.select(key, text).mapInArrow(describe, f"id {kind}, n long, set long, sketch binary")
 
 
-def shared_segments(docs: DataFrame, bands: Bands, size: int, text: str) -> DataFrame:
-    """(segment, least, set): each set with the smallest other one that has the same segment."""
+def shared_segments(docs: DataFrame, bands: Bands, frequent: np.ndarray, size: int, text: str) -> DataFrame:
+    """(least, set): each set with the smallest set of every segment that it shares with others."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -155,83 +181,133 @@ def shared_segments(docs: DataFrame, bands: Bands, size: int, text: str) -> Data
                 fresh = np.array([name not in seen and not seen.add(name) for name in names.tolist()], bool)
                 if len(seen) > _REMEMBERED:
                     seen.clear()
-                keys, owners = segment_keys(hashes[np.repeat(fresh, n)], n[fresh], bands)
+                keys, owners = segment_keys(hashes[np.repeat(fresh, n)], n[fresh], bands, frequent)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys), pa.array(names[fresh][owners])], ["segment", "set"])
 
     ordered = Window.partitionBy("segment").orderBy("set")
     return (docs.select(text).mapInArrow(send, "segment long, set long")
-            .select("segment", "set", F.first("set").over(ordered).alias("least"), F.lag("set").over(ordered).alias("before"))
-            .where("set <> least AND set <> before").select("segment", "least", "set"))
+            .select("set", F.first("set").over(ordered).alias("least")).where("set <> least").select("least", "set").distinct())
 
 
-def linked_sets(pairs: DataFrame, docs: DataFrame, owners: DataFrame, size: int, pct: int,
+def in_blocks(rows: DataFrame, groups: DataFrame, weight: str, most: int) -> DataFrame:
+    """``rows`` with the blocks in which a set meets all others of its group.
+
+    A group whose ``weight`` in ``groups`` adds up to ``most`` or more is cut into
+    parts, with a block for every two of them.
+    """
+    # Few enough to broadcast: each stands for ``most`` of the whole weight.
+    large = F.broadcast(groups.groupBy("group").agg(F.expr(f"1 + sum({weight}) div {most} AS parts")).where("parts > 1"))
+    part = F.pmod(F.xxhash64("set"), F.col("parts"))
+    return (rows.join(large, "group", "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+            .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .withColumn("block", F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")))
+            .drop("group", "parts", "part", "other"))
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are ordered by block into one batch for each block."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        blocks = rows.column("block").to_numpy()
+        cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist()]
+        for start, end in zip(cuts, cuts[1:]):
+            yield rows.slice(start, end - start)
+        held = rows.slice(cuts[-1])
+    if held is not None:
+        yield held
+
+
+def connected(n: np.ndarray, sketches: np.ndarray, pct: int, shingles: list[np.ndarray] | None = None) -> np.ndarray:
+    """The first set of each set's group, by sketches that allow a link and, if given, by the ``shingles`` themselves."""
+    first, left = np.arange(len(n)), np.arange(len(n))
+    sketches = sketches.view(np.uint64)  # bitwise_count drops the sign of a number
+    while len(left) > 1:
+        name, left = left[0], left[1:]
+        reached = [name]
+        while reached and len(left):
+            a = reached.pop()
+            at = np.flatnonzero(100 * np.minimum(n[left], n[a]) >= pct * np.maximum(n[left], n[a]))
+            differing = np.bitwise_count(sketches[left[at]] ^ sketches[a]).sum(1, dtype=np.int64)
+            at = at[(100 + pct) * differing <= (100 - pct) * (n[left[at]] + n[a])]
+            if shingles is not None:
+                shared = np.array([len(np.intersect1d(shingles[a], shingles[b], True)) for b in left[at]], np.int64)
+                at = at[100 * shared >= pct * (n[left[at]] + n[a] - shared)]
+            if len(at):
+                first[left[at]] = name
+                reached.extend(left[at].tolist())
+                left = np.delete(left, at)
+    return first
+
+
+def connections(rows: DataFrame, pct: int) -> DataFrame:
+    """(a, b): each set b of a block with the set a that stands for its group.
+
+    ``rows`` have a block, a set and either its size n and sketch or its shingles.
+    """
+    by_shingles = "shingles" in rows.columns
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for block in whole_blocks(batches):
+            sets, at = np.unique(block.column("set").to_numpy(), return_index=True)
+            if len(sets) < 2:
+                continue
+            block = block.take(pa.array(at))
+            if by_shingles:
+                shingles = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
+                n = np.array([len(s) for s in shingles])
+                sketches = dense_sketches(np.concatenate(shingles), n, int(sketch_words(n).max()))
+                first = connected(n, sketches, pct, shingles)
+            else:
+                first = connected(block.column("n").to_numpy(), folded(block.column("sketch").to_pylist()), pct)
+            joined = np.flatnonzero(first != np.arange(len(first)))
+            found.append((sets[first[joined]], sets[joined]))
+            held += len(joined)
+            if held > 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b"])
+                found, held = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b"])
+
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+
+
+def likely_links(shared: DataFrame, owners: DataFrame, pct: int) -> DataFrame:
+    """Sets (a, b) that sketches connect among those grouped under one smallest set."""
+    grouped = shared.union(shared.select("least", "least").distinct()).toDF("group", "set")
+    blocks = in_blocks(grouped, grouped, "1", GROUP_SETS)
+    return connections(blocks.join(owners.select("set", "n", "sketch"), "set"), pct)
+
+
+def linked_sets(families: DataFrame, docs: DataFrame, owners: DataFrame, size: int, pct: int,
                 text: str, key: str) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough, compared shingle by shingle.
+    """Sets (a, b) that links connect within the ``families`` (node, root), compared shingle by shingle.
 
-    One document of each set computes the shingles again and sends them to where
-    its pairs are compared, so only the second sets of pairs travel for each pair.
+    One document of each set computes the shingles again, so only sets that may have links travel.
     """
-    sends = pairs.select(F.col("b").alias("set"), "a").union(pairs.select("a", "a").distinct())
-    chosen = stored(sends.groupBy("set").agg(F.collect_list("a").alias("to")).join(owners, "set")
-                    .select(F.col("id").alias("chosen"), F.col("set").alias("name"), "to"), "compared-documents")
+    members = families.union(families.select("root", "root").distinct()).toDF("set", "group")
+    chosen = stored(members.join(owners.select("set", "id", "n"), "set").select(
+        F.col("id").alias("chosen"), F.col("set").alias("name"), "group", "n"), "compared-documents")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in T.text_slices(batch, "text"):
                 hashes, n = shingle_sets(texts, size)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(n))), pa.int32()),
-                                                 pa.array(hashes.view(np.int64)))
+                ends = np.concatenate(([0], np.cumsum(8 * n))).astype(np.int32)
+                shingles = pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(ends), pa.py_buffer(hashes)])
                 # Rows that share a key may have other texts.
-                yield pa.RecordBatch.from_arrays([rows.column("name"), rows.column("to"), lists], ["set", "to", "shingles"]) \
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("name"), rows.column("group"), shingles], ["set", "group", "shingles"]) \
                     .filter(pc.equal(rows.column("name"), pa.array(set_ids(hashes, n))))
 
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    sets = stored(texts.join(broadcast_bounded(chosen), F.col("id").eqNullSafe(F.col("chosen")))
-                  .select("name", "to", "text").mapInArrow(collect, "set long, to array<long>, shingles array<long>"),
-                  "compared-sets")
-    first = sets.where(F.array_contains("to", F.col("set"))).select(F.col("set").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.explode("to").alias("a"), F.col("set").alias("b"), F.col("shingles").alias("of_b")).where("a <> b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (first.join(second, "a").where(100 * shared >= pct * (F.size("of_a") + F.size("of_b") - shared))
-            .select("a", "b").distinct())
-
-
-def may_be_linked(pct: int) -> str:
-    """SQL test of two rows a and b of set sizes and sketches; false only for sets that cannot be linked."""
-    differing = " + ".join(f"bit_count(a.s{i} ^ b.s{i})" for i in range(SKETCH_WORDS))
-    return (f"100 * least(a.n, b.n) >= {pct} * greatest(a.n, b.n) "
-            f"AND {100 + pct} * ({differing}) <= {100 - pct} * (a.n + b.n)")
-
-
-def likely_pairs(shared: DataFrame, owners: DataFrame, pct: int) -> DataFrame:
-    """Each set (b) with the one (a) that is the smallest in most of its segments, and whether they may be linked."""
-    best = shared.groupBy(F.col("set").alias("b")).agg(F.mode("least").alias("a"))
-    return (best.join(owners.alias("a"), F.expr("a = a.set")).select("b", F.struct("a.*").alias("a"))
-            .join(owners.alias("b"), F.expr("b = b.set")).select("a", F.struct("b.*").alias("b"))
-            .selectExpr("a.set AS a", "b.set AS b", f"{may_be_linked(pct)} AS close"))
-
-
-def open_segments(shared: DataFrame, roots: DataFrame, tried: DataFrame) -> DataFrame:
-    """The rows of ``shared`` whose two sets lie in different groups and were not compared yet."""
-    def root(name: str) -> DataFrame:
-        return roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
-
-    return (shared.join(root("set"), "set", "left").join(root("least"), "least", "left")
-            .where("coalesce(set_root, set) <> coalesce(least_root, least)").select("segment", "least", "set")
-            .join(tried.select(F.col("a").alias("least"), F.col("b").alias("set")), ["least", "set"], "left_anti"))
-
-
-def pairs_between_groups(shared: DataFrame, roots: DataFrame, owners: DataFrame, pct: int) -> DataFrame:
-    """Pairs (a, b) of sets that meet in a segment, lie in different groups and may be linked."""
-    members = shared.select("segment", "set").union(shared.select("segment", "least").distinct())
-    grouped = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
-        "segment", "set", F.coalesce("root", "set").alias("root"))
-    mixed = grouped.groupBy("segment").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    rows = stored(grouped.join(mixed.select("segment"), "segment").join(owners.drop("id"), "set"), "open-segments")
-    return (rows.alias("a").join(rows.alias("b"), F.expr(
-        f"a.segment = b.segment AND a.set < b.set AND a.root <> b.root AND {may_be_linked(pct)}"))
-        .selectExpr("a.set AS a", "b.set AS b").distinct())
+    sets = (texts.join(broadcast_bounded(chosen), F.col("id").eqNullSafe(F.col("chosen")))
+            .select("name", "group", "text").mapInArrow(collect, "set long, group long, shingles binary"))
+    return connections(in_blocks(sets, chosen, "n", GROUP_SHINGLES), pct)
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE, pct: int = SIMILARITY_PCT,
@@ -244,22 +320,11 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE, pct: int = SIMILARIT
     """
     rows = stored(described(docs, size, text, key), "shingle-sets")
     owners = stored(rows.where("n > 0").groupBy("set").agg(
-        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", *(f"s{i}" for i in range(SKETCH_WORDS))))),
-        "distinct-sets")
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "distinct-sets")
     bands = Bands(owners.agg(F.max("n")).first()[0] or 1, pct)
-    shared = stored(shared_segments(docs, bands, size, text), "shared-segments")
-    near = tried = docs.sparkSession.createDataFrame([], "a long, b long")
-    rows_left, found, total = shared, 1, 0
-    # Rounds go on while they add links in number; what they miss is left for the comparison of all pairs.
-    while 100 * found > total:
-        likely = stored(likely_pairs(rows_left, owners, pct), "set-pairs")
-        linked = stored(linked_sets(likely.where("close").drop("close"), docs, owners, size, pct, text, key), "similar-sets")
-        found, near, tried = linked.count(), near.union(linked), tried.union(likely.drop("close"))
-        total += found
-        roots = stored(component_roots(near), "set-roots")
-        rows_left = stored(open_segments(shared, roots, tried), "open-segments")
-    others = stored(pairs_between_groups(shared, roots, owners, pct).subtract(tried), "set-pairs")
-    roots = component_roots(near.union(linked_sets(others, docs, owners, size, pct, text, key)))
+    shared = stored(shared_segments(docs, bands, frequent_shingles(docs, size, text), size, text), "shared-segments")
+    families = stored(component_roots(likely_links(shared, owners, pct)), "set-families")
+    roots = stored(component_roots(linked_sets(families, docs, owners, size, pct, text, key)), "set-roots")
     members = roots.union(roots.select("root", "root")).distinct().withColumnRenamed("node", "set")
     least = members.join(owners.select("set", "id"), "set").groupBy("root").agg(F.min("id").alias("component"))
     reached = members.join(least, "root").select("set", "component")

@@ -84,3 +84,37 @@ def test_linked_sets_always_have_an_equal_segment():
             assert segments[i] & segments[j]
             assert np.bitwise_count(sketches[i] ^ sketches[j]).sum() <= len(sets[i] ^ sets[j])
     assert linked > 100
+
+
+def test_sets_are_sent_to_few_segments():
+    texts = [t for t in made_up_copies(60, 3) if len(t.split()) > 30]
+    hashes, n = jaccard.shingle_sets(pa.array(texts, pa.large_string()))
+    keys, _ = jaccard.segment_keys(hashes, n, jaccard.Bands(int(n.max())))
+    assert len(keys) < 0.42 * n.sum()
+
+
+def made_up_near_copies(n_copies=60, seed=4):
+    """Copies of one text with words changed: some are linked, others just miss."""
+    draw = random.Random(seed)
+    base = [f"w{i}" for i in range(200)]
+    return [" ".join(draw.choice(("x", "y", "z")) if draw.random() < rate else w for w in base)
+            for rate in draw.choices((0.005, 0.02, 0.04), k=n_copies)]
+
+
+def test_near_copies_give_a_row_for_each_set_and_not_for_each_pair(spark):
+    hashes, n = jaccard.shingle_sets(pa.array(made_up_near_copies(), pa.large_string()))
+    sets = np.split(hashes, np.cumsum(n)[:-1])
+    rows = spark.createDataFrame([(1, i, s.tobytes()) for i, s in enumerate(sets)], "block long, set long, shingles binary")
+    found = jaccard.connections(rows, 80).collect()
+    assert 20 < len(found) < len(sets)
+    assert len({r.b for r in found}) == len(found)
+
+
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "GROUP_SETS", 15)
+    monkeypatch.setattr(jaccard, "GROUP_SHINGLES", 3000)
+    rows = list(enumerate(made_up_near_copies()))
+    want = plain_groups(rows)
+    assert 3 < len({c for _, _, c in want}) < len(rows) - 20
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert ordered(map(tuple, jaccard.similar_documents(docs).collect())) == ordered(want)
